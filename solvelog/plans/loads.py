@@ -278,7 +278,15 @@ parsed AS (
 flat AS (
   SELECT *, CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key,
     question_title IS NOT NULL AND difficulty IS NOT NULL AND created_at IS NOT NULL AND platform IS NOT NULL
-      AND question_type IS NOT NULL AND question_status IS NOT NULL AND page_url IS NOT NULL AS valid
+      AND question_type IS NOT NULL AND question_status IS NOT NULL AND page_url IS NOT NULL AS valid,
+    COALESCE(
+      CASE WHEN question_title IS NULL THEN 'question_title' END,
+      CASE WHEN difficulty IS NULL THEN 'difficulty' END,
+      CASE WHEN created_at IS NULL THEN 'created_at' END,
+      CASE WHEN platform IS NULL THEN 'platform' END,
+      CASE WHEN question_type IS NULL THEN 'question_type' END,
+      CASE WHEN question_status IS NULL THEN 'question_status' END,
+      CASE WHEN page_url IS NULL THEN 'page_url' END) AS reject_reason
   FROM parsed),
 loaded_keys AS (
   SELECT DISTINCT CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key FROM loaded_questions),
@@ -286,7 +294,7 @@ bound AS (
   SELECT CAST(COALESCE(MAX(created_date), DATE '1990-01-01') AS TIMESTAMP) AS b FROM loaded_questions)
 """
 
-_STAGING_SELECT = (
+STAGING_SELECT = (
     "page_id, question_title, difficulty, created_at, platform, company, question_type, "
     "question_link, question_status, page_url, CAST(created_at AS DATE) AS created_date"
 )
@@ -295,7 +303,7 @@ INCREMENTAL_QUESTION_LOAD_SQL = f"""WITH {LANDED_FLAT_SQL},
 n AS (SELECT * FROM flat WHERE valid AND created_at >= (SELECT b FROM bound)
       AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
-SELECT {_STAGING_SELECT} FROM w WHERE rn = 1"""
+SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""
 
 LOAD_RUN_SUMMARY_SQL = f"""WITH {LANDED_FLAT_SQL},
 n AS (SELECT * FROM flat WHERE valid AND created_at >= (SELECT b FROM bound)
@@ -313,7 +321,7 @@ SELECT
   (SELECT COUNT(DISTINCT key) FROM n) > 0 AS wrote"""
 
 # The page rules over stored page rows (question_pages), with keys.
-_STORED_FLAT_SQL = r"""
+STORED_FLAT_SQL = r"""
 parsed AS (
   SELECT COALESCE(id, '') AS page_id, last_edited_time, fetched_at,
     properties.Questions.title[1].text.content AS question_title,
@@ -336,18 +344,18 @@ loaded_keys AS (
   SELECT DISTINCT CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key FROM loaded_questions)
 """
 
-REPAIR_LOAD_FROM_DATE_SQL = f"""WITH {_STORED_FLAT_SQL},
+REPAIR_LOAD_FROM_DATE_SQL = f"""WITH {STORED_FLAT_SQL},
 n AS (SELECT * FROM flat WHERE created_at >= TIMESTAMP '2024-09-01 00:00:00'
       AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
-SELECT {_STAGING_SELECT} FROM w WHERE rn = 1"""
+SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""
 
-UPSERT_PAGE_VERSIONS_SQL = f"""WITH {_STORED_FLAT_SQL},
+UPSERT_PAGE_VERSIONS_SQL = f"""WITH {STORED_FLAT_SQL},
 w AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC,
         fetched_at DESC) AS rn FROM flat) x WHERE rn = 1),
 s AS (SELECT DISTINCT * FROM loaded_questions q WHERE NOT EXISTS (
         SELECT 1 FROM w WHERE w.key = CASE WHEN q.page_id = '' THEN q.page_url ELSE q.page_id END))
-SELECT {_STAGING_SELECT} FROM w
+SELECT {STAGING_SELECT} FROM w
 UNION ALL
 SELECT page_id, question_title, difficulty, created_at, platform, company, question_type, question_link,
   question_status, page_url, created_date FROM s"""

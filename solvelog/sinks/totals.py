@@ -1,72 +1,41 @@
-"""Running-totals tables stored as numbered snapshots.
+"""Running-totals tables: one row per key with its running count, kept as snapshots.
 
-Plain Parquet has no in-place MERGE, and a table cannot be overwritten while it is read, so each
-update writes a complete new snapshot folder `v=<version>-<attempt>` and the newest snapshot
-with a _SUCCESS marker is the current table. Version n is always built from the newest complete
-snapshot before n, so re-applying version n (a replayed stream batch) finds it complete and does
-nothing: every batch is counted exactly once. Unfinished attempts are never read.
+Plain Parquet has no in-place MERGE, and a table cannot be overwritten while it is read, so an
+update writes the merged totals as the next snapshot. Snapshot n is always built from the newest
+complete snapshot before n, so re-applying n (a replayed stream batch) finds it complete and
+does nothing: every batch is counted exactly once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from solvelog import storage
 from solvelog.operators.merge import merge_add
 from solvelog.schemas import totals_schema
+from solvelog.sinks.snapshots import SnapshotTable
 
 
-class TotalsTable:
+class TotalsTable(SnapshotTable):
     def __init__(self, spark: SparkSession, path: str, key: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        super().__init__(spark, path, totals_schema(key))
         self.key = key
 
-    def _complete_versions(self) -> dict[int, str]:
-        found: dict[int, str] = {}
-        for name in storage.list_dirs(self.spark, self.path):
-            if not name.startswith("v="):
-                continue
-            version = int(name[2:].split("-", 1)[0])
-            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.setdefault(version, name)
-        return found
-
-    def current_version(self) -> int | None:
-        versions = self._complete_versions()
-        return max(versions) if versions else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        versions = self._complete_versions()
-        if not versions:
-            raise FileNotFoundError(f"no complete snapshot under {self.path}")
-        v = max(versions) if version is None else version
-        return self.spark.read.schema(totals_schema(self.key)).parquet(f"{self.path}/{versions[v]}")
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        folder = f"{self.path}/v={version:020d}-{uuid.uuid4().hex}"
-        rows.select(self.key, "question_solved").write.mode("errorifexists").parquet(folder)
-
     def seed(self, rows: DataFrame) -> bool:
         """Store the starting totals as version 0 unless a snapshot exists already."""
-        if self._complete_versions():
+        if self.complete_versions():
             return False
-        self._write(rows, 0)
-        return True
+        return self.write(rows, 0)
 
     def apply(self, delta: DataFrame, version: int, null_safe: bool = False) -> bool:
         """Merge `delta` (one row per key) into the totals as snapshot `version` (> 0).
 
         Returns False when that version is already complete (a replay), True when written.
         """
-        versions = self._complete_versions()
+        versions = self.complete_versions()
         if version in versions:
             return False
         earlier = [v for v in versions if v < version]
         if not earlier:
             raise FileNotFoundError("totals must be seeded before a delta is applied")
-        base = self.read(max(earlier))
-        self._write(merge_add(base, delta, self.key, null_safe=null_safe), version)
-        return True
+        merged = merge_add(self.read(max(earlier)), delta, self.key, null_safe=null_safe)
+        return self.write(merged, version)
