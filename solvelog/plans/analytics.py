@@ -117,9 +117,11 @@ def daily_count_forecast(
     table size; the daily counts themselves are a map-side combined aggregate.
     """
     daily = daily_counts(read_facts(spark, data_dir).where(F.col("created_at").isNotNull()))
-    last_day = daily.select(F.max("date")).scalar()
+    last_day = daily.select(F.max("date")).first()[0]
+    if last_day is None:
+        return spark.createDataFrame([], "date date, forecast double")
     calendar = spark.range(1).select(
-        F.explode(F.sequence(F.date_sub(last_day, history_days - 1), last_day)).alias("date")
+        F.explode(F.sequence(F.date_sub(F.lit(last_day), history_days - 1), F.lit(last_day))).alias("date")
     )
     window = calendar.join(daily, "date", "left").select(
         "date",
@@ -133,17 +135,16 @@ def daily_count_forecast(
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope_expr = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    slope = fit.select(slope_expr).scalar()
-    mean = fit.select(F.col("sy") / F.col("n")).scalar()
-    intercept = fit.select(F.col("sy") / F.col("n") - slope_expr * F.col("sx") / F.col("n")).scalar()
+    ).first()
+    denom = fit.n * fit.sxx - fit.sx * fit.sx
+    slope = (fit.n * fit.sxy - fit.sx * fit.sy) / denom if denom else 0.0
+    mean = fit.sy / fit.n
+    intercept = mean - slope * fit.sx / fit.n
     weekday = window.groupBy("dow").agg(F.avg("y").alias("dow_mean"))
     future = spark.range(1, horizon_days + 1).select(
         F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("date"), F.col("id").cast("double").alias("x")
     ).withColumn("dow", F.dayofweek("date"))
     scored = future.join(F.broadcast(weekday), "dow", "left")
-    factor = F.when(mean > 0, F.coalesce(F.col("dow_mean"), mean) / mean).otherwise(1.0)
-    forecast = F.greatest(F.lit(0.0), (intercept + slope * F.col("x")) * factor)
+    factor = F.coalesce(F.col("dow_mean"), F.lit(mean)) / F.lit(mean) if mean > 0 else F.lit(1.0)
+    forecast = F.greatest(F.lit(0.0), (F.lit(intercept) + F.lit(slope) * F.col("x")) * factor)
     return scored.select("date", forecast.alias("forecast")).orderBy("date")

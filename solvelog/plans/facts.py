@@ -13,7 +13,9 @@ from solvelog.operators.filters import created_after, date_after
 from solvelog.operators.rollups import count_by, count_by_tag, daily_counts
 from solvelog.sources.tables import read_facts
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+def empty_tags():
+    return F.array().cast("array<string>")
 
 
 def _dated(facts: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def activity_rollup(spark: SparkSession, data_dir: str, cutoff: str = REPORT_CUT
     rows = date_after(read_facts(spark, data_dir), cutoff)
     row_item = F.array(F.struct(F.lit(True).alias("is_row"), F.lit(None).cast("string").alias("tag")))
     tag_items = F.transform(
-        F.coalesce(F.col("company"), EMPTY_TAGS),
+        F.coalesce(F.col("company"), empty_tags()),
         lambda t: F.struct(F.lit(False).alias("is_row"), t.alias("tag")),
     )
     items = rows.select(

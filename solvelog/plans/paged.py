@@ -1,0 +1,31 @@
+"""Reading tracker pages from the paged API in parallel time slices."""
+
+from __future__ import annotations
+
+import datetime as dt
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from solvelog.functions.pages import parse_created
+from solvelog.sources.paged_api import ArchivedPagesClient, read_paged
+from solvelog.sources.tables import read_loaded, table_path
+
+
+def paged_api_read(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+    """Pages created after the staging high-water mark, read through the paged API protocol
+    (100 per request, following cursors) from the archive of fetched pages, one task per
+    (database, time slice).
+
+    Databases come from the archive; the upper bound is just past its newest creation time.
+    """
+    archive = table_path(data_dir, "question_pages")
+    pages = spark.read.parquet(archive)
+    databases = [r[0] for r in pages.select("parent.database_id").where(F.col("database_id").isNotNull()).distinct().collect()]
+    newest_loaded = read_loaded(spark, data_dir).agg(F.max("created_date")).first()[0]
+    after = f"{newest_loaded.isoformat()}T00:00:00.000Z" if newest_loaded else "1990-01-01T00:00:00.000Z"
+    newest = pages.agg(F.max(parse_created("created_time")).alias("t")).first()[0]
+    until = (newest + dt.timedelta(milliseconds=1)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+    factory = functools.partial(ArchivedPagesClient, archive)
+    return read_paged(spark, factory, sorted(databases), after, until, slices=slices)

@@ -86,7 +86,7 @@ WITH t AS (SELECT created_at FROM question_facts WHERE created_at IS NOT NULL),
 g AS (SELECT created_at, CASE WHEN LAG(created_at) OVER (ORDER BY created_at) IS NULL
         OR created_at >= LAG(created_at) OVER (ORDER BY created_at) + INTERVAL 30 MINUTES THEN 1 ELSE 0 END AS s
       FROM t),
-n AS (SELECT created_at, SUM(s) OVER (ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+n AS (SELECT created_at, SUM(s) OVER (ORDER BY created_at RANGE UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT MIN(created_at) AS session_start, MAX(created_at) + INTERVAL 30 MINUTES AS session_end, COUNT(*) AS questions
 FROM n GROUP BY sid
 """
