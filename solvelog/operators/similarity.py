@@ -20,8 +20,13 @@ def word_set(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != F.lit(""))))
 
 
+def _seeded_hash(seed: int):
+    return lambda w: F.xxhash64(F.lit(seed), w)
+
+
 def minhashes(words: Column, n: int) -> Column:
-    return F.array(*[F.array_min(F.transform(words, lambda w, i=i: F.xxhash64(F.lit(i), w))) for i in range(n)])
+    """n MinHash values of a word set: the smallest of n seeded 64-bit hashes over its words."""
+    return F.array(*[F.array_min(F.transform(words, _seeded_hash(i))) for i in range(n)])
 
 
 def similar_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 5) -> DataFrame:
