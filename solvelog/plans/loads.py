@@ -249,7 +249,7 @@ def upsert_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the same results in SQL
 
 # Pages of decodable status-200 lines, flattened by the page rules, with their reject reason.
-LANDED_FLAT_SQL = r"""
+LANDED_FLAT_CTE = r"""
 lines AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM api_responses),
 items AS (
@@ -299,13 +299,13 @@ STAGING_SELECT = (
     "question_link, question_status, page_url, CAST(created_at AS DATE) AS created_date"
 )
 
-INCREMENTAL_QUESTION_LOAD_SQL = f"""WITH {LANDED_FLAT_SQL},
+INCREMENTAL_QUESTION_LOAD_SQL = f"""WITH {LANDED_FLAT_CTE},
 n AS (SELECT * FROM flat WHERE valid AND created_at >= (SELECT b FROM bound)
       AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
 SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""
 
-LOAD_RUN_SUMMARY_SQL = f"""WITH {LANDED_FLAT_SQL},
+LOAD_RUN_SUMMARY_SQL = f"""WITH {LANDED_FLAT_CTE},
 n AS (SELECT * FROM flat WHERE valid AND created_at >= (SELECT b FROM bound)
       AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key))
 SELECT
@@ -321,7 +321,7 @@ SELECT
   (SELECT COUNT(DISTINCT key) FROM n) > 0 AS wrote"""
 
 # The page rules over stored page rows (question_pages), with keys.
-STORED_FLAT_SQL = r"""
+STORED_FLAT_CTE = r"""
 parsed AS (
   SELECT COALESCE(id, '') AS page_id, last_edited_time, fetched_at,
     properties.Questions.title[1].text.content AS question_title,
@@ -344,13 +344,13 @@ loaded_keys AS (
   SELECT DISTINCT CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key FROM loaded_questions)
 """
 
-REPAIR_LOAD_FROM_DATE_SQL = f"""WITH {STORED_FLAT_SQL},
+REPAIR_LOAD_FROM_DATE_SQL = f"""WITH {STORED_FLAT_CTE},
 n AS (SELECT * FROM flat WHERE created_at >= TIMESTAMP '2024-09-01 00:00:00'
       AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
 SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""
 
-UPSERT_PAGE_VERSIONS_SQL = f"""WITH {STORED_FLAT_SQL},
+UPSERT_PAGE_VERSIONS_SQL = f"""WITH {STORED_FLAT_CTE},
 w AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC,
         fetched_at DESC) AS rn FROM flat) x WHERE rn = 1),
 s AS (SELECT DISTINCT * FROM loaded_questions q WHERE NOT EXISTS (

@@ -15,7 +15,7 @@ from solvelog.sources.tables import read_loaded, read_pages
 
 # The page rules in SQL over question_pages: one flat staging row per page row, with its
 # reject reason (null when the page is loadable).
-FLAT_PAGES_SQL = r"""
+FLAT_PAGES_CTE = r"""
 flat AS (
   SELECT *, COALESCE(
       CASE WHEN question_title IS NULL THEN 'question_title' END,
@@ -41,7 +41,7 @@ flat AS (
     FROM question_pages) p)
 """
 
-STAGING_SELECT_SQL = (
+STAGING_SELECT_COLUMNS = (
     "page_id, question_title, difficulty, created_at, platform, company, question_type, "
     "question_link, question_status, page_url, CAST(created_at AS DATE) AS created_date"
 )
@@ -62,7 +62,7 @@ def flatten_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_pages(spark, data_dir).where(is_valid()).select(*STAGING_COLUMNS)
 
 
-FLATTEN_QUESTION_PAGES_SQL = f"WITH {FLAT_PAGES_SQL} SELECT {STAGING_SELECT_SQL} FROM flat WHERE reject_reason IS NULL"
+FLATTEN_QUESTION_PAGES_SQL = f"WITH {FLAT_PAGES_CTE} SELECT {STAGING_SELECT_COLUMNS} FROM flat WHERE reject_reason IS NULL"
 
 
 def validate_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def validate_question_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(rejects.schema).parquet(path)
 
 
-VALIDATE_QUESTION_PAGES_SQL = f"WITH {FLAT_PAGES_SQL} SELECT page_id, page_url, fetched_at, reject_reason FROM flat WHERE reject_reason IS NOT NULL"
+VALIDATE_QUESTION_PAGES_SQL = f"WITH {FLAT_PAGES_CTE} SELECT page_id, page_url, fetched_at, reject_reason FROM flat WHERE reject_reason IS NOT NULL"
 
 
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-REJECTS_BY_REASON_SQL = f"""WITH {FLAT_PAGES_SQL}
+REJECTS_BY_REASON_SQL = f"""WITH {FLAT_PAGES_CTE}
 SELECT reject_reason, COUNT(*) AS rejected_rows, COUNT(DISTINCT id) AS distinct_pages
 FROM flat WHERE reject_reason IS NOT NULL GROUP BY 1"""
 
@@ -108,7 +108,7 @@ def database_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DATABASE_ACTIVITY_SQL = f"""WITH {FLAT_PAGES_SQL}
+DATABASE_ACTIVITY_SQL = f"""WITH {FLAT_PAGES_CTE}
 SELECT database_id, COUNT(*) AS fetched_rows, COUNT(DISTINCT id) AS pages,
   COUNT(*) FILTER (WHERE reject_reason IS NOT NULL) AS rejected_rows,
   MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
@@ -221,7 +221,7 @@ def late_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LATE_PAGES_SQL = f"""WITH {FLAT_PAGES_SQL},
+LATE_PAGES_SQL = f"""WITH {FLAT_PAGES_CTE},
 k AS (SELECT *, CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key FROM flat
       WHERE reject_reason IS NULL
         AND CAST(created_at AS DATE) < (SELECT MAX(created_date) FROM loaded_questions)),

@@ -12,7 +12,7 @@ from solvelog.sources.responses import decode_lines, response_pages
 from solvelog.sources.tables import read_response_lines
 
 # Shared SQL: landed lines with their JSON body checked and its results array extracted.
-DECODED_LINES_SQL = """
+DECODED_LINES_CTE = """
 decoded AS (
   SELECT *, COALESCE(json_type(doc) = 'OBJECT', false) AS parses_object,
     COALESCE(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false) AS has_results
@@ -53,7 +53,7 @@ def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DECODE_RESPONSES_SQL = f"""WITH {DECODED_LINES_SQL},
+DECODE_RESPONSES_SQL = f"""WITH {DECODED_LINES_CTE},
 g AS (SELECT response_id, CASE WHEN has_results THEN doc END AS doc FROM decoded),
 e AS (SELECT response_id, json_extract(doc, '$.results[*]') AS items,
         CAST(json_extract(doc, '$.has_more') AS BOOLEAN) AS has_more,
@@ -75,7 +75,7 @@ def response_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-RESPONSE_STATUS_SUMMARY_SQL = f"""WITH {DECODED_LINES_SQL}
+RESPONSE_STATUS_SUMMARY_SQL = f"""WITH {DECODED_LINES_CTE}
 SELECT database_id, status_code, COUNT(*) AS responses,
   COUNT(*) FILTER (WHERE NOT parses_object) AS undecodable,
   CAST(COALESCE(SUM(json_array_length(CASE WHEN has_results THEN doc END, '$.results')), 0) AS BIGINT) AS pages
@@ -100,7 +100,7 @@ def cursor_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return promising.join(requested, cond, "left_anti")
 
 
-CURSOR_CHAIN_GAPS_SQL = f"""WITH {DECODED_LINES_SQL},
+CURSOR_CHAIN_GAPS_SQL = f"""WITH {DECODED_LINES_CTE},
 v AS (SELECT response_id, database_id, fetched_at, CASE WHEN parses_object THEN doc END AS doc
       FROM decoded WHERE status_code = 200),
 p AS (SELECT response_id, database_id, json_extract_string(doc, '$.next_cursor') AS next_cursor, fetched_at

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from solvelog.functions.pages import page_key
 from solvelog.operators.joins import stored_matches
 from solvelog.operators.versions import latest_by_key
-from solvelog.plans.loads import LANDED_FLAT_SQL, STAGING_SELECT, judge_lines, judged_rejects
+from solvelog.plans.loads import LANDED_FLAT_CTE, STAGING_SELECT, judge_lines, judged_rejects
 from solvelog.plans.staging import open_staging
 from solvelog.schemas import RESPONSE_LINE_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from solvelog.sinks.rejects import RejectsTable
@@ -142,7 +142,7 @@ def stream_question_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.loaded().select(*STAGING_COLUMNS)
 
 
-STREAM_QUESTION_INGEST_SQL = f"""WITH {LANDED_FLAT_SQL},
+STREAM_QUESTION_INGEST_SQL = f"""WITH {LANDED_FLAT_CTE},
 n AS (SELECT * FROM flat WHERE valid AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
 SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from solvelog.plans.loads import LANDED_FLAT_SQL, judge_lines, judged_rejects
+from solvelog.plans.loads import LANDED_FLAT_CTE, judge_lines, judged_rejects
 from solvelog.schemas import RESPONSE_LINE_SCHEMA
 from solvelog.session import workspace
 from solvelog.sinks.rejects import RejectsTable
@@ -30,7 +30,7 @@ def stream_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.read().select("response_id", "page_id", "reject_reason")
 
 
-STREAM_REJECTS_QUARANTINE_SQL = f"""WITH {LANDED_FLAT_SQL}
+STREAM_REJECTS_QUARANTINE_SQL = f"""WITH {LANDED_FLAT_CTE}
 SELECT response_id, NULL::VARCHAR AS page_id, 'malformed_response' AS reject_reason FROM lines
 WHERE status_code = 200 AND NOT COALESCE(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false)
 UNION ALL

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from solvelog.functions.pages import page_key
-from solvelog.plans.loads import STORED_FLAT_SQL, judge_page_rows
+from solvelog.plans.loads import STORED_FLAT_CTE, judge_page_rows
 from solvelog.session import workspace
 from solvelog.sinks.snapshots import SnapshotTable
 from solvelog.streaming.common import run_batches, stream_table
@@ -52,6 +52,6 @@ def stream_daily_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.read()
 
 
-STREAM_DAILY_PAGE_COUNTS_SQL = f"""WITH {STORED_FLAT_SQL}
+STREAM_DAILY_PAGE_COUNTS_SQL = f"""WITH {STORED_FLAT_CTE}
 SELECT CAST(CAST(created_at AS DATE) AS TIMESTAMP) AS window_start, COUNT(DISTINCT key) AS pages
 FROM flat GROUP BY 1"""
