@@ -156,7 +156,8 @@ def load_pages(
     valid = pages.where(F.col("reject_reason").isNull())
     in_range = valid.where(F.col("created_at") >= bound).withColumn("key", page_key())
     stored_keys = stored.select(page_key().alias("key"))
-    already = stored_matches(in_range, stored_keys).withColumn("_stored", F.lit(True))
+    stored_matches(in_range, stored_keys).write.mode("errorifexists").parquet(f"{run_dir}/already")
+    already = spark.read.parquet(f"{run_dir}/already").withColumn("_stored", F.lit(True))
 
     winners = newest_valid_by_key(in_range.join(already, "key", "left_anti").drop("key"))
     winners.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{run_dir}/batch")

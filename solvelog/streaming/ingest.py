@@ -18,6 +18,8 @@ the same batch id neither loses nor repeats rows:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,7 +74,9 @@ class IngestState:
 
 
 def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, batch: DataFrame, batch_id: int) -> None:
-    judged = judge_lines(batch)
+    folder = f"{state.root}/judged/{batch_id}-{uuid.uuid4().hex}"
+    judge_lines(batch).write.mode("errorifexists").parquet(folder)
+    judged = state.spark.read.parquet(folder)
     rejects.add(judged_rejects(judged))
     valid = judged.where((F.col("kind") == "page") & F.col("reject_reason").isNull()).withColumn("key", page_key())
     candidates = latest_by_key(valid, "key", ["last_edited_time", "fetched_at"], ["last_edited_time", "fetched_at", *STAGING_COLUMNS])
