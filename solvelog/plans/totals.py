@@ -3,14 +3,17 @@ facts (an additive upsert), reading them, and checking them against a fresh coun
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvelog.constants import PLACEHOLDER_TAG, REPORT_CUTOFF
 from solvelog.operators.filters import date_after, exclude_value
-from solvelog.operators.rollups import count_by, count_by_tag
+from solvelog.operators.rollups import count_by, count_by_tag, daily_counts
 from solvelog.plans.staging import to_fact_rows
 from solvelog.session import workspace
+from solvelog.sinks.reporting import REPORTING_TABLES, create_reporting, write_reporting
 from solvelog.sinks.totals import TotalsTable
 from solvelog.sources.tables import read_facts, read_loaded, read_totals
 
@@ -121,3 +124,36 @@ j AS (SELECT COALESCE(s.company, r.company) AS company, s.stored, COALESCE(r.rec
 SELECT company, CAST(stored AS BIGINT) AS stored, recounted, CAST(stored - recounted AS BIGINT) AS difference
 FROM j WHERE stored IS NULL OR stored <> recounted
 """
+
+
+def publish_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the reporting tables in a fresh catalog database and fill them: raw_data from the
+    facts, daily_solved from the daily counts, the two running totals from the stored totals,
+    and max_date with its seed. Returns each table's row count as read back from the catalog."""
+    root = workspace(spark, "publish_reporting_tables")
+    database = "solvelog_" + root.rsplit("/", 1)[-1][:12]
+    create_reporting(spark, database, root)
+    write_reporting(database, "raw_data", read_facts(spark, data_dir))
+    write_reporting(
+        database,
+        "daily_solved",
+        daily_counts(read_facts(spark, data_dir), day="created_at", out="question_solved"),
+    )
+    write_reporting(database, "companies_solved", read_totals(spark, data_dir, "company_totals", "company"))
+    write_reporting(database, "ques_difficulty", read_totals(spark, data_dir, "difficulty_totals", "difficulty"))
+    counts = [
+        spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in REPORTING_TABLES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+PUBLISH_REPORTING_TABLES_SQL = """
+SELECT 'raw_data' AS table_name, COUNT(*) AS row_count FROM question_facts
+UNION ALL SELECT 'max_date', 1
+UNION ALL SELECT 'companies_solved', COUNT(*) FROM company_totals
+UNION ALL SELECT 'ques_difficulty', COUNT(*) FROM difficulty_totals
+UNION ALL SELECT 'daily_solved', COUNT(*) FROM (SELECT DISTINCT CAST(created_at AS DATE) FROM question_facts) d
+"""
