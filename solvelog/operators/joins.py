@@ -22,7 +22,9 @@ def stored_matches(batch_keys: DataFrame, stored_keys: DataFrame, key: str = "ke
     stored = stored_keys.select(key).where(F.col(key).isNotNull())
     if n <= MAX_BROADCAST_KEYS:
         return stored.join(F.broadcast(distinct_batch), key, "left_semi").distinct()
-    return distinct_batch.join(stored, key, "left_semi")
+    # Large batch: both sides shuffle on the key. The stored side is made distinct first, so a
+    # key stored very many times is collapsed map-side instead of landing whole in one task.
+    return distinct_batch.join(stored.distinct(), key, "left_semi")
 
 
 def without_stored(batch: DataFrame, stored_keys: DataFrame, key: str = "key") -> DataFrame:

@@ -43,7 +43,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         "fetched_at",
         (page_lines & F.col("has_results")).alias("_pages"),
         (page_lines & ~F.col("has_results")).alias("_malformed"),
-        "body",
+        F.when(page_lines & ~F.col("has_results"), F.col("body")).alias("body"),
         F.posexplode_outer(F.when(page_lines & F.col("has_results"), F.col("results"))).alias("position", "raw_json"),
     )
     items = items.withColumn("_page", F.from_json(F.col("raw_json"), PAGE_DDL)).select(

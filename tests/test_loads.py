@@ -98,3 +98,16 @@ def test_dedupe_rewrites_only_days_with_repeats(spark, odd_dir):
     after = staging.read()
     assert after.count() == distinct
     assert after.distinct().count() == distinct
+
+
+def test_stored_matches_same_answer_both_ways(spark, odd_dir, monkeypatch):
+    from solvelog.operators import joins
+
+    batch = spark.read.parquet(f"{odd_dir}/loaded_questions.parquet").select(F.col("page_id").alias("key"))
+    stored = spark.read.parquet(f"{odd_dir}/loaded_questions.parquet").where("created_date < '2024-06-01'").select(
+        F.col("page_id").alias("key")
+    )
+    small = sorted(r.key for r in joins.stored_matches(batch, stored).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    large = sorted(r.key for r in joins.stored_matches(batch, stored).collect())
+    assert small == large and len(small) == len(set(small)) > 0
