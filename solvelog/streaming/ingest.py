@@ -49,6 +49,11 @@ LEDGER_SCHEMA = T.StructType(
 DONE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
+# A compacted copy of the ledger (newest row per key) is written every this many batches, so a
+# batch reads one compacted snapshot plus a bounded number of newer batch records.
+COMPACT_EVERY = 16
+
+
 class IngestState:
     """The stream's own records, kept in one folder with its checkpoint."""
 
@@ -56,22 +61,34 @@ class IngestState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger = SnapshotTable(spark, f"{self.root}/ledger", LEDGER_SCHEMA)
+        self.compacted = SnapshotTable(spark, f"{self.root}/compacted", LEDGER_SCHEMA)
         self.done = SnapshotTable(spark, f"{self.root}/done", DONE_SCHEMA)
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def ledger_rows(self, before: int | None = None) -> DataFrame:
-        """Accepted rows of all complete batches (before `before` when given)."""
-        versions = self.ledger.complete_versions()
-        paths = [f"{self.ledger.path}/{name}" for v, name in sorted(versions.items()) if before is None or v < before]
-        if not paths:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
+    def _sources(self, before: int | None) -> tuple[int | None, list[str]]:
+        compact = [v for v in self.compacted.complete_versions() if before is None or v < before]
+        base = max(compact) if compact else None
+        paths = [f"{self.compacted.path}/{self.compacted.complete_versions()[base]}"] if base is not None else []
+        for v, name in sorted(self.ledger.complete_versions().items()):
+            if (base is None or v > base) and (before is None or v < before):
+                paths.append(f"{self.ledger.path}/{name}")
+        return base, paths
 
     def loaded(self, before: int | None = None) -> DataFrame:
-        """Per key, the version the stream holds in staging: its newest accepted row."""
-        rows = self.ledger_rows(before)
+        """Per key, the version the stream holds in staging: its newest accepted row (from the
+        newest compacted snapshot and the batch records after it, all before `before`)."""
+        _, paths = self._sources(before)
+        if not paths:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
         return latest_by_key(rows, "key", ["batch_id"], [f.name for f in LEDGER_SCHEMA.fields])
 
+    def compact(self, batch_id: int) -> None:
+        """Write the compacted ledger as of `batch_id` once enough batch records piled up."""
+        base, paths = self._sources(batch_id + 1)
+        if len(paths) - (1 if base is not None else 0) >= COMPACT_EVERY:
+            self.compacted.write(self.loaded(before=batch_id + 1), batch_id)
+
 
 def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, batch: DataFrame, batch_id: int) -> None:
     folder = f"{state.root}/judged/{batch_id}-{uuid.uuid4().hex}"
@@ -119,6 +136,7 @@ def apply(state: IngestState, staging: StagingTable, batch_id: int) -> None:
         )
         staging.replace_partitions(current.unionByName(rows.select(*STAGING_COLUMNS)), f"{state.root}/scratch")
     state.done.write(state.spark.createDataFrame([(batch_id,)], DONE_SCHEMA), batch_id)
+    state.compact(batch_id)
 
 
 def start_ingest(

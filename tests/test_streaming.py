@@ -112,3 +112,19 @@ def test_sessions_split_at_exactly_thirty_minutes(spark):
     facts = spark.createDataFrame(rows, "t string").selectExpr("cast(t as timestamp_ntz) as created_at")
     got = sorted((str(r.session_start), r.questions) for r in sessions.study_sessions(facts).collect())
     assert got == [("2024-01-01 00:00:00", 3), ("2024-01-01 01:29:58", 3)]
+
+
+def test_ingest_compaction_keeps_the_same_answer(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", 2)
+    root = scratch()
+    inbox = os.path.join(root, "inbox")
+    os.makedirs(inbox)
+    land(odd_dir, "api_responses", inbox, 5, 5)
+    staging = StagingTable(spark, f"{root}/staging")
+    staging.ensure(seed=read_loaded(spark, odd_dir))
+    state = ingest.IngestState(spark, f"{root}/ingest")
+    lines = stream_files(spark, inbox, RESPONSE_LINE_SCHEMA, max_files=1)
+    ingest.start_ingest(lines, staging, RejectsTable(spark, f"{root}/rejects"), state).awaitTermination()
+    assert state.compacted.current_version() is not None
+    added = state.loaded().select(*[f.name for f in staging.read().schema.fields])
+    assert_same_rows(rows_of_spark(added), rows_of_sql(odd_dir, ingest.STREAM_QUESTION_INGEST_SQL))
