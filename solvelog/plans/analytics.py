@@ -148,3 +148,14 @@ def daily_count_forecast(
     factor = F.coalesce(F.col("dow_mean"), F.lit(mean)) / F.lit(mean) if mean > 0 else F.lit(1.0)
     forecast = F.greatest(F.lit(0.0), (F.lit(intercept) + F.lit(slope) * F.col("x")) * factor)
     return scored.select("date", forecast.alias("forecast")).orderBy("date")
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "company_components",
+    "approx_distinct_companies",
+    "approx_top_companies",
+    "approx_daily_quantiles",
+    "near_duplicate_titles",
+    "daily_count_forecast",
+)

@@ -449,3 +449,30 @@ t AS (SELECT DISTINCT rid, c FROM (SELECT rid, unnest(company) AS c FROM r) x WH
 SELECT a.c AS company_a, b.c AS company_b, COUNT(*) AS questions
 FROM t a JOIN t b ON a.rid = b.rid AND a.c < b.c GROUP BY 1, 2
 """
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "daily_solved_report",
+    "created_after_filter",
+    "date_after_filter",
+    "company_counts",
+    "difficulty_counts",
+    "facts_newest_first",
+    "daily_newest_first",
+    "top10_companies",
+    "platform_counts",
+    "daily_counts_by_difficulty",
+    "daily_company_counts",
+    "activity_rollup",
+    "company_difficulty_matrix",
+    "daily_running_total",
+    "weekly_solved",
+    "monthly_solved",
+    "solve_streaks",
+    "first_seen_companies",
+    "new_companies_by_month",
+    "company_name_variants",
+    "company_pairs",
+    "weekday_hour_profile",
+)

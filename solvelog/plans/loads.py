@@ -360,3 +360,12 @@ SELECT {STAGING_SELECT} FROM w
 UNION ALL
 SELECT page_id, question_title, difficulty, created_at, platform, company, question_type, question_link,
   question_status, page_url, created_date FROM s"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "incremental_question_load",
+    "repair_load_from_date",
+    "upsert_page_versions",
+    "load_run_summary",
+)

@@ -29,3 +29,9 @@ def paged_api_read(spark: SparkSession, data_dir: str, slices: int = 8) -> DataF
     until = (newest + dt.timedelta(milliseconds=1)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
     factory = functools.partial(ArchivedPagesClient, archive)
     return read_paged(spark, factory, sorted(databases), after, until, slices=slices)
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "paged_api_read",
+)

@@ -232,3 +232,16 @@ SELECT arg_min(page_id, fetched_at) AS page_id, arg_min(page_url, fetched_at) AS
   CAST(CAST(timezone('UTC', MIN(fetched_at)) AS DATE) - CAST(arg_min(created_at, fetched_at) AS DATE) AS INTEGER)
     AS lateness_days
 FROM m GROUP BY key"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "flatten_question_pages",
+    "validate_question_pages",
+    "latest_page_versions",
+    "rejects_by_reason",
+    "duplicate_pages",
+    "late_pages",
+    "status_changes",
+    "database_activity",
+)

@@ -108,3 +108,11 @@ p AS (SELECT response_id, database_id, json_extract_string(doc, '$.next_cursor')
 SELECT response_id, database_id, next_cursor, fetched_at FROM p
 WHERE next_cursor IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM api_responses a WHERE a.database_id = p.database_id AND a.start_cursor = p.next_cursor)"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "decode_responses",
+    "cursor_chain_gaps",
+    "response_status_summary",
+)

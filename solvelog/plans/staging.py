@@ -167,3 +167,16 @@ def dedupe_loaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_LOADED_QUESTIONS_SQL = "SELECT DISTINCT * FROM loaded_questions"
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "facts_from_staging",
+    "high_water_mark",
+    "staging_day_range",
+    "dedupe_loaded_questions",
+    "question_type_counts",
+    "status_counts",
+    "solved_share_by_difficulty",
+    "unsolved_by_platform",
+)

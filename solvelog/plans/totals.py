@@ -157,3 +157,14 @@ UNION ALL SELECT 'companies_solved', COUNT(*) FROM company_totals
 UNION ALL SELECT 'ques_difficulty', COUNT(*) FROM difficulty_totals
 UNION ALL SELECT 'daily_solved', COUNT(*) FROM (SELECT DISTINCT CAST(created_at AS DATE) FROM question_facts) d
 """
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "company_totals_refresh",
+    "difficulty_totals_refresh",
+    "staging_company_totals",
+    "company_totals_view",
+    "totals_drift_report",
+    "publish_reporting_tables",
+)

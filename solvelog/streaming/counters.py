@@ -85,3 +85,10 @@ STREAM_DIFFICULTY_TOTALS_SQL = _NULL_SAFE_MERGE_SQL.format(
     delta="SELECT difficulty, COUNT(difficulty) AS question_solved FROM question_facts "
     "WHERE CAST(created_at AS DATE) > DATE '2021-01-01' GROUP BY 1",
 )
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "stream_company_totals",
+    "stream_difficulty_totals",
+)

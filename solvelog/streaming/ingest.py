@@ -168,3 +168,9 @@ STREAM_QUESTION_INGEST_SQL = f"""WITH {LANDED_FLAT_CTE},
 n AS (SELECT * FROM flat WHERE valid AND NOT EXISTS (SELECT 1 FROM loaded_keys l WHERE l.key = flat.key)),
 w AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC, fetched_at DESC) AS rn FROM n)
 SELECT {STAGING_SELECT} FROM w WHERE rn = 1"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "stream_question_ingest",
+)

@@ -35,3 +35,9 @@ SELECT response_id, NULL::VARCHAR AS page_id, 'malformed_response' AS reject_rea
 WHERE status_code = 200 AND NOT COALESCE(json_type(doc) = 'OBJECT' AND json_type(doc, '$.results') = 'ARRAY', false)
 UNION ALL
 SELECT response_id, page_id, reject_reason FROM flat WHERE NOT valid"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "stream_rejects_quarantine",
+)

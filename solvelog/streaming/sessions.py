@@ -90,3 +90,9 @@ n AS (SELECT created_at, SUM(s) OVER (ORDER BY created_at RANGE UNBOUNDED PRECED
 SELECT MIN(created_at) AS session_start, MAX(created_at) + INTERVAL 30 MINUTES AS session_end, COUNT(*) AS questions
 FROM n GROUP BY sid
 """
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "stream_session_activity",
+)

@@ -55,3 +55,9 @@ def stream_daily_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_DAILY_PAGE_COUNTS_SQL = f"""WITH {STORED_FLAT_CTE}
 SELECT CAST(CAST(created_at AS DATE) AS TIMESTAMP) AS window_start, COUNT(DISTINCT key) AS pages
 FROM flat GROUP BY 1"""
+
+
+# Jobs of this module that run as (spark, data_dir) -> DataFrame.
+JOBS = (
+    "stream_daily_page_counts",
+)
