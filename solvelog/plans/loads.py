@@ -148,7 +148,7 @@ def load_pages(
 
     stored = staging.read()
     if start is None:
-        newest = stored.agg(F.max("created_date")).first()[0]
+        newest = staging.newest_day()
         start = newest.isoformat() if newest is not None else EMPTY_HIGH_WATER_MARK
     bound = wall_clock(start)
 
@@ -216,6 +216,9 @@ def repair_load_from_date(spark: SparkSession, data_dir: str, start: str = "2024
 def upsert_pages(spark: SparkSession, judged: DataFrame, staging: StagingTable, run_dir: str) -> None:
     """Replace every staging row of a page key by the newest valid fetched copy of that key, and
     drop exact repeats of all other keys. Only day partitions whose content changes are rewritten.
+
+    The affected days (one value per calendar day, so bounded by the calendar) are brought to the
+    driver and used as a static partition filter, so only those partitions are read.
     """
     valid = judged.where((F.col("kind") == "page") & F.col("reject_reason").isNull())
     winners = newest_valid_by_key(valid).withColumn("key", page_key())
@@ -230,12 +233,9 @@ def upsert_pages(spark: SparkSession, judged: DataFrame, staging: StagingTable,
         .union(days_with_repeats(stored.drop("key")))
         .distinct()
     )
-    affected_days.write.mode("errorifexists").parquet(f"{run_dir}/days")
-    days = F.broadcast(spark.read.parquet(f"{run_dir}/days"))
-    kept = stored.join(days, "created_date", "left_semi").join(winners.select("key"), "key", "left_anti")
-    new_content = kept.drop("key").dropDuplicates().unionByName(
-        winners.join(days, "created_date", "left_semi").select(*STAGING_COLUMNS)
-    )
+    days = [r[0] for r in affected_days.collect()]
+    kept = staging.read_days(days).withColumn("key", page_key()).join(winners.select("key"), "key", "left_anti")
+    new_content = kept.drop("key").dropDuplicates().unionByName(winners.select(*STAGING_COLUMNS))
     staging.replace_partitions(new_content, run_dir)
 
 

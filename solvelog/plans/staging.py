@@ -151,12 +151,12 @@ def days_with_repeats(staging: DataFrame) -> DataFrame:
 def dedupe_staging(table: StagingTable, scratch: str) -> None:
     """Rewrite only the day partitions that hold repeated rows, each distinct row kept once.
 
-    The set of affected days is bounded by the calendar, so it is broadcast for the semi-join.
+    The affected days (bounded by the calendar) become a static partition filter, so the rewrite
+    reads only those partitions.
     """
-    rows = table.read()
-    affected_days = F.broadcast(days_with_repeats(rows))
-    affected = rows.join(affected_days, "created_date", "left_semi")
-    table.replace_partitions(affected.dropDuplicates(), scratch)
+    days = [r[0] for r in days_with_repeats(table.read()).collect()]
+    if days:
+        table.replace_partitions(table.read_days(days).dropDuplicates(), scratch)
 
 
 def dedupe_loaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ write tasks instead of landing in one.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,26 @@ class StagingTable:
             .select(*STAGING_COLUMNS)
         )
 
+    def read_days(self, days: list) -> DataFrame:
+        """Rows of the given created_date partitions only (a static partition filter)."""
+        return self.read().where(F.col("created_date").isin(list(days)))
+
+    def days(self) -> list[dt.date]:
+        """The created_date partitions present, from the folder listing alone (no data read)."""
+        found = []
+        for name in storage.list_dirs(self.spark, self.path):
+            if name.startswith("created_date=") and name != "created_date=__HIVE_DEFAULT_PARTITION__":
+                found.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def newest_day(self) -> dt.date | None:
+        """The newest created_date holding a data file, found by listing: the high-water mark is
+        metadata, so finding it never scans the table."""
+        for day in reversed(self.days()):
+            if storage.has_data_files(self.spark, f"{self.path}/created_date={day.isoformat()}"):
+                return day
+        return None
+
     def append(self, rows: DataFrame) -> None:
         """Append rows. An empty DataFrame writes nothing but empty commit markers."""
         self._write(rows.select(*STAGING_COLUMNS), "append")

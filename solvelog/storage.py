@@ -29,3 +29,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder directly holds a file whose name does not start with '_' or '.'."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return False
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isFile() and not name.startswith(("_", ".")):
+            return True
+    return False

@@ -124,12 +124,10 @@ def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, bat
 def apply(state: IngestState, staging: StagingTable, batch_id: int) -> None:
     rows = state.ledger.read(batch_id)
     if not rows.isEmpty():
-        days = rows.select("created_date").union(rows.select(F.col("replaced_date").alias("created_date"))).where(
-            F.col("created_date").isNotNull()
-        ).distinct()
+        touched = rows.select("created_date").union(rows.select(F.col("replaced_date").alias("created_date")))
+        days = [r[0] for r in touched.where(F.col("created_date").isNotNull()).distinct().collect()]
         current = (
-            staging.read()
-            .join(F.broadcast(days), "created_date", "left_semi")
+            staging.read_days(days)
             .withColumn("key", page_key())
             .join(rows.select("key"), "key", "left_anti")
             .select(*STAGING_COLUMNS)

@@ -111,3 +111,12 @@ def test_stored_matches_same_answer_both_ways(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     large = sorted(r.key for r in joins.stored_matches(batch, stored).collect())
     assert small == large and len(small) == len(set(small)) > 0
+
+
+def test_newest_day_from_listing(spark, odd_dir):
+    staging, _, _ = fresh_staging(spark, odd_dir)
+    expected = read_loaded(spark, odd_dir).agg(F.max("created_date")).first()[0]
+    assert staging.newest_day() == expected
+    empty = StagingTable(spark, f"{scratch()}/staging")
+    empty.ensure()
+    assert empty.newest_day() is None
