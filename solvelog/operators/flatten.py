@@ -48,9 +48,9 @@ def invalid_rows(flat: DataFrame) -> DataFrame:
 
 def split_rejects(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid staging rows, rejected rows with reject_reason). Together they cover every input row."""
-    judged = with_reject_reason(flat)
-    good = judged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    bad = judged.where(F.col("reject_reason").isNotNull())
+    classified = with_reject_reason(flat)
+    good = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    bad = classified.where(F.col("reject_reason").isNotNull())
     return good, bad
 
 

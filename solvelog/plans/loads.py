@@ -1,7 +1,7 @@
 """Loading tracker pages into the staging table: incremental loads from landed API responses,
 repairs from an explicit start date, and upserts of the newest page versions.
 
-A load judges every page once (decode, flatten, validate) and writes the judged rows to the
+A load classifies every page once (decode, flatten, validate) and writes the classified rows to the
 run's folder; the new rows, the rejects and the run summary are all derived from that copy, so
 the JSON is parsed once however many outputs there are. Only the high-water mark and a few
 counts ever reach the driver.
@@ -27,10 +27,9 @@ from solvelog.sinks.staging import StagingTable
 from solvelog.sources.responses import decode_lines
 from solvelog.sources.tables import read_pages, read_response_lines
 
-JUDGED_EXTRA = ["kind", "response_id", "position", "fetched_at", "last_edited_time", "reject_reason", "raw_json"]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """One row per landed line without pages ('line') or per page of a status-200 line ('page').
 
     Page rows carry the flattened staging columns, their reject reason, and their JSON text when
@@ -75,8 +74,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_page_rows(pages: DataFrame) -> DataFrame:
-    """The same judged shape for already-structured page rows (as fetched and stored)."""
+def classify_page_rows(pages: DataFrame) -> DataFrame:
+    """The same classified shape for already-structured page rows (as fetched and stored)."""
     flat = flatten_pages(
         pages.withColumn("_raw", F.to_json(F.struct("id", "created_time", "last_edited_time", "parent", "properties", "url"))),
         "fetched_at",
@@ -96,8 +95,8 @@ def judge_page_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def judged_rejects(judged: DataFrame) -> DataFrame:
-    bad = judged.where(F.col("reject_reason").isNotNull())
+def classified_rejects(classified: DataFrame) -> DataFrame:
+    bad = classified.where(F.col("reject_reason").isNotNull())
     rid = F.when(F.col("response_id").isNotNull(), line_reject_id("response_id", "position")).otherwise(
         row_reject_id("raw_json", "fetched_at")
     )
@@ -131,20 +130,20 @@ class LoadResult:
 
 def load_pages(
     spark: SparkSession,
-    judged: DataFrame,
+    classified: DataFrame,
     staging: StagingTable,
     rejects: RejectsTable,
     run_dir: str,
     start: str | None = None,
 ) -> LoadResult:
-    """Load judged pages created at or after the bound into staging, each page key once.
+    """Load classified pages created at or after the bound into staging, each page key once.
 
     The bound is `start` (a repair), else midnight of the newest loaded day (1990-01-01 for an
     empty table): re-reading that whole day is safe because keys already in staging are skipped.
     Rejects are recorded once each; an empty batch writes nothing.
     """
-    judged.write.mode("errorifexists").parquet(f"{run_dir}/judged")
-    judged = spark.read.parquet(f"{run_dir}/judged")
+    classified.write.mode("errorifexists").parquet(f"{run_dir}/classified")
+    classified = spark.read.parquet(f"{run_dir}/classified")
 
     stored = staging.read()
     if start is None:
@@ -152,7 +151,7 @@ def load_pages(
         start = newest.isoformat() if newest is not None else EMPTY_HIGH_WATER_MARK
     bound = wall_clock(start)
 
-    pages = judged.where(F.col("kind") == "page")
+    pages = classified.where(F.col("kind") == "page")
     valid = pages.where(F.col("reject_reason").isNull())
     in_range = valid.where(F.col("created_at") >= bound).withColumn("key", page_key())
     stored_keys = stored.select(page_key().alias("key"))
@@ -163,7 +162,7 @@ def load_pages(
     winners.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{run_dir}/batch")
     batch = spark.read.schema(STAGING_SCHEMA).parquet(f"{run_dir}/batch")
 
-    flags = judged.withColumn("key", F.when(F.col("kind") == "page", page_key())).join(already, "key", "left")
+    flags = classified.withColumn("key", F.when(F.col("kind") == "page", page_key())).join(already, "key", "left")
     is_page = F.col("kind") == "page"
     is_valid = is_page & F.col("reject_reason").isNull()
     after = F.col("created_at") >= bound
@@ -178,7 +177,7 @@ def load_pages(
     ).withColumn("written", written).withColumn("wrote", F.col("written") > 0)
     summary.write.mode("errorifexists").parquet(f"{run_dir}/summary")
 
-    rejects.add(judged_rejects(judged))
+    rejects.add(classified_rejects(classified))
     if not batch.isEmpty():
         staging.append(batch)
     return LoadResult(batch, spark.read.parquet(f"{run_dir}/summary"))
@@ -189,8 +188,8 @@ def run_incremental_load(spark: SparkSession, data_dir: str, job: str) -> LoadRe
     of the landed response lines after its high-water mark."""
     staging, root = open_staging(spark, data_dir, job)
     rejects = RejectsTable(spark, f"{root}/rejects")
-    judged = judge_lines(read_response_lines(spark, data_dir))
-    return load_pages(spark, judged, staging, rejects, f"{root}/run-1")
+    classified = classify_lines(read_response_lines(spark, data_dir))
+    return load_pages(spark, classified, staging, rejects, f"{root}/run-1")
 
 
 def incremental_question_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,18 +208,18 @@ def repair_load_from_date(spark: SparkSession, data_dir: str, start: str = "2024
     filled, and page keys already loaded are not duplicated."""
     staging, root = open_staging(spark, data_dir, "repair_load_from_date")
     rejects = RejectsTable(spark, f"{root}/rejects")
-    judged = judge_page_rows(read_pages(spark, data_dir))
-    return load_pages(spark, judged, staging, rejects, f"{root}/run-1", start=start).written
+    classified = classify_page_rows(read_pages(spark, data_dir))
+    return load_pages(spark, classified, staging, rejects, f"{root}/run-1", start=start).written
 
 
-def upsert_pages(spark: SparkSession, judged: DataFrame, staging: StagingTable, run_dir: str) -> None:
+def upsert_pages(spark: SparkSession, classified: DataFrame, staging: StagingTable, run_dir: str) -> None:
     """Replace every staging row of a page key by the newest valid fetched copy of that key, and
     drop exact repeats of all other keys. Only day partitions whose content changes are rewritten.
 
     The affected days (one value per calendar day, so bounded by the calendar) are brought to the
     driver and used as a static partition filter, so only those partitions are read.
     """
-    valid = judged.where((F.col("kind") == "page") & F.col("reject_reason").isNull())
+    valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull())
     winners = newest_valid_by_key(valid).withColumn("key", page_key())
     winners.write.mode("errorifexists").parquet(f"{run_dir}/winners")
     winners = spark.read.parquet(f"{run_dir}/winners")
@@ -242,8 +241,8 @@ def upsert_pages(spark: SparkSession, judged: DataFrame, staging: StagingTable,
 def upsert_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after upserting the newest valid version of each fetched page."""
     staging, root = open_staging(spark, data_dir, "upsert_page_versions")
-    judged = judge_page_rows(read_pages(spark, data_dir))
-    upsert_pages(spark, judged, staging, f"{root}/run-1")
+    classified = classify_page_rows(read_pages(spark, data_dir))
+    upsert_pages(spark, classified, staging, f"{root}/run-1")
     return staging.read()
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from solvelog.functions.pages import page_key
 from solvelog.operators.joins import stored_matches
 from solvelog.operators.versions import latest_by_key
-from solvelog.plans.loads import LANDED_FLAT_CTE, STAGING_SELECT, judge_lines, judged_rejects
+from solvelog.plans.loads import LANDED_FLAT_CTE, STAGING_SELECT, classify_lines, classified_rejects
 from solvelog.plans.staging import open_staging
 from solvelog.schemas import RESPONSE_LINE_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from solvelog.sinks.rejects import RejectsTable
@@ -91,11 +91,11 @@ class IngestState:
 
 
 def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, batch: DataFrame, batch_id: int) -> None:
-    folder = f"{state.root}/judged/{batch_id}-{uuid.uuid4().hex}"
-    judge_lines(batch).write.mode("errorifexists").parquet(folder)
-    judged = state.spark.read.parquet(folder)
-    rejects.add(judged_rejects(judged))
-    valid = judged.where((F.col("kind") == "page") & F.col("reject_reason").isNull()).withColumn("key", page_key())
+    folder = f"{state.root}/classified/{batch_id}-{uuid.uuid4().hex}"
+    classify_lines(batch).write.mode("errorifexists").parquet(folder)
+    classified = state.spark.read.parquet(folder)
+    rejects.add(classified_rejects(classified))
+    valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull()).withColumn("key", page_key())
     candidates = latest_by_key(valid, "key", ["last_edited_time", "fetched_at"], ["last_edited_time", "fetched_at", *STAGING_COLUMNS])
     prior = state.loaded(before=batch_id).select(
         "key",

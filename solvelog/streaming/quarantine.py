@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from solvelog.plans.loads import LANDED_FLAT_CTE, judge_lines, judged_rejects
+from solvelog.plans.loads import LANDED_FLAT_CTE, classify_lines, classified_rejects
 from solvelog.schemas import RESPONSE_LINE_SCHEMA
 from solvelog.session import workspace
 from solvelog.sinks.rejects import RejectsTable
@@ -16,7 +16,7 @@ from solvelog.streaming.common import run_batches, stream_table
 
 def start_quarantine(lines: DataFrame, rejects: RejectsTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        rejects.add(judged_rejects(judge_lines(batch)))
+        rejects.add(classified_rejects(classify_lines(batch)))
 
     return run_batches(lines, process, checkpoint, available_now=available_now)
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from solvelog.functions.pages import page_key
-from solvelog.plans.loads import STORED_FLAT_CTE, judge_page_rows
+from solvelog.plans.loads import STORED_FLAT_CTE, classify_page_rows
 from solvelog.session import workspace
 from solvelog.sinks.snapshots import SnapshotTable
 from solvelog.streaming.common import run_batches, stream_table
@@ -26,8 +26,8 @@ DAILY_PAGES_SCHEMA = T.StructType(
 
 def daily_distinct_pages(pages: DataFrame) -> DataFrame:
     """Streaming plan: (window_start, distinct valid page keys) per creation day."""
-    judged = judge_page_rows(pages).where((F.col("kind") == "page") & F.col("reject_reason").isNull())
-    keyed = judged.select(
+    classified = classify_page_rows(pages).where((F.col("kind") == "page") & F.col("reject_reason").isNull())
+    keyed = classified.select(
         F.to_date("created_at").cast("timestamp_ntz").alias("window_start"), page_key().alias("key")
     )
     return keyed.dropDuplicates(["window_start", "key"]).groupBy("window_start").agg(

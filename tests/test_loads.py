@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from solvelog.plans.loads import judge_lines, judge_page_rows, load_pages, upsert_pages
+from solvelog.plans.loads import classify_lines, classify_page_rows, load_pages, upsert_pages
 from solvelog.plans.staging import dedupe_staging
 from solvelog.sinks.rejects import RejectsTable
 from solvelog.sinks.staging import StagingTable
@@ -22,7 +22,7 @@ def fresh_staging(spark, data_dir):
 
 def test_second_load_adds_nothing(spark, odd_dir):
     staging, rejects, root = fresh_staging(spark, odd_dir)
-    first = load_pages(spark, judge_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1")
+    first = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1")
     written = first.written.count()
     assert written > 0
     summary = first.summary.collect()[0]
@@ -31,7 +31,7 @@ def test_second_load_adds_nothing(spark, odd_dir):
         summary.pages - summary.rejected - summary.before_bound - summary.already_loaded
     )
     rows, rejected = staging.read().count(), rejects.read().count()
-    second = load_pages(spark, judge_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r2")
+    second = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r2")
     assert second.written.count() == 0
     assert not second.summary.collect()[0].wrote
     assert staging.read().count() == rows
@@ -41,7 +41,7 @@ def test_second_load_adds_nothing(spark, odd_dir):
 def test_loaded_keys_are_unique_and_new(spark, odd_dir):
     staging, rejects, root = fresh_staging(spark, odd_dir)
     before = read_loaded(spark, odd_dir)
-    out = load_pages(spark, judge_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1").written
+    out = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1").written
     key = F.when(F.col("page_id") == "", F.col("page_url")).otherwise(F.col("page_id"))
     keys = out.select(key.alias("k"))
     assert keys.distinct().count() == keys.count()
@@ -54,7 +54,7 @@ def test_empty_batch_writes_nothing(spark, odd_dir):
     staging, rejects, root = fresh_staging(spark, odd_dir)
     files_before = sum(len(f) for _, _, f in os.walk(staging.path))
     lines = read_response_lines(spark, odd_dir).where(F.lit(False))
-    result = load_pages(spark, judge_lines(lines), staging, rejects, f"{root}/r1")
+    result = load_pages(spark, classify_lines(lines), staging, rejects, f"{root}/r1")
     assert result.written.count() == 0
     assert sum(len(f) for _, _, f in os.walk(staging.path)) == files_before
 
@@ -65,7 +65,7 @@ def test_empty_staging_reads_everything(spark, odd_dir):
     staging.ensure()
     assert staging.read().count() == 0
     rejects = RejectsTable(spark, f"{root}/rejects")
-    result = load_pages(spark, judge_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1")
+    result = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1")
     summary = result.summary.collect()[0]
     assert summary.before_bound == 0 and summary.already_loaded == 0
     assert result.written.count() > 0
@@ -74,18 +74,18 @@ def test_empty_staging_reads_everything(spark, odd_dir):
 def test_repair_fills_days_without_duplicates(spark, odd_dir):
     staging, rejects, root = fresh_staging(spark, odd_dir)
     pages = read_pages(spark, odd_dir)
-    first = load_pages(spark, judge_page_rows(pages), staging, rejects, f"{root}/r1", start="2024-09-01 00:00:00")
+    first = load_pages(spark, classify_page_rows(pages), staging, rejects, f"{root}/r1", start="2024-09-01 00:00:00")
     assert first.written.where(F.col("created_at") < F.lit("2024-09-01").cast("timestamp_ntz")).count() == 0
-    again = load_pages(spark, judge_page_rows(pages), staging, rejects, f"{root}/r2", start="2024-09-01 00:00:00")
+    again = load_pages(spark, classify_page_rows(pages), staging, rejects, f"{root}/r2", start="2024-09-01 00:00:00")
     assert again.written.count() == 0
 
 
 def test_upsert_twice_changes_nothing(spark, odd_dir):
     staging, _, root = fresh_staging(spark, odd_dir)
-    judged = judge_page_rows(read_pages(spark, odd_dir))
-    upsert_pages(spark, judged, staging, f"{root}/u1")
+    classified = classify_page_rows(read_pages(spark, odd_dir))
+    upsert_pages(spark, classified, staging, f"{root}/u1")
     once = sorted(map(tuple, staging.read().collect()), key=repr)
-    upsert_pages(spark, judged, staging, f"{root}/u2")
+    upsert_pages(spark, classified, staging, f"{root}/u2")
     twice = sorted(map(tuple, staging.read().collect()), key=repr)
     assert once == twice
 
