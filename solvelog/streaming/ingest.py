@@ -8,7 +8,7 @@ an earlier batch wrote.
 Every batch goes through two recorded phases, so a crash at any point followed by a replay of
 the same batch id neither loses nor repeats rows:
 
-1. decide: judge the pages, record rejects (once each, by id), pick each key's newest copy,
+1. decide: classify the pages, record rejects (once each, by id), pick each key's newest copy,
    drop keys whose earlier stream version is as new, drop keys staging held before the stream
    (keys present in staging that no earlier batch wrote), and store the accepted rows in the
    ledger as snapshot <batch id>;
