@@ -20,27 +20,22 @@ def word_set(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(words, lambda w: w != F.lit(""))))
 
 
-def _seeded_hash(seed: int):
-    return lambda w: F.xxhash64(F.lit(seed), w)
-
-
-def minhashes(words: Column, n: int) -> Column:
-    """n MinHash values of a word set: the smallest of n seeded 64-bit hashes over its words."""
-    return F.array(*[F.array_min(F.transform(words, _seeded_hash(i))) for i in range(n)])
+def minhash_signatures(sets: DataFrame, n: int) -> DataFrame:
+    """sets(set_id, words) -> (set_id, h0 .. h{n-1}): per set, the smallest of n seeded 64-bit
+    hashes over its words. Words are exploded and the minima taken by one hash aggregate, so every
+    hash is a generated-code expression (no per-row lambda)."""
+    words = sets.select("set_id", F.explode("words").alias("w"))
+    hashed = words.select("set_id", *[F.xxhash64(F.lit(i), F.col("w")).alias(f"h{i}") for i in range(n)])
+    return hashed.groupBy("set_id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(n)])
 
 
 def similar_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 5) -> DataFrame:
     """sets(set_id, words) -> (id_a, id_b, similarity) for distinct sets, id_a < id_b."""
-    signed = sets.where(F.size("words") > 0).withColumn("_mh", minhashes(F.col("words"), bands * rows))
-    banded = signed.select(
-        "set_id",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice(F.col("_mh"), b * rows + 1, rows)),
-            )
-        ).alias("band", "band_hash"),
+    signed = minhash_signatures(sets.where(F.size("words") > 0), bands * rows)
+    band_hashes = F.array(
+        *[F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)]
     )
+    banded = signed.select("set_id", F.posexplode(band_hashes).alias("band", "band_hash"))
     left = banded.select(F.col("set_id").alias("id_a"), "band", "band_hash")
     right = banded.select(F.col("set_id").alias("id_b"), "band", "band_hash")
     candidates = (
