@@ -128,3 +128,27 @@ def test_ingest_compaction_keeps_the_same_answer(spark, odd_dir, monkeypatch):
     assert state.compacted.current_version() is not None
     added = state.loaded().select(*[f.name for f in staging.read().schema.fields])
     assert_same_rows(rows_of_spark(added), rows_of_sql(odd_dir, ingest.STREAM_QUESTION_INGEST_SQL))
+
+
+def test_ingest_replay_after_crash_between_phases(spark, odd_dir):
+    def run(crash_first: bool):
+        root = scratch()
+        inbox = os.path.join(root, "inbox")
+        os.makedirs(inbox)
+        paths = land(odd_dir, "api_responses", inbox, 3, 3)
+        staging = StagingTable(spark, f"{root}/staging")
+        staging.ensure(seed=read_loaded(spark, odd_dir))
+        state = ingest.IngestState(spark, f"{root}/ingest")
+        rejects = RejectsTable(spark, f"{root}/rejects")
+        if crash_first:
+            # The first batch was decided and recorded, then the process died before applying it.
+            first = spark.read.schema(RESPONSE_LINE_SCHEMA).parquet(sorted(paths)[0])
+            ingest.decide(state, staging, rejects, first, 0)
+        lines = stream_files(spark, inbox, RESPONSE_LINE_SCHEMA, max_files=1)
+        ingest.start_ingest(lines, staging, rejects, state).awaitTermination()
+        return (
+            sorted(map(repr, staging.read().collect())),
+            sorted(map(repr, rejects.read().select("reject_id", "reject_reason").collect())),
+        )
+
+    assert run(crash_first=True) == run(crash_first=False)
