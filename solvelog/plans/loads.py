@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelog.constants import EMPTY_HIGH_WATER_MARK
+from solvelog.constants import EMPTY_HIGH_WATER_MARK, MALFORMED_RESPONSE
 from solvelog.functions.dates import wall_clock
 from solvelog.functions.pages import page_key, reject_reason
 from solvelog.operators.flatten import flatten_pages
@@ -59,7 +59,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         items, "response_id", "fetched_at", "_pages", "_malformed", "body", "position", "raw_json", "last_edited_time"
     )
     is_page = F.col("_pages") & F.col("position").isNotNull()
-    reason = F.when(is_page, reject_reason()).when(F.col("_malformed"), F.lit("malformed_response"))
+    reason = F.when(is_page, reject_reason()).when(F.col("_malformed"), F.lit(MALFORMED_RESPONSE))
     return flat.select(
         F.when(is_page, "page").otherwise("line").alias("kind"),
         "response_id",
@@ -169,7 +169,7 @@ def load_pages(
     written = batch.select(F.count(F.lit(1))).scalar()
     summary = flags.agg(
         F.count_if(F.col("position").isNull() | (F.col("position") == 0)).alias("lines"),
-        F.count_if(F.col("reject_reason") == F.lit("malformed_response")).alias("undecodable"),
+        F.count_if(F.col("reject_reason") == F.lit(MALFORMED_RESPONSE)).alias("undecodable"),
         F.count_if(is_page).alias("pages"),
         F.count_if(is_page & F.col("reject_reason").isNotNull()).alias("rejected"),
         F.count_if(is_valid & ~after).alias("before_bound"),

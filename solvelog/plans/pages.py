@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from solvelog.functions.dates import utc_date
 from solvelog.functions.pages import is_valid, join_tags, page_key, property_value, reject_reason, tag_names
 from solvelog.operators.flatten import flatten_pages
-from solvelog.operators.versions import latest_by_key
 from solvelog.schemas import STAGING_COLUMNS
 from solvelog.session import workspace
 from solvelog.sources.tables import read_loaded, read_pages
