@@ -10,6 +10,7 @@ from solvelog.schemas import PAGE_DDL
 
 
 def sample_page(**changes):
+    # A made-up page for the tests; each case below alters or corrupts one part of it.
     page = {
         "id": "page-1",
         "created_time": "2024-01-05T10:30:00.000Z",
