@@ -233,7 +233,7 @@ def upsert_pages(spark: SparkSession, classified: DataFrame, staging: StagingTab
         .distinct()
     )
     days = [r[0] for r in affected_days.collect()]
-    kept = staging.read_days(days).withColumn("key", page_key()).join(winners.select("key"), "key", "left_anti")
+    kept = stored.where(F.col("created_date").isin(days)).join(winners.select("key"), "key", "left_anti")
     new_content = kept.drop("key").dropDuplicates().unionByName(winners.select(*STAGING_COLUMNS))
     staging.replace_partitions(new_content, run_dir)
 

@@ -154,9 +154,10 @@ def dedupe_staging(table: StagingTable, scratch: str) -> None:
     The affected days (bounded by the calendar) become a static partition filter, so the rewrite
     reads only those partitions.
     """
-    days = [r[0] for r in days_with_repeats(table.read()).collect()]
+    rows = table.read()
+    days = [r[0] for r in days_with_repeats(rows).collect()]
     if days:
-        table.replace_partitions(table.read_days(days).dropDuplicates(), scratch)
+        table.replace_partitions(rows.where(F.col("created_date").isin(days)).dropDuplicates(), scratch)
 
 
 def dedupe_loaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:

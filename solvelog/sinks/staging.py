@@ -87,7 +87,8 @@ class StagingTable:
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         # An explicit task count: adaptive execution would otherwise merge a small batch into
         # one task, which then writes every day's file alone (file count, not bytes, is the cost).
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        setting = self.spark.conf.get("spark.sql.shuffle.partitions", "200")
+        tasks = int(setting) if setting.isdigit() else 200
         writer = (
             rows.repartitionByRange(tasks, F.col("created_date"), F.col("page_id"))
             .write.mode(mode)
