@@ -56,3 +56,12 @@ def test_persistent_failure_fails_after_bounded_retries(spark):
     factory = functools.partial(fake_api.FakeApi, {"db1": 10}, scratch(), always_fail=True)
     with pytest.raises(Exception, match="kept failing"):
         read_paged(spark, factory, ["db1"], AFTER, UNTIL, slices=1, max_retries=2, backoff_seconds=0).collect()
+
+
+def test_page_exactly_on_a_slice_boundary_is_read_once(spark):
+    after, until = "2023-12-31T23:53:00.000Z", "2024-01-01T00:49:00.000Z"
+    assert time_slices(after, until, 2)[0][1] == "2024-01-01T00:21:00.000Z"
+    factory = functools.partial(fake_api.FakeApi, {"db1": 20}, scratch())
+    rows = read_paged(spark, factory, ["db1"], after, until, slices=2, backoff_seconds=0).collect()
+    ids = sorted(r.id for r in rows)
+    assert ids == sorted(f"db1-{i}" for i in range(8))
