@@ -37,13 +37,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     decoded = decode_lines(lines)
     page_lines = F.col("status_code") == 200
-    items = decoded.select(
+    # The body is kept only for malformed lines, before the explode: otherwise every page row of a
+    # line would carry a copy of the whole body.
+    lined = decoded.select(
         "response_id",
         "fetched_at",
         (page_lines & F.col("has_results")).alias("_pages"),
         (page_lines & ~F.col("has_results")).alias("_malformed"),
         F.when(page_lines & ~F.col("has_results"), F.col("body")).alias("body"),
-        F.posexplode_outer(F.when(page_lines & F.col("has_results"), F.col("results"))).alias("position", "raw_json"),
+        F.when(page_lines & F.col("has_results"), F.col("results")).alias("results"),
+    )
+    items = lined.select(
+        "response_id",
+        "fetched_at",
+        "_pages",
+        "_malformed",
+        "body",
+        F.posexplode_outer("results").alias("position", "raw_json"),
     )
     items = items.withColumn("_page", F.from_json(F.col("raw_json"), PAGE_DDL)).select(
         "response_id",
