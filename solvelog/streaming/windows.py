@@ -27,9 +27,7 @@ DAILY_PAGES_SCHEMA = T.StructType(
 def daily_distinct_pages(pages: DataFrame) -> DataFrame:
     """Streaming plan: (window_start, distinct valid page keys) per creation day."""
     classified = classify_page_rows(pages).where((F.col("kind") == "page") & F.col("reject_reason").isNull())
-    keyed = classified.select(
-        F.to_date("created_at").cast("timestamp_ntz").alias("window_start"), page_key().alias("key")
-    )
+    keyed = classified.select(F.window("created_at", "1 day").start.alias("window_start"), page_key().alias("key"))
     return keyed.dropDuplicates(["window_start", "key"]).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("pages")
     )
