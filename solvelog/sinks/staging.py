@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 from solvelog import storage
 from solvelog.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 
+# Column descriptions recorded in the catalog when the table is registered.
+STAGING_COMMENTS = {
+    "page_id": "Page id; empty when the page had none",
+    "question_title": "Text of the first title fragment",
+    "difficulty": "Difficulty as tagged, e.g. Easy, Medium or Hard",
+    "created_at": "Creation time of the page, UTC wall clock",
+    "platform": "Practice site the question comes from",
+    "company": "Company tags joined with a spaced vertical bar; empty when none",
+    "question_type": "Kind of question, e.g. SQL, Pandas or DSA",
+    "question_link": "Link to the question on its site; may be null",
+    "question_status": "Solved or UnSolved",
+    "page_url": "Link to the tracker page",
+    "created_date": "Day of created_at; the partition column",
+}
+
 # Rows per output file; bounds file size whatever the skew of a day.
 MAX_RECORDS_PER_FILE = 1_000_000
 
@@ -40,6 +55,23 @@ class StagingTable:
         self._write(rows.select(*STAGING_COLUMNS), "append")
         return True
 
+    def register(self, database: str, name: str) -> str:
+        """Make the table queryable by name in the session catalog (database created if absent),
+        with a description on every column; returns the qualified name. Partitions present in
+        the folder are recovered into the catalog."""
+        qualified = f"`{database}`.`{name}`"
+        columns = ", ".join(
+            f"{field.name} {field.dataType.simpleString().upper()} COMMENT '{STAGING_COMMENTS[field.name]}'"
+            for field in STAGING_SCHEMA.fields
+        )
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
+            f"PARTITIONED BY (created_date) LOCATION '{self.path}'"
+        )
+        self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        return qualified
+
     def read(self) -> DataFrame:
         return (
             self.spark.read.schema(STAGING_SCHEMA)
