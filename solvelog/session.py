@@ -36,18 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="solvelog-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable; returns the shared root folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="solvelog-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def workspace(spark: SparkSession, job: str) -> str:

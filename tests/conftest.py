@@ -13,10 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("4", 4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="solvelog-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="solvelog-test-"))
     yield session
 
 
