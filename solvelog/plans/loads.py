@@ -245,7 +245,7 @@ def upsert_pages(spark: SparkSession, classified: DataFrame, staging: StagingTab
     days = [r[0] for r in affected_days.collect()]
     kept = stored.where(F.col("created_date").isin(days)).join(winners.select("key"), "key", "left_anti")
     new_content = kept.drop("key").dropDuplicates().unionByName(winners.select(*STAGING_COLUMNS))
-    staging.replace_partitions(new_content, run_dir)
+    staging.replace_partitions(new_content, run_dir, days=days)
 
 
 def upsert_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:

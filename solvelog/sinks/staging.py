@@ -104,18 +104,46 @@ class StagingTable:
         """Append rows. An empty DataFrame writes nothing but empty commit markers."""
         self._write(rows.select(*STAGING_COLUMNS), "append")
 
-    def replace_partitions(self, rows: DataFrame, scratch: str) -> None:
-        """Replace exactly the created_date partitions present in `rows` with `rows`.
-
-        `rows` usually derives from this table, so it is first written to `scratch` (which the
-        caller owns) and the partitions are then overwritten from that copy.
+    def replace_partitions(self, rows: DataFrame, scratch: str, days: list | None = None) -> None:
+        """Replace created_date partitions with `rows`.
+
+        Every partition present in `rows` is overwritten. When `days` lists the partitions being
+        replaced, those of them left without any row are emptied as well (a partition overwrite
+        alone cannot produce an empty partition). `rows` usually derives from this table, so it is
+        first written to `scratch` (which the caller owns) and the partitions are then overwritten
+        from that copy.
         """
         copy = f"{scratch.rstrip('/')}/replace-{uuid.uuid4().hex}"
         rows.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(copy)
         staged = self.spark.read.schema(STAGING_SCHEMA).parquet(copy)
         self._write(staged, "overwrite", dynamic=True)
+        if days:
+            kept = {r[0] for r in staged.select("created_date").distinct().collect()}
+            emptied = sorted(set(days) - kept)
+            if emptied:
+                self._empty_partitions(emptied, scratch)
         storage.delete_own(self.spark, copy)
 
+    def _empty_partitions(self, days: list, scratch: str) -> None:
+        """Overwrite the given partitions with no rows, through a static partition overwrite on
+        a catalog table over this folder (the table is external; dropping it keeps the data)."""
+        database = "solvelog_maintenance"
+        name = f"staging_{uuid.uuid4().hex[:12]}"
+        qualified = self.register(database, name)
+        columns = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+            for f in STAGING_SCHEMA.fields
+            if f.name != "created_date"
+        )
+        try:
+            for day in days:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {qualified} PARTITION (created_date = DATE '{day.isoformat()}') "
+                    f"SELECT {columns} WHERE false"
+                )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
         # An explicit task count: adaptive execution would otherwise merge a small batch into
         # one task, which then writes every day's file alone (file count, not bytes, is the cost).

@@ -132,7 +132,9 @@ def apply(state: IngestState, staging: StagingTable, batch_id: int) -> None:
             .join(rows.select("key"), "key", "left_anti")
             .select(*STAGING_COLUMNS)
         )
-        staging.replace_partitions(current.unionByName(rows.select(*STAGING_COLUMNS)), f"{state.root}/scratch")
+        staging.replace_partitions(
+            current.unionByName(rows.select(*STAGING_COLUMNS)), f"{state.root}/scratch", days=days
+        )
     state.done.write(state.spark.createDataFrame([(batch_id,)], DONE_SCHEMA), batch_id)
     state.compact(batch_id)
 

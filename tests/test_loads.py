@@ -120,3 +120,27 @@ def test_newest_day_from_listing(spark, odd_dir):
     empty = StagingTable(spark, f"{scratch()}/staging")
     empty.ensure()
     assert empty.newest_day() is None
+
+
+def test_upsert_empties_a_day_whose_only_page_moved(spark):
+    import datetime as dt
+
+    from solvelog.schemas import STAGING_SCHEMA
+
+    root = scratch()
+    staging = StagingTable(spark, f"{root}/staging")
+    rows = [
+        ("p1", "Q", "Easy", dt.datetime(2024, 1, 1, 9), "site", "", "SQL", None, "Solved", "u1", dt.date(2024, 1, 1)),
+        ("p2", "Q", "Easy", dt.datetime(2024, 1, 2, 9), "site", "", "SQL", None, "Solved", "u2", dt.date(2024, 1, 2)),
+    ]
+    staging.ensure(seed=spark.createDataFrame(rows, STAGING_SCHEMA))
+    # A made-up newer version of p1 whose creation day differs from the stored one.
+    newer = spark.createDataFrame(
+        [("page", None, None, dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc), "2024-02-01T00:00:00.000Z", None, None,
+          "p1", "Q2", "Easy", dt.datetime(2024, 1, 3, 9), "site", "", "SQL", None, "Solved", "u1", dt.date(2024, 1, 3))],
+        "kind string, response_id bigint, position int, fetched_at timestamp, last_edited_time string, "
+        "reject_reason string, raw_json string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields),
+    )
+    upsert_pages(spark, newer, staging, f"{root}/u1")
+    got = sorted((r.page_id, r.question_title, str(r.created_date)) for r in staging.read().collect())
+    assert got == [("p1", "Q2", "2024-01-03"), ("p2", "Q", "2024-01-02")]
