@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solvelog.schemas import FACT_COLUMNS, STAGING_COLUMNS
+from solvelog.schemas import FACT_SCHEMA, RESPONSE_LINE_SCHEMA, STAGING_SCHEMA, totals_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,14 +17,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_with(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A stored table read with a fixed schema (columns matched by name, never inferred)."""
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting fact table (question_title, difficulty, created_at, platform, company array)."""
-    return read_table(spark, data_dir, "question_facts").select(*FACT_COLUMNS)
+    return read_with(spark, data_dir, "question_facts", FACT_SCHEMA)
 
 
 def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table as exported: one row per loaded page version, with created_date."""
-    return read_table(spark, data_dir, "loaded_questions").select(*STAGING_COLUMNS)
+    return read_with(spark, data_dir, "loaded_questions", STAGING_SCHEMA)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +39,9 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_response_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed API response lines, one per call."""
-    return read_table(spark, data_dir, "api_responses").select(
-        "response_id", "database_id", "start_cursor", "status_code", "fetched_at", "body"
-    )
+    return read_with(spark, data_dir, "api_responses", RESPONSE_LINE_SCHEMA)
 
 
 def read_totals(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    return read_table(spark, data_dir, name).select(key, "question_solved")
+    """A stored running-totals table (key, question_solved)."""
+    return read_with(spark, data_dir, name, totals_schema(key))
