@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from solvelog.sources.paged_api import ArchivedPagesClient, read_paged
 from solvelog.sources.tables import read_loaded, table_path
 
 
-def paged_api_read(spark: SparkSession, data_dir: str, slices: int = 8) -> DataFrame:
+def paged_api_read(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Pages created after the staging high-water mark, read through the paged API protocol
     (100 per request, following cursors) from the archive of fetched pages, one task per
     (database, time slice).
 
-    Databases come from the archive; the upper bound is just past its newest creation time.
+    Databases come from the archive; the upper bound is just past its newest creation time. By
+    default each database is cut into enough time slices for about two tasks per core.
     """
     archive = table_path(data_dir, "question_pages")
     pages = spark.read.parquet(archive)
@@ -27,6 +29,9 @@ def paged_api_read(spark: SparkSession, data_dir: str, slices: int = 8) -> DataF
     after = f"{newest_loaded.isoformat()}T00:00:00.000Z" if newest_loaded else "1990-01-01T00:00:00.000Z"
     newest = pages.agg(F.max(parse_created("created_time")).alias("t")).first()[0]
     until = (newest + dt.timedelta(milliseconds=1)).strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3] + "Z"
+    if slices is None:
+        # About two tasks per core over all databases, and at least two time slices each.
+        slices = max(2, math.ceil(2 * spark.sparkContext.defaultParallelism / max(len(databases), 1)))
     factory = functools.partial(ArchivedPagesClient, archive)
     return read_paged(spark, factory, sorted(databases), after, until, slices=slices)
 
