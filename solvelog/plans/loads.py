@@ -344,7 +344,7 @@ parsed AS (
     properties.question_type.select.name AS question_type,
     properties.question_link.url AS question_link,
     properties.Status.status.name AS question_status,
-    url AS page_url
+    url AS page_url, parent.database_id AS database_id
   FROM question_pages),
 flat AS (
   SELECT *, CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key FROM parsed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from solvelog.functions.dates import utc_date
 from solvelog.functions.pages import is_valid, join_tags, page_key, property_value, reject_reason, tag_names
 from solvelog.operators.flatten import flatten_pages
+from solvelog.plans.loads import STORED_FLAT_CTE
 from solvelog.schemas import STAGING_COLUMNS
 from solvelog.session import workspace
 from solvelog.sources.tables import read_loaded, read_pages
@@ -233,8 +234,44 @@ SELECT arg_min(page_id, fetched_at) AS page_id, arg_min(page_url, fetched_at) AS
 FROM m GROUP BY key"""
 
 
+def staging_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracker database: how far staging lags behind what was fetched.
+
+    fetched_pages = distinct keys of its loadable fetched pages; loaded_pages = how many of them
+    staging holds; pending_pages = the rest; newest_fetched_day and newest_loaded_day = the newest
+    creation day among its fetched pages and among the staging rows of those keys; lag_days =
+    the days between the two (null when nothing is loaded).
+    """
+    flat = flat_pages(spark, data_dir).where(is_valid())
+    fetched = flat.groupBy("database_id", page_key().alias("key")).agg(F.max("created_date").alias("day"))
+    stored = (
+        read_loaded(spark, data_dir)
+        .select(page_key().alias("key"), "created_date")
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.max("created_date").alias("loaded_day"))
+    )
+    joined = fetched.join(stored, "key", "left")
+    per_db = joined.groupBy("database_id").agg(
+        F.count(F.lit(1)).alias("fetched_pages"),
+        F.count("loaded_day").alias("loaded_pages"),
+        F.max("day").alias("newest_fetched_day"),
+        F.max("loaded_day").alias("newest_loaded_day"),
+    )
+    return per_db.select(
+        "database_id",
+        "fetched_pages",
+        "loaded_pages",
+        (F.col("fetched_pages") - F.col("loaded_pages")).alias("pending_pages"),
+        "newest_fetched_day",
+        "newest_loaded_day",
+        F.datediff("newest_fetched_day", "newest_loaded_day").alias("lag_days"),
+    )
+
+
 # Jobs of this module that run as (spark, data_dir) -> DataFrame.
 JOBS = (
+    "staging_freshness",
     "flatten_question_pages",
     "validate_question_pages",
     "latest_page_versions",
@@ -244,3 +281,14 @@ JOBS = (
     "status_changes",
     "database_activity",
 )
+
+
+STAGING_FRESHNESS_SQL = f"""WITH {STORED_FLAT_CTE},
+f AS (SELECT database_id, key, MAX(CAST(created_at AS DATE)) AS day FROM flat GROUP BY 1, 2),
+s AS (SELECT CASE WHEN page_id = '' THEN page_url ELSE page_id END AS key, MAX(created_date) AS loaded_day
+      FROM loaded_questions GROUP BY 1),
+j AS (SELECT f.*, s.loaded_day FROM f LEFT JOIN s ON f.key = s.key)
+SELECT database_id, COUNT(*) AS fetched_pages, COUNT(loaded_day) AS loaded_pages,
+  COUNT(*) - COUNT(loaded_day) AS pending_pages, MAX(day) AS newest_fetched_day,
+  MAX(loaded_day) AS newest_loaded_day, CAST(MAX(day) - MAX(loaded_day) AS INTEGER) AS lag_days
+FROM j GROUP BY 1"""
