@@ -1,0 +1,55 @@
+"""A set of page keys partitioned by a hash bucket of the key.
+
+Checking which of a batch's keys are in the set reads only the buckets those keys fall in
+(a static partition filter on the bucket), so the cost follows the batch, not the set. The set is
+written once, as a complete snapshot folder (`v=0-<attempt>` with _SUCCESS); an unfinished
+attempt is never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from solvelog.operators.joins import stored_matches
+from solvelog.sinks.snapshots import SnapshotTable
+
+INDEX_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("bucket", T.IntegerType())])
+
+
+class KeyIndex:
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 256):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.buckets = buckets
+        self._versions = SnapshotTable(spark, self.path, INDEX_SCHEMA)
+
+    def bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def complete(self) -> bool:
+        return self._versions.has(0)
+
+    def build(self, keys: DataFrame) -> None:
+        """Store the distinct non-null values of `keys.key` (once; a complete index is kept)."""
+        if self.complete():
+            return
+        rows = keys.select("key").where(F.col("key").isNotNull()).distinct().withColumn("bucket", self.bucket(F.col("key")))
+        folder = f"{self.path}/v={0:020d}-{uuid.uuid4().hex}"
+        rows.repartition(self.buckets, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+
+    def matches(self, batch: DataFrame, key: str = "key") -> DataFrame:
+        """The distinct keys of `batch` that are in the index, reading only their buckets."""
+        name = self._versions.complete_versions()[0]
+        wanted = [r[0] for r in batch.select(self.bucket(F.col(key))).where(F.col(key).isNotNull()).distinct().collect()]
+        index = (
+            self.spark.read.schema(INDEX_SCHEMA)
+            .option("basePath", f"{self.path}/{name}")
+            .parquet(f"{self.path}/{name}")
+            .where(F.col("bucket").isin(wanted))
+            .select(F.col("key").alias(key))
+        )
+        return stored_matches(batch.select(key), index, key)

@@ -10,8 +10,9 @@ the same batch id neither loses nor repeats rows:
 
 1. decide: classify the pages, record rejects (once each, by id), pick each key's newest copy,
    drop keys whose earlier stream version is as new, drop keys staging held before the stream
-   (keys present in staging that no earlier batch wrote), and store the accepted rows in the
-   ledger as snapshot <batch id>;
+   (recorded once at the first start in a key index bucketed by key hash, so a batch reads only
+   the buckets of its own keys), and store the accepted rows in the ledger as snapshot
+   <batch id>;
 2. apply: rewrite the day partitions touched by the accepted rows (the new rows' days and the
    days of the versions they replace) and mark the batch done.
 """
@@ -26,11 +27,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from solvelog.functions.pages import page_key
-from solvelog.operators.joins import stored_matches
 from solvelog.operators.versions import latest_by_key
 from solvelog.plans.loads import LANDED_FLAT_CTE, STAGING_SELECT, classify_lines, classified_rejects
 from solvelog.plans.staging import open_staging
 from solvelog.schemas import RESPONSE_LINE_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
+from solvelog.sinks.keyindex import KeyIndex
 from solvelog.sinks.rejects import RejectsTable
 from solvelog.sinks.snapshots import SnapshotTable
 from solvelog.sinks.staging import StagingTable
@@ -63,8 +64,18 @@ class IngestState:
         self.ledger = SnapshotTable(spark, f"{self.root}/ledger", LEDGER_SCHEMA)
         self.compacted = SnapshotTable(spark, f"{self.root}/compacted", LEDGER_SCHEMA)
         self.done = SnapshotTable(spark, f"{self.root}/done", DONE_SCHEMA)
+        self.baseline = KeyIndex(spark, f"{self.root}/baseline")
         self.checkpoint = f"{self.root}/checkpoint"
 
+    def ensure_baseline(self, staging: StagingTable) -> None:
+        """Record, once, the keys staging held before the stream wrote anything: staging's keys
+        minus those the stream itself has written (none at the first start)."""
+        if self.baseline.complete():
+            return
+        keys = staging.read().select(page_key().alias("key"))
+        own = self.loaded().select("key")
+        self.baseline.build(keys.join(own, "key", "left_anti"))
+
     def _sources(self, before: int | None) -> tuple[int | None, list[str]]:
         compact = [v for v in self.compacted.complete_versions() if before is None or v < before]
         base = max(compact) if compact else None
@@ -109,7 +120,8 @@ def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, bat
         | (F.struct("last_edited_time", "fetched_at") > F.struct(F.col("p_edit"), F.col("p_fetch")))
     )
     fresh = newer.where(F.col("p_date").isNull())
-    baseline = stored_matches(fresh, staging.read().select(page_key().alias("key")))
+    state.ensure_baseline(staging)
+    baseline = state.baseline.matches(fresh)
     accepted = newer.join(baseline, "key", "left_anti").select(
         "key",
         "last_edited_time",
@@ -144,6 +156,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep `staging` loaded from a stream of landed response lines."""
 
+    state.ensure_baseline(staging)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if state.done.has(batch_id):
             return
