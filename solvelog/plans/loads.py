@@ -87,7 +87,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def classify_page_rows(pages: DataFrame) -> DataFrame:
     """The same classified shape for already-structured page rows (as fetched and stored)."""
     flat = flatten_pages(
-        pages.withColumn("_raw", F.to_json(F.struct("id", "created_time", "last_edited_time", "parent", "properties", "url"))),
+        pages.withColumn(
+            "_raw", F.to_json(F.struct("id", "created_time", "last_edited_time", "parent", "properties", "url"))
+        ),
         "fetched_at",
         "last_edited_time",
         "_raw",

@@ -24,7 +24,8 @@ def paged_api_read(spark: SparkSession, data_dir: str, slices: int | None = None
     """
     archive = table_path(data_dir, "question_pages")
     pages = spark.read.parquet(archive)
-    databases = [r[0] for r in pages.select("parent.database_id").where(F.col("database_id").isNotNull()).distinct().collect()]
+    ids = pages.select("parent.database_id").where(F.col("database_id").isNotNull()).distinct()
+    databases = [r[0] for r in ids.collect()]
     newest_loaded = read_loaded(spark, data_dir).agg(F.max("created_date")).first()[0]
     after = f"{newest_loaded.isoformat()}T00:00:00.000Z" if newest_loaded else "1990-01-01T00:00:00.000Z"
     newest = pages.agg(F.max(parse_created("created_time")).alias("t")).first()[0]

@@ -120,7 +120,9 @@ GROUP BY 1, 2
 """
 
 
-def staging_day_range(spark: SparkSession, data_dir: str, first: str = "2024-03-01", last: str = "2024-03-31") -> DataFrame:
+def staging_day_range(
+    spark: SparkSession, data_dir: str, first: str = "2024-03-01", last: str = "2024-03-31"
+) -> DataFrame:
     """Staging rows of the days [first, last]; only those day partitions are read."""
     table, _ = open_staging(spark, data_dir, "staging_day_range")
     return day_range(table.read(), first, last)

@@ -37,14 +37,16 @@ class KeyIndex:
         """Store the distinct non-null values of `keys.key` (once; a complete index is kept)."""
         if self.complete():
             return
-        rows = keys.select("key").where(F.col("key").isNotNull()).distinct().withColumn("bucket", self.bucket(F.col("key")))
+        rows = keys.select("key").where(F.col("key").isNotNull()).distinct()
+        rows = rows.withColumn("bucket", self.bucket(F.col("key")))
         folder = f"{self.path}/v={0:020d}-{uuid.uuid4().hex}"
         rows.repartition(self.buckets, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
 
     def matches(self, batch: DataFrame, key: str = "key") -> DataFrame:
         """The distinct keys of `batch` that are in the index, reading only their buckets."""
         name = self._versions.complete_versions()[0]
-        wanted = [r[0] for r in batch.select(self.bucket(F.col(key))).where(F.col(key).isNotNull()).distinct().collect()]
+        buckets = batch.where(F.col(key).isNotNull()).select(self.bucket(F.col(key))).distinct()
+        wanted = [r[0] for r in buckets.collect()]
         index = (
             self.spark.read.schema(INDEX_SCHEMA)
             .option("basePath", f"{self.path}/{name}")

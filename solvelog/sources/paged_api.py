@@ -65,7 +65,9 @@ class PagedApiReader(DataSourceReader):
 
     def partitions(self):
         return [
-            TimeSlice(db, lo, hi) for db in self.databases for lo, hi in time_slices(self.after, self.until, self.slices)
+            TimeSlice(db, lo, hi)
+            for db in self.databases
+            for lo, hi in time_slices(self.after, self.until, self.slices)
         ]
 
     def _request(self, client, part: TimeSlice, cursor):

@@ -22,7 +22,9 @@ def stream_files(
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
     """A stored table of data_dir read as a stream."""
     return stream_files(spark, data_dir, schema, f"{name}.parquet", max_files)
 

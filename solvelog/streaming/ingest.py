@@ -107,7 +107,8 @@ def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, bat
     classified = state.spark.read.parquet(folder)
     rejects.add(classified_rejects(classified))
     valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull()).withColumn("key", page_key())
-    candidates = latest_by_key(valid, "key", ["last_edited_time", "fetched_at"], ["last_edited_time", "fetched_at", *STAGING_COLUMNS])
+    order = ["last_edited_time", "fetched_at"]
+    candidates = latest_by_key(valid, "key", order, [*order, *STAGING_COLUMNS])
     prior = state.loaded(before=batch_id).select(
         "key",
         F.col("last_edited_time").alias("p_edit"),

@@ -14,7 +14,9 @@ from solvelog.sinks.rejects import RejectsTable
 from solvelog.streaming.common import run_batches, stream_table
 
 
-def start_quarantine(lines: DataFrame, rejects: RejectsTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_quarantine(
+    lines: DataFrame, rejects: RejectsTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         rejects.add(classified_rejects(classify_lines(batch)))
 

@@ -60,7 +60,9 @@ def sessions_from_slots(slots: DataFrame) -> DataFrame:
     ).drop("_session")
 
 
-def start_sessions(facts: DataFrame, result: SnapshotTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_sessions(
+    facts: DataFrame, result: SnapshotTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         result.write(sessions_from_slots(batch), batch_id)
 

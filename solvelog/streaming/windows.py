@@ -33,7 +33,9 @@ def daily_distinct_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_pages(pages: DataFrame, result: SnapshotTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_pages(
+    pages: DataFrame, result: SnapshotTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         result.write(batch, batch_id)
 
