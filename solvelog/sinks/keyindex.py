@@ -44,7 +44,7 @@ class KeyIndex:
 
     def matches(self, batch: DataFrame, key: str = "key") -> DataFrame:
         """The distinct keys of `batch` that are in the index, reading only their buckets."""
-        name = self._versions.complete_versions()[0]
+        name = self._versions.complete_versions(before=1)[0]
         buckets = batch.where(F.col(key).isNotNull()).select(self.bucket(F.col(key))).distinct()
         wanted = [r[0] for r in buckets.collect()]
         index = (

@@ -21,29 +21,58 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def complete_versions(self) -> dict[int, str]:
-        found: dict[int, str] = {}
+    def _attempts(self) -> dict[int, list[str]]:
+        """Snapshot folders by version, from one listing (completeness not checked yet)."""
+        found: dict[int, list[str]] = {}
         for name in sorted(storage.list_dirs(self.spark, self.path)):
-            if not name.startswith("v="):
+            if name.startswith("v="):
+                found.setdefault(int(name[2:].split("-", 1)[0]), []).append(name)
+        return found
+
+    def _complete(self, names: list[str]) -> str | None:
+        for name in names:
+            if storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                return name
+        return None
+
+    def complete_versions(self, after: int | None = None, before: int | None = None) -> dict[int, str]:
+        """Complete snapshots with after < version < before; only those folders are checked."""
+        found: dict[int, str] = {}
+        for version, names in self._attempts().items():
+            if (after is not None and version <= after) or (before is not None and version >= before):
                 continue
-            version = int(name[2:].split("-", 1)[0])
-            if version not in found and storage.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            name = self._complete(names)
+            if name is not None:
                 found[version] = name
         return found
 
+    def latest(self, before: int | None = None) -> tuple[int, str] | None:
+        """The newest complete snapshot (below `before`), checking versions from the newest down."""
+        attempts = self._attempts()
+        for version in sorted(attempts, reverse=True):
+            if before is not None and version >= before:
+                continue
+            name = self._complete(attempts[version])
+            if name is not None:
+                return version, name
+        return None
+
     def current_version(self) -> int | None:
-        versions = self.complete_versions()
-        return max(versions) if versions else None
+        found = self.latest()
+        return found[0] if found else None
 
     def has(self, version: int) -> bool:
-        return version in self.complete_versions()
+        return self._complete(self._attempts().get(version, [])) is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        versions = self.complete_versions()
-        if not versions:
+        if version is None:
+            found = self.latest()
+            name = found[1] if found else None
+        else:
+            name = self._complete(self._attempts().get(version, []))
+        if name is None:
             return self.spark.createDataFrame([], self.schema)
-        v = max(versions) if version is None else version
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[v]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Store `rows` as `version`; False when that version is complete already."""

@@ -22,7 +22,7 @@ class TotalsTable(SnapshotTable):
 
     def seed(self, rows: DataFrame) -> bool:
         """Store the starting totals as version 0 unless a snapshot exists already."""
-        if self.complete_versions():
+        if self.latest() is not None:
             return False
         return self.write(rows, 0)
 
@@ -31,11 +31,10 @@ class TotalsTable(SnapshotTable):
 
         Returns False when that version is already complete (a replay), True when written.
         """
-        versions = self.complete_versions()
-        if version in versions:
+        if self.has(version):
             return False
-        earlier = [v for v in versions if v < version]
-        if not earlier:
+        base = self.latest(before=version)
+        if base is None:
             raise FileNotFoundError("totals must be seeded before a delta is applied")
-        merged = merge_add(self.read(max(earlier)), delta, self.key, null_safe=null_safe)
+        merged = merge_add(self.read(base[0]), delta, self.key, null_safe=null_safe)
         return self.write(merged, version)

@@ -77,12 +77,12 @@ class IngestState:
         self.baseline.build(keys.join(own, "key", "left_anti"))
 
     def _sources(self, before: int | None) -> tuple[int | None, list[str]]:
-        compact = [v for v in self.compacted.complete_versions() if before is None or v < before]
-        base = max(compact) if compact else None
-        paths = [f"{self.compacted.path}/{self.compacted.complete_versions()[base]}"] if base is not None else []
-        for v, name in sorted(self.ledger.complete_versions().items()):
-            if (base is None or v > base) and (before is None or v < before):
-                paths.append(f"{self.ledger.path}/{name}")
+        """The newest compacted snapshot before `before` and the batch records after it."""
+        compact = self.compacted.latest(before=before)
+        base = compact[0] if compact else None
+        paths = [f"{self.compacted.path}/{compact[1]}"] if compact else []
+        for _, name in sorted(self.ledger.complete_versions(after=base, before=before).items()):
+            paths.append(f"{self.ledger.path}/{name}")
         return base, paths
 
     def loaded(self, before: int | None = None) -> DataFrame:
