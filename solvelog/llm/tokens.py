@@ -2,13 +2,16 @@
 
 Most tokenizers with word ends drop white space, so the ids of a text are the ids of its words in
 a row. Words repeat a lot; each worker process keeps the ids of the words it has met and asks the
-library only for new ones. Tokenizers that treat white space as text encode each text whole.
+library only for new ones. Where the tokenizer sets letters apart from the full stop or comma after
+them, or ignores case, forms of a word that differ in these share one call. Tokenizers that treat
+white space as text encode each text whole.
 """
 
 from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
@@ -19,7 +22,7 @@ GROUP_BYTES = 1 << 20
 class TextEncoder:
     """Texts (UTF-8) to ids, given as little-endian unsigned 32-bit integers with `end_id` last."""
 
-    def __init__(self, path: str, end_id: int, most_words: int = 400_000):
+    def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer
 
@@ -29,6 +32,9 @@ class TextEncoder:
         self._most_words = most_words
         alone = self._encode([b"one", b"two"])
         self._by_word = self._encode([b" one \n\ttwo "]) == [b"".join(alone)]
+        split = self._tokenizer.pre_tokenizer
+        self._marks = "".join(mark for mark in ".," if split and len(split.pre_tokenize_str(f"one{mark}")) == 2)
+        self._ignores_case = self._encode([b"ONE", b"Two"]) == alone
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """One item per text; a null text counts as empty."""
@@ -52,10 +58,24 @@ class TextEncoder:
         if len(self._words) + len(new) > self._most_words:  # bounds the worker's memory
             self._words.clear()
             new = list(words)
-        self._words.update(zip(new, self._encode(new)))
+        self._learn(new)
         ids_of = self._words.__getitem__
         return [b"".join(map(ids_of, words)) + self._end for words in group]
 
+    def _learn(self, new: list[bytes]) -> None:
+        parts = []
+        for word in new:
+            stem, mark = word.decode(), ""
+            if stem[-1] in self._marks and normalize("NFC", stem[:-1]).lower().isalpha():
+                stem, mark = stem[:-1], stem[-1]
+            if self._ignores_case and stem.isascii() and stem.isalpha():
+                stem = stem.lower()
+            parts.append((stem.encode(), mark.encode()))
+        known = self._words
+        unknown = list({part for pair in parts for part in pair if part not in known})
+        known.update(zip(unknown, self._encode(unknown)))
+        known.update((word, known[stem] + known[mark]) for word, (stem, mark) in zip(new, parts))
+
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
