@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from solvelog.sources.tables import table_path
+from solvelog.storage import is_folder
+
 
 def stream_files(
     spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, max_files: int | None = None
@@ -25,7 +28,10 @@ def stream_files(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """A stored table of data_dir read as a stream."""
+    """A stored table of data_dir read as a stream, be it one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return stream_files(spark, path, schema, max_files=max_files)
     return stream_files(spark, data_dir, schema, f"{name}.parquet", max_files)
 
 
