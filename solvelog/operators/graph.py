@@ -1,9 +1,11 @@
-"""Connected components of an undirected graph held as DataFrames, by minimum-label propagation.
+"""Connected components of an undirected graph held as DataFrames, by alternating star steps.
 
-Every node starts with its own label; in each round every node takes the smallest label among
-itself and its neighbours (one join and one map-side combined aggregate). Rounds stop when no
-label changes, so the number of rounds is the graph's diameter. Each round's labels are written
-under the run's folder, which cuts the plan lineage so long chains stay cheap and restartable.
+One step hangs every larger neighbour of a node under the smallest node it can see, the other does
+the same for its smaller neighbours. The graph turns into stars around the smallest node of each
+component in a number of rounds that grows with the logarithm of its size, not with its longest
+chain. Each step is one map-side combined minimum and one join, which Spark splits where a node has
+very many neighbours. Every round is written to the run's folder, so no plan grows and a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -12,29 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, scratch: str, max_rounds: int = 1000
-) -> DataFrame:
+def _hang(links: DataFrame) -> DataFrame:
+    """links(a, b) -> for each a, all its b and a itself hung under the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    least = least.select("a", F.least("a", "least").alias("least"))
+    return links.join(least, "a")
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, scratch: str) -> DataFrame:
     """nodes(node), edges(a, b) -> (node, component) with component = smallest node of its set."""
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both.write.mode("errorifexists").parquet(f"{scratch}/edges")
-    both = spark.read.parquet(f"{scratch}/edges")
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    for round_no in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        updated = labels.union(offers).groupBy("node").agg(F.min("label").alias("label"))
-        path = f"{scratch}/labels-{round_no}"
-        updated.write.mode("errorifexists").parquet(path)
-        updated = spark.read.parquet(path)
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+    links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    state, number = None, 0
+    while True:
+        links.distinct().write.parquet(f"{scratch}/links-{number}")
+        links = spark.read.parquet(f"{scratch}/links-{number}")
+        found = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if found == state:
+            break
+        state, number = found, number + 1
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        larger = _hang(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        smaller = _hang(larger.distinct())
+        own = smaller.select("a", F.col("least").alias("b"))
+        others = smaller.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = own.union(others)
+    named = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    alone = F.coalesce("component", "node").alias("component")
+    return nodes.select("node").distinct().join(named, "node", "left").select("node", alone)
