@@ -89,13 +89,13 @@ def linked_by_keys(rows: DataFrame, keys_of: Callable[[list[bytes | None]], list
 def compare_blocks(
     rows: DataFrame,
     links: DataFrame,
-    distinct: DataFrame,
+    distinct: DataFrame | None,
     folder: str,
     compare: Callable[[pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """rows(id, content binary) and links between them -> what `compare` finds among the rows whose id
-    is in distinct(id), one for each content.
+    is in distinct(id), or all. Equal rows are compared once.
 
     `compare` gets the rows of one or two tiles (id, content, tile) and compares all rows of one tile,
     or those of one tile with those of the other."""
@@ -104,8 +104,9 @@ def compare_blocks(
     nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
     found = connected_components(spark, nodes, links, f"{folder}/blocks")
     of = found.select(F.col("node").alias("id"), F.col("component").alias("block"))
-    of = of.join(distinct, "id", "left_semi")
-    members = stored(rows.join(of, "id"), folder, "members")
+    if distinct is not None:
+        of = of.join(distinct, "id", "left_semi")
+    members = stored(rows.join(of, "id").distinct(), folder, "members")
     sizes = members.groupBy("block").agg(F.count("*").alias("rows"), F.sum(F.octet_length("content")).alias("bytes"))
     tiles = F.ceil(F.greatest(F.col("rows") / TILE_ROWS, F.col("bytes") / TILE_BYTES)).cast("int")
     sizes = sizes.where("rows > 1").select("block", tiles.alias("tiles"))
