@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from solvelog.llm.tables import run_folder
+from solvelog.llm.tables import run_folder, stored
 from solvelog.sources.tables import read_table
 from solvelog.streaming.common import run_batches, stream_table
 
@@ -63,7 +63,7 @@ def seen_texts(spark: SparkSession, folder: str) -> DataFrame:
     return seen.groupBy("digest").agg(F.max("kept").alias("kept"), F.max("group_size").alias("group_size"))
 
 
-def duplicates(docs: DataFrame, seen: DataFrame, digest: str = "sha2(text, 256)") -> DataFrame:
+def duplicates(docs: DataFrame, seen: DataFrame, folder: str, digest: str = "sha2(text, 256)") -> DataFrame:
     """docs(doc_id, text) against the state -> (doc_id, digest, keep_id, group_size), a row per
     document.
 
@@ -74,13 +74,14 @@ def duplicates(docs: DataFrame, seen: DataFrame, digest: str = "sha2(text, 256)"
     hits = docs.join(seen.where("group_size > 1").select("digest"), "digest", "left_semi")
     # One row per text and task goes on from here, however many copies there are.
     texts = hits.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    clashes = texts.groupBy("digest").count().where("count > 1").select("digest")
-    alone = docs.select("doc_id", "digest").join(
-        seen.select("digest", F.col("kept.doc_id").alias("keep_id"), "group_size"), "digest"
-    )
-    told_apart = docs.join(texts.join(clashes, "digest", "left_semi"), ["digest", "text"])
+    clashes = stored(texts.groupBy("digest").count().where("count > 1").select("digest"), folder, "clashes")
+    kept = seen.select("digest", F.col("kept.doc_id").alias("keep_id"), "group_size")
     columns = ["doc_id", "digest", "keep_id", "group_size"]
-    return alone.join(clashes, "digest", "left_anti").select(columns).union(told_apart.select(columns))
+    found = docs.select("doc_id", "digest").join(kept, "digest").select(columns)
+    if clashes.isEmpty():
+        return found
+    apart = docs.join(texts.join(clashes, "digest", "left_semi"), ["digest", "text"]).select(columns)
+    return found.join(clashes, "digest", "left_anti").select(columns).union(apart)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,6 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "exact_dedup")
     table = read_table(spark, data_dir, "documents").select("doc_id", "text")
     start_dedup(stream_table(spark, data_dir, "documents", table.schema), folder).awaitTermination()
-    found = duplicates(table, seen_texts(spark, folder))
+    found = duplicates(table, seen_texts(spark, folder), folder)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.col("digest").alias("text_sha256"))
