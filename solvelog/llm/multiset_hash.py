@@ -83,7 +83,7 @@ def fingerprint(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
         *keys, "digest", "nth", F.pmod(hashed, F.lit(COUNTERS)).alias("number"),
         F.expr(f"shiftleft(1L, cast(16 * pmod(shiftright(xxhash64(run), 32), {PER_NUMBER}) as int))").alias("one"),
     )
-    part = lambda k: F.conv(F.substring("digest", 1 + 8 * k, 8), 16, 10).cast("long")
+    part = lambda k: F.conv(F.substring("digest", 1 + 8 * k, 8), 16, 10).cast("long")
     sums = each.groupBy(*keys).agg(
         *(F.sum(F.when(F.col("nth") == 0, part(k)).otherwise(0)).alias(f"s{k}") for k in range(STRONG)),
         *(F.sum(F.when(F.col("number") == k, F.col("one")).otherwise(0)).alias(f"c{k}") for k in range(COUNTERS)),
@@ -95,7 +95,7 @@ def fingerprint(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 def as_text(strong: Column, counters: Column) -> Column:
     """A fingerprint in hexadecimal digits."""
-    digits = lambda width: lambda x: F.lpad(F.lower(F.hex(x)), width, "0")
+    digits = lambda width: lambda x: F.lpad(F.lower(F.hex(x)), width, "0")
     return F.concat(F.array_join(F.transform(strong, digits(8)), ""), F.array_join(F.transform(counters, digits(12)), ""))
 
 
