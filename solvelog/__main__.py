@@ -1,12 +1,16 @@
 """Run one named job: python -m solvelog <job> <data_dir> [<output folder>].
 
-Without an output folder the result is shown; with one it is written there as Parquet.
+Without an output folder every row is printed as a line of JSON; with one the result is written there
+as Parquet.
 """
 
 from __future__ import annotations
 
 import sys
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 from solvelog.jobs import all_jobs
 from solvelog.session import local_session
 
@@ -17,14 +21,13 @@ def main(argv: list[str]) -> int:
         print(__doc__.strip())
         print("jobs:", ", ".join(sorted(jobs)))
         return 2
-    from pyspark.sql import SparkSession
-
     spark = SparkSession.getActiveSession() or local_session()
     result = jobs[argv[0]](spark, argv[1])
     if len(argv) > 2:
         result.write.mode("errorifexists").parquet(argv[2])
     else:
-        result.show(50, truncate=False)
+        for row in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(row[0])
     return 0
 
 

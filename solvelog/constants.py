@@ -15,12 +15,9 @@ EMPTY_HIGH_WATER_MARK = "1990-01-01"
 # Seed row of the reporting high-water-mark table.
 MAX_DATE_SEED = "2022-01-01"
 
-# Records per request of the paged API.
-PAGE_SIZE = 100
-
 # Creation times are accepted only in this exact shape: four-digit year, two-digit month, day,
-# hour, minute and second, a dot, one to six fraction digits and a literal Z (UTC).
-CREATED_TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
+# hour, minute and second, a dot, one to six fraction digits and a literal Z (UTC) at the very end.
+CREATED_TIME_RE = r"^(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z\z"
 
 # Reject reason of a landed response line whose body is not a JSON object with results.
 MALFORMED_RESPONSE = "malformed_response"

@@ -38,21 +38,9 @@ def with_reject_reason(flat: DataFrame) -> DataFrame:
     return flat.withColumn("reject_reason", P.reject_reason())
 
 
-def valid_rows(flat: DataFrame) -> DataFrame:
-    return flat.where(P.is_valid())
-
-
-def invalid_rows(flat: DataFrame) -> DataFrame:
-    return flat.where(~P.is_valid())
-
-
 def split_rejects(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid staging rows, rejected rows with reject_reason). Together they cover every input row."""
     classified = with_reject_reason(flat)
     good = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
     bad = classified.where(F.col("reject_reason").isNotNull())
     return good, bad
-
-
-def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

@@ -5,29 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of batch keys sent to every task for the semi-join reduction; about 100 bytes
-# per key keeps the broadcast under ~100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def stored_matches(batch_keys: DataFrame, stored_keys: DataFrame, key: str = "key") -> DataFrame:
     """The distinct keys of `batch_keys` that also occur in `stored_keys`.
 
-    When the batch has a proven small number of distinct keys, they are broadcast and the stored
-    side is only filtered in place (no shuffle of the large table); otherwise both sides are
-    shuffled on the key.
+    Both may hold nulls and repeats. Spark picks the join from the size of the batch, so the batch
+    should be a stored table, whose size is known.
     """
-    distinct_batch = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
-    n = distinct_batch.count()
+    batch = batch_keys.select(key).where(F.col(key).isNotNull())
     stored = stored_keys.select(key).where(F.col(key).isNotNull())
-    if n <= MAX_BROADCAST_KEYS:
-        return stored.join(F.broadcast(distinct_batch), key, "left_semi").distinct()
-    # Large batch: both sides shuffle on the key. The stored side is made distinct first, so a
-    # key stored very many times is collapsed map-side instead of landing whole in one task.
-    return distinct_batch.join(stored.distinct(), key, "left_semi")
-
-
-def without_stored(batch: DataFrame, stored_keys: DataFrame, key: str = "key") -> DataFrame:
-    """Rows of `batch` whose key does not occur in `stored_keys` (null keys never occur)."""
-    matched = stored_matches(batch, stored_keys, key)
-    return batch.join(matched, key, "left_anti")
+    return stored.join(batch, key, "left_semi").distinct()

@@ -107,46 +107,42 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str, threshold: float =
 
 
 def daily_count_forecast(
-    spark: SparkSession, data_dir: str, horizon_days: int = 28, history_days: int = 56
+    spark: SparkSession, data_dir: str, horizon_days: int = 28, half_life_days: float = 90.0
 ) -> DataFrame:
     """Questions per day for the `horizon_days` after the last active day.
 
-    Model: over the last `history_days` calendar days (missing days count 0), a least-squares
-    linear trend of the daily count, scaled by each weekday's share of that window's mean, and
-    floored at 0. All inputs are one row per calendar day, so the model is tiny whatever the
-    table size; the daily counts themselves are a map-side combined aggregate.
+    Model: a least-squares line through the counts of all days since the first (days without
+    questions count 0), times the weekday's share of the mean, floored at 0. A day's weight halves
+    every `half_life_days`. The daily counts are stored once; from there on there is one row per day.
     """
-    daily = daily_counts(read_facts(spark, data_dir).where(F.col("created_at").isNotNull()))
-    last_day = daily.select(F.max("date")).first()[0]
-    if last_day is None:
+    counted = daily_counts(read_facts(spark, data_dir).where(F.col("created_at").isNotNull()))
+    path = f"{workspace(spark, 'daily_count_forecast')}/daily"
+    counted.write.parquet(path)
+    daily = spark.read.parquet(path)
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    if last is None:
         return spark.createDataFrame([], "date date, forecast double")
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.date_sub(F.lit(last_day), history_days - 1), F.lit(last_day))).alias("date")
-    )
-    window = calendar.join(daily, "date", "left").select(
-        "date",
-        F.coalesce(F.col("daily_solved"), F.lit(0)).cast("double").alias("y"),
-        F.datediff("date", F.lit(last_day)).cast("double").alias("x"),
-        F.dayofweek("date").alias("dow"),
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    x = F.datediff("date", F.lit(last)).cast("double")
+    history = days.join(daily, "date", "left").select(
+        x.alias("x"),
+        F.coalesce("daily_solved", F.lit(0)).cast("double").alias("y"),
+        F.pow(F.lit(2.0), x / half_life_days).alias("w"),
+        F.dayofweek("date").alias("weekday"),
     )
-    fit = window.agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    fit = history.agg(
+        *(F.sum(value).alias(name) for name, value in {"w": w, "x": w * x, "y": w * y, "xx": w * x * x, "xy": w * x * y}.items())
     ).first()
-    denom = fit.n * fit.sxx - fit.sx * fit.sx
-    slope = (fit.n * fit.sxy - fit.sx * fit.sy) / denom if denom else 0.0
-    mean = fit.sy / fit.n
-    intercept = mean - slope * fit.sx / fit.n
-    weekday = window.groupBy("dow").agg(F.avg("y").alias("dow_mean"))
-    future = spark.range(1, horizon_days + 1).select(
-        F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("date"), F.col("id").cast("double").alias("x")
-    ).withColumn("dow", F.dayofweek("date"))
-    scored = future.join(F.broadcast(weekday), "dow", "left")
-    factor = F.coalesce(F.col("dow_mean"), F.lit(mean)) / F.lit(mean) if mean > 0 else F.lit(1.0)
-    forecast = F.greatest(F.lit(0.0), (F.lit(intercept) + F.lit(slope) * F.col("x")) * factor)
+    mean, spread = fit.y / fit.w, fit.w * fit.xx - fit.x * fit.x
+    slope = (fit.w * fit.xy - fit.x * fit.y) / spread if last > first else 0.0
+    start = mean - slope * fit.x / fit.w
+    share = history.groupBy("weekday").agg((F.sum(w * y) / F.sum(w) / mean).alias("share"))
+    coming = spark.range(1, horizon_days + 1).select(
+        F.date_add(F.lit(last), F.col("id").cast("int")).alias("date"), (F.col("id") * slope + start).alias("trend")
+    )
+    scored = coming.withColumn("weekday", F.dayofweek("date")).join(share, "weekday", "left")
+    forecast = F.greatest(F.lit(0.0), F.col("trend") * F.coalesce("share", F.lit(1.0)))
     return scored.select("date", forecast.alias("forecast")).orderBy("date")
 
 

@@ -71,14 +71,6 @@ def company_counts(spark: SparkSession, data_dir: str, cutoff: str = REPORT_CUTO
     return count_by_tag(date_after(read_facts(spark, data_dir), cutoff), "company")
 
 
-COMPANY_COUNTS_SQL = """
-WITH raw_company AS (
-  SELECT unnest(company) AS company FROM question_facts
-  WHERE CAST(created_at AS DATE) > DATE '2021-01-01')
-SELECT company, COUNT(company) AS question_solved FROM raw_company GROUP BY 1
-"""
-
-
 def difficulty_counts(spark: SparkSession, data_dir: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
     """Rows per exact difficulty after the cutoff; null difficulty forms (null, 0)."""
     return count_by(date_after(read_facts(spark, data_dir), cutoff), "difficulty")
@@ -105,17 +97,17 @@ def top10_companies(spark: SparkSession, data_dir: str, k: int = 10, cutoff: str
     """Tags ranked by occurrences after the cutoff, without null and the placeholder; ties at the
     k-th place are all kept.
 
-    The k-th largest count comes from a distributed top-k (each task keeps its best k), is used as
-    a scalar threshold, and only the tags at or above it are ranked, so no task sees every tag.
+    A tag's rank depends on its count alone, so only the counts are ranked, one row each and at most
+    the k largest, however many tags share one.
     """
     counts = count_by_tag(date_after(read_facts(spark, data_dir), cutoff), "company").where(
         F.col("company").isNotNull() & (F.col("company") != F.lit(PLACEHOLDER_TAG))
     )
-    top = counts.orderBy(F.desc("question_solved")).limit(k)
-    threshold = top.select(F.min("question_solved")).scalar()
-    ranked = counts.where(F.col("question_solved") >= threshold).withColumn(
-        "rank", F.rank().over(Window.orderBy(F.desc("question_solved"))).cast("int")
-    )
+    sizes = counts.groupBy("question_solved").agg(F.count("*").alias("tags")).orderBy(F.desc("question_solved")).limit(k)
+    largest_first = Window.orderBy(F.desc("question_solved"))
+    before = F.sum("tags").over(largest_first) - F.col("tags")
+    ranks = sizes.select("question_solved", (before + 1).cast("int").alias("rank")).where(F.col("rank") <= k)
+    ranked = counts.join(ranks, "question_solved").select("company", "question_solved", "rank")
     return ranked.orderBy("rank", "company")
 
 
@@ -160,43 +152,21 @@ FROM t WHERE company IS NOT NULL GROUP BY company
 
 
 def activity_rollup(spark: SparkSession, data_dir: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
-    """Counts after the cutoff by day, by difficulty, by tag and in total, in one grouping-sets
-    aggregate over a single scan.
-
-    Each row is expanded into one 'row' item plus one item per tag; the day, difficulty and total
-    groupings count row items, the company grouping counts non-null tag items.
-    """
-    rows = date_after(read_facts(spark, data_dir), cutoff)
-    row_item = F.array(F.struct(F.lit(True).alias("is_row"), F.lit(None).cast("string").alias("tag")))
-    tag_items = F.transform(
-        F.coalesce(F.col("company"), empty_tags()),
-        lambda t: F.struct(F.lit(False).alias("is_row"), t.alias("tag")),
-    )
-    items = rows.select(
-        day_of("created_at").alias("date"),
-        "difficulty",
-        F.explode(F.concat(row_item, tag_items)).alias("item"),
-    ).select("date", "difficulty", F.col("item.is_row").alias("is_row"), F.col("item.tag").alias("company"))
-    g = items.groupingSets(
-        [["date"], ["difficulty"], ["company"], []], "date", "difficulty", "company"
-    ).agg(
-        F.grouping_id().alias("gid"),
-        F.count_if(F.col("is_row")).alias("row_count"),
-        F.count_if(~F.col("is_row") & F.col("company").isNotNull()).alias("tag_count"),
-    )
-    grouping = (
-        F.when(F.col("gid") == 3, "day")
-        .when(F.col("gid") == 5, "difficulty")
-        .when(F.col("gid") == 6, "company")
-        .otherwise("all")
-    )
-    return g.where(~((F.col("gid") == 6) & F.col("company").isNull())).select(
-        grouping.alias("grouping"),
-        "date",
-        "difficulty",
-        "company",
-        F.when(F.col("gid") == 6, F.col("tag_count")).otherwise(F.col("row_count")).alias("questions"),
+    """Counts after the cutoff by day, by difficulty, by tag and in total. The total has its row even
+    when nothing is after the cutoff. Rows are counted as they are; only the tags are expanded."""
+    rows = date_after(read_facts(spark, data_dir), cutoff).select(day_of("created_at").alias("date"), "difficulty", "company")
+    questions = F.count(F.lit(1)).alias("questions")
+    by_row = rows.groupingSets([["date"], ["difficulty"]], "date", "difficulty").agg(F.grouping("date").alias("g"), questions)
+    none = F.lit(None).cast("string")
+    by_row = by_row.select(
+        F.when(F.col("g") == 0, "day").otherwise("difficulty").alias("grouping"), "date", "difficulty",
+        none.alias("company"), "questions",
     )
+    tags = rows.select(F.explode("company").alias("company")).where(F.col("company").isNotNull())
+    by_tag = tags.groupBy("company").agg(questions)
+    no_date = F.lit(None).cast("date")
+    by_tag = by_tag.select(F.lit("company"), no_date, none, "company", "questions")
+    return by_row.union(by_tag).union(rows.agg(questions).select(F.lit("all"), no_date, none, none, "questions"))
 
 
 ACTIVITY_ROLLUP_SQL = """

@@ -22,10 +22,11 @@ from solvelog.operators.joins import stored_matches
 from solvelog.operators.versions import latest_by_key
 from solvelog.plans.staging import days_with_repeats, open_staging
 from solvelog.schemas import PAGE_DDL, STAGING_COLUMNS, STAGING_SCHEMA
+from solvelog.session import workspace
 from solvelog.sinks.rejects import REJECT_COLUMNS, RejectsTable, line_reject_id, row_reject_id
 from solvelog.sinks.staging import StagingTable
 from solvelog.sources.responses import decode_lines
-from solvelog.sources.tables import read_pages, read_response_lines
+from solvelog.sources.tables import read_loaded, read_pages, read_response_lines
 
 
 
@@ -167,7 +168,8 @@ def load_pages(
     valid = pages.where(F.col("reject_reason").isNull())
     in_range = valid.where(F.col("created_at") >= bound).withColumn("key", page_key())
     stored_keys = stored.select(page_key().alias("key"))
-    stored_matches(in_range, stored_keys).write.mode("errorifexists").parquet(f"{run_dir}/already")
+    in_range.select("key").distinct().write.mode("errorifexists").parquet(f"{run_dir}/keys")
+    stored_matches(spark.read.parquet(f"{run_dir}/keys"), stored_keys).write.mode("errorifexists").parquet(f"{run_dir}/already")
     already = spark.read.parquet(f"{run_dir}/already").withColumn("_stored", F.lit(True))
 
     winners = newest_valid_by_key(in_range.join(already, "key", "left_anti").drop("key"))
@@ -195,18 +197,19 @@ def load_pages(
     return LoadResult(batch, spark.read.parquet(f"{run_dir}/summary"))
 
 
-def run_incremental_load(spark: SparkSession, data_dir: str, job: str) -> LoadResult:
-    """Ensure the staging table exists (imported from the stored export), then load the pages
-    of the landed response lines after its high-water mark."""
-    staging, root = open_staging(spark, data_dir, job)
+def run_incremental_load(spark: SparkSession, data_dir: str, job: str, home: str | None = None) -> LoadResult:
+    """Ensure the staging table exists, then load the pages of the landed response lines after its
+    high-water mark."""
+    staging, root = open_staging(spark, data_dir, job, home)
     rejects = RejectsTable(spark, f"{root}/rejects")
     classified = classify_lines(read_response_lines(spark, data_dir))
-    return load_pages(spark, classified, staging, rejects, f"{root}/run-1")
+    return load_pages(spark, classified, staging, rejects, workspace(spark, f"{job}-run"))
 
 
-def incremental_question_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows one incremental load appends to staging: new page keys only, newest copy each."""
-    return run_incremental_load(spark, data_dir, "incremental_question_load").written
+def incremental_question_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The rows one incremental load appends to staging: new page keys only, newest copy each. With a
+    lasting `home` folder, the next run continues from this one."""
+    return run_incremental_load(spark, data_dir, "incremental_question_load", home).written
 
 
 def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,46 +218,64 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_incremental_load(spark, data_dir, "load_run_summary").summary
 
 
-def repair_load_from_date(spark: SparkSession, data_dir: str, start: str = "2024-09-01 00:00:00") -> DataFrame:
+def repair_load_from_date(
+    spark: SparkSession, data_dir: str, start: str = "2024-09-01 00:00:00", home: str | None = None
+) -> DataFrame:
     """Reload fetched pages from an explicit start into staging: days missed by earlier loads are
     filled, and page keys already loaded are not duplicated."""
-    staging, root = open_staging(spark, data_dir, "repair_load_from_date")
+    staging, root = open_staging(spark, data_dir, "repair_load_from_date", home)
     rejects = RejectsTable(spark, f"{root}/rejects")
     classified = classify_page_rows(read_pages(spark, data_dir))
-    return load_pages(spark, classified, staging, rejects, f"{root}/run-1", start=start).written
+    run_dir = workspace(spark, "repair_load_from_date-run")
+    return load_pages(spark, classified, staging, rejects, run_dir, start=start).written
+
+
+def stored_winners(spark: SparkSession, classified: DataFrame, run_dir: str) -> DataFrame:
+    """The newest valid copy of each page key, written to the run's folder."""
+    valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull())
+    winners = newest_valid_by_key(valid).withColumn("key", page_key())
+    winners.write.mode("errorifexists").parquet(f"{run_dir}/winners")
+    return spark.read.parquet(f"{run_dir}/winners")
 
 
 def upsert_pages(spark: SparkSession, classified: DataFrame, staging: StagingTable, run_dir: str) -> None:
     """Replace every staging row of a page key by the newest valid fetched copy of that key, and
-    drop exact repeats of all other keys. Only day partitions whose content changes are rewritten.
+    drop exact repeats of all other keys. Only day partitions whose content changes are rewritten;
+    a second run finds every winner stored and rewrites none.
 
     The affected days (one value per calendar day, so bounded by the calendar) are brought to the
     driver and used as a static partition filter, so only those partitions are read.
     """
-    valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull())
-    winners = newest_valid_by_key(valid).withColumn("key", page_key())
-    winners.write.mode("errorifexists").parquet(f"{run_dir}/winners")
-    winners = spark.read.parquet(f"{run_dir}/winners")
-
+    winners = stored_winners(spark, classified, run_dir)
     stored = staging.read().withColumn("key", page_key())
-    replaced = stored.join(winners.select("key"), "key", "left_semi")
+    content = F.xxhash64(*STAGING_COLUMNS)
+    old = stored.select("key", "created_date", content.alias("old"))
+    new = winners.select("key", F.col("created_date").alias("new_date"), content.alias("new"))
+    replaced = old.join(new, "key").where("old != new")
+    missing = new.join(old.select("key", F.col("old").alias("new")), ["key", "new"], "left_anti")
     affected_days = (
         replaced.select("created_date")
-        .union(winners.select("created_date"))
+        .union(missing.select("new_date"))
         .union(days_with_repeats(stored.drop("key")))
         .distinct()
     )
     days = [r[0] for r in affected_days.collect()]
     kept = stored.where(F.col("created_date").isin(days)).join(winners.select("key"), "key", "left_anti")
-    new_content = kept.drop("key").dropDuplicates().unionByName(winners.select(*STAGING_COLUMNS))
-    staging.replace_partitions(new_content, run_dir, days=days)
+    placed = winners.where(F.col("created_date").isin(days)).select(*STAGING_COLUMNS)
+    if days:
+        staging.replace_partitions(kept.drop("key").dropDuplicates().unionByName(placed), run_dir, days=days)
 
 
 def upsert_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after upserting the newest valid version of each fetched page."""
-    staging, root = open_staging(spark, data_dir, "upsert_page_versions")
-    classified = classify_page_rows(read_pages(spark, data_dir))
-    upsert_pages(spark, classified, staging, f"{root}/run-1")
+    """The staging table after upserting the newest valid version of each fetched page.
+
+    The stored export can't be changed in place, so the new table is written once, with the upsert
+    applied on the way; `upsert_pages` does the same to a table that exists."""
+    run_dir = workspace(spark, "upsert_page_versions")
+    winners = stored_winners(spark, classify_page_rows(read_pages(spark, data_dir)), run_dir)
+    others = read_loaded(spark, data_dir).withColumn("key", page_key()).join(winners.select("key"), "key", "left_anti")
+    staging = StagingTable(spark, f"{run_dir}/staging")
+    staging.ensure(seed=others.select(*STAGING_COLUMNS).dropDuplicates().unionByName(winners.select(*STAGING_COLUMNS)))
     return staging.read()
 
 

@@ -15,12 +15,14 @@ from solvelog.sinks.staging import StagingTable
 from solvelog.sources.tables import read_loaded
 
 
-def open_staging(spark: SparkSession, data_dir: str, job: str) -> tuple[StagingTable, str]:
-    """A day-partitioned staging table for one run of `job`, imported from the stored staging
-    export in data_dir, plus the run's scratch folder."""
-    root = workspace(spark, job)
-    table = StagingTable(spark, f"{root}/staging")
-    table.ensure(seed=read_loaded(spark, data_dir))
+def open_staging(spark: SparkSession, data_dir: str, job: str, home: str | None = None) -> tuple[StagingTable, str]:
+    """The day-partitioned staging table in `home`, which continues the stored staging export of
+    data_dir without copying it, and the folder that holds it.
+
+    A lasting `home` makes each run go on from what earlier ones loaded; by default a run has its own."""
+    root = home or workspace(spark, job)
+    table = StagingTable(spark, f"{root}/staging", base=read_loaded(spark, data_dir))
+    table.ensure()
     return table, root
 
 
@@ -123,9 +125,9 @@ GROUP BY 1, 2
 def staging_day_range(
     spark: SparkSession, data_dir: str, first: str = "2024-03-01", last: str = "2024-03-31"
 ) -> DataFrame:
-    """Staging rows of the days [first, last]; only those day partitions are read."""
-    table, _ = open_staging(spark, data_dir, "staging_day_range")
-    return day_range(table.read(), first, last)
+    """Staging rows of the days [first, last]; the filter reaches the scan, so of a table partitioned
+    by day only those days are read."""
+    return day_range(read_loaded(spark, data_dir), first, last)
 
 
 STAGING_DAY_RANGE_SQL = """
@@ -163,9 +165,10 @@ def dedupe_staging(table: StagingTable, scratch: str) -> None:
 
 
 def dedupe_loaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table after removing rows loaded more than once (all eleven columns equal)."""
-    table, root = open_staging(spark, data_dir, "dedupe_loaded_questions")
-    dedupe_staging(table, root)
+    """The staging table without the repeats of rows loaded more than once (all eleven columns equal),
+    written once, day by day."""
+    table = StagingTable(spark, f"{workspace(spark, 'dedupe_loaded_questions')}/staging")
+    table.ensure(seed=read_loaded(spark, data_dir).dropDuplicates())
     return table.read()
 
 

@@ -126,12 +126,12 @@ FROM j WHERE stored IS NULL OR stored <> recounted
 """
 
 
-def publish_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the reporting tables in a fresh catalog database and fill them: raw_data from the
+def publish_reporting_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Create the reporting tables in a catalog database (by default a new one) and fill them: raw_data from the
     facts, daily_solved from the daily counts, the two running totals from the stored totals,
     and max_date with its seed. Returns each table's row count as read back from the catalog."""
     root = workspace(spark, "publish_reporting_tables")
-    database = "solvelog_" + root.rsplit("/", 1)[-1][:12]
+    database = database or "solvelog_" + root.rsplit("/", 1)[-1][:12]
     create_reporting(spark, database, root)
     write_reporting(database, "raw_data", read_facts(spark, data_dir))
     write_reporting(

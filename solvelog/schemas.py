@@ -19,11 +19,9 @@ PAGE_DDL = (
 )
 
 # A response body: each element of results is kept as its own JSON text so that a bad page
-# can be rejected alone, with its raw text. `_corrupt_record` receives a body that is not a
-# JSON object.
-RESPONSE_BODY_DDL = (
-    "results array<string>, has_more boolean, next_cursor string, _corrupt_record string"
-)
+# can be rejected alone, with its raw text. All fields are read as text first, so that one of an
+# unexpected type doesn't cost the others. `_corrupt_record` receives a body that is not a JSON object.
+RESPONSE_BODY_DDL = "results string, has_more string, next_cursor string, _corrupt_record string"
 
 # One landed response line.
 RESPONSE_LINE_SCHEMA = T.StructType(
@@ -79,15 +77,6 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("page_id", T.StringType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField("raw_json", T.StringType()),
-    ]
-)
-
 
 def totals_schema(key: str) -> T.StructType:
     """Schema of a running-totals table keyed by `key`."""

@@ -17,29 +17,18 @@ from pyspark.sql import functions as F
 from solvelog import storage
 from solvelog.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 
-# Column descriptions recorded in the catalog when the table is registered.
-STAGING_COMMENTS = {
-    "page_id": "Page id; empty when the page had none",
-    "question_title": "Text of the first title fragment",
-    "difficulty": "Difficulty as tagged, e.g. Easy, Medium or Hard",
-    "created_at": "Creation time of the page, UTC wall clock",
-    "platform": "Practice site the question comes from",
-    "company": "Company tags joined with a spaced vertical bar; empty when none",
-    "question_type": "Kind of question, e.g. SQL, Pandas or DSA",
-    "question_link": "Link to the question on its site; may be null",
-    "question_status": "Solved or UnSolved",
-    "page_url": "Link to the tracker page",
-    "created_date": "Day of created_at; the partition column",
-}
-
 # Rows per output file; bounds file size whatever the skew of a day.
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
 class StagingTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """Staging rows under `path`, and before them those of `base`, an earlier table that is read in
+    place and never written."""
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -47,22 +36,23 @@ class StagingTable:
     def ensure(self, seed: DataFrame | None = None) -> bool:
         """Create the table if it is absent, optionally importing existing staging rows.
 
-        Returns True when the table was created by this call.
+        Returns True when the table was created by this call. The rows are written beside the table's
+        folder, which appears only when all are there; an import that breaks off leaves no table.
         """
         if self.exists():
             return False
         rows = seed if seed is not None else self.spark.createDataFrame([], STAGING_SCHEMA)
-        self._write(rows.select(*STAGING_COLUMNS), "append")
+        unfinished = f"{self.path}-import-{uuid.uuid4().hex}"
+        self._write(rows.select(*STAGING_COLUMNS), "append", path=unfinished)
+        storage.rename_own(self.spark, unfinished, self.path)
         return True
 
     def register(self, database: str, name: str) -> str:
-        """Make the table queryable by name in the session catalog (database created if absent),
-        with a description on every column; returns the qualified name. Partitions present in
-        the folder are recovered into the catalog."""
+        """Make the table queryable by name in the session catalog (database created if absent);
+        returns the qualified name. Partitions present in the folder are recovered into the catalog."""
         qualified = f"`{database}`.`{name}`"
         columns = ", ".join(
-            f"{field.name} {field.dataType.simpleString().upper()} COMMENT '{STAGING_COMMENTS[field.name]}'"
-            for field in STAGING_SCHEMA.fields
+            f"{field.name} {field.dataType.simpleString().upper()}" for field in STAGING_SCHEMA.fields
         )
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         self.spark.sql(
@@ -73,6 +63,12 @@ class StagingTable:
         return qualified
 
     def read(self) -> DataFrame:
+        return self.own() if self.base is None else self.base.select(*STAGING_COLUMNS).union(self.own())
+
+    def own(self) -> DataFrame:
+        """The rows under this table's own folder."""
+        if not self.exists():
+            return self.spark.createDataFrame([], STAGING_SCHEMA)
         return (
             self.spark.read.schema(STAGING_SCHEMA)
             .option("basePath", self.path)
@@ -81,8 +77,8 @@ class StagingTable:
         )
 
     def read_days(self, days: list) -> DataFrame:
-        """Rows of the given created_date partitions only (a static partition filter)."""
-        return self.read().where(F.col("created_date").isin(list(days)))
+        """The table's own rows of the given created_date partitions (a static partition filter)."""
+        return self.own().where(F.col("created_date").isin(list(days)))
 
     def days(self) -> list[dt.date]:
         """The created_date partitions present, from the folder listing alone (no data read)."""
@@ -93,12 +89,15 @@ class StagingTable:
         return sorted(found)
 
     def newest_day(self) -> dt.date | None:
-        """The newest created_date holding a data file, found by listing: the high-water mark is
-        metadata, so finding it never scans the table."""
+        """The newest created_date: of the own rows by listing the folder, without reading data; of an
+        earlier table by its one column."""
+        earlier = self.base.agg(F.max("created_date")).first()[0] if self.base is not None else None
         for day in reversed(self.days()):
+            if earlier is not None and day <= earlier:
+                break
             if storage.has_data_files(self.spark, f"{self.path}/created_date={day.isoformat()}"):
                 return day
-        return None
+        return earlier
 
     def append(self, rows: DataFrame) -> None:
         """Append rows. An empty DataFrame writes nothing but empty commit markers."""
@@ -144,7 +143,7 @@ class StagingTable:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
 
-    def _write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str, dynamic: bool = False, path: str | None = None) -> None:
         # An explicit task count: adaptive execution would otherwise merge a small batch into
         # one task, which then writes every day's file alone (file count, not bytes, is the cost).
         setting = self.spark.conf.get("spark.sql.shuffle.partitions", "200")
@@ -157,4 +156,4 @@ class StagingTable:
         )
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer.parquet(path or self.path)

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from solvelog.schemas import PAGE_DDL
+
 PAGE_ROW_DDL = (
     "database_id string, slice_start string, slice_end string, request int, position int, "
     "fetched_at timestamp, page_json string"
@@ -143,52 +145,5 @@ def read_paged(
         .option("backoff_seconds", str(backoff_seconds))
         .load()
     )
-    page_ddl = (
-        "id string, created_time string, last_edited_time string, parent struct<type: string, database_id: string>, "
-        "properties struct<Questions struct<title: array<struct<text: struct<content: string>>>>, "
-        "Difficulty struct<`select`: struct<name: string>>, Platform struct<`select`: struct<name: string>>, "
-        "Company struct<multi_select: array<struct<name: string>>>, question_type struct<`select`: struct<name: string>>, "
-        "question_link struct<url: string>, Status struct<status: struct<name: string>>>, url string"
-    )
-    parsed = raw.withColumn("_p", F.from_json("page_json", page_ddl))
+    parsed = raw.withColumn("_p", F.from_json("page_json", PAGE_DDL))
     return parsed.select("_p.*", "database_id", "fetched_at", "request", "position")
-
-
-class ArchivedPagesClient:
-    """Serves an archive of fetched pages (Parquet, shaped like stored page rows) through the
-    paged API protocol, for re-running reads offline. Each slice's pages are read with a
-    pushed-down filter, ordered by (created_time, id), and paged by offset cursors."""
-
-    def __init__(self, path: str):
-        self.path = path
-        self._cache: dict = {}
-
-    def _slice(self, database_id: str, lo: str, hi: str) -> list[dict]:
-        key = (database_id, lo, hi)
-        if key not in self._cache:
-            import pyarrow.compute as pc
-            import pyarrow.dataset as ds
-
-            table = ds.dataset(self.path).to_table(
-                columns=["id", "created_time", "last_edited_time", "parent", "properties", "url"],
-                filter=(pc.field("parent", "database_id") == database_id)
-                & (pc.field("created_time") > lo)
-                & (pc.field("created_time") <= hi),
-            )
-            rows = table.to_pylist()
-            rows.sort(key=lambda r: (r["created_time"] or "", r["id"] or ""))
-            self._cache = {key: rows}
-        return self._cache[key]
-
-    def query(self, database_id, created_after, created_until, start_cursor, page_size):
-        rows = self._slice(database_id, created_after, created_until)
-        offset = int(start_cursor or 0)
-        chunk = rows[offset : offset + page_size]
-        more = offset + page_size < len(rows)
-        body = {
-            "object": "list",
-            "results": [dict(r, object="page") for r in chunk],
-            "has_more": more,
-            "next_cursor": str(offset + page_size) if more else None,
-        }
-        return 200, body

@@ -1,6 +1,6 @@
 """Decoding of landed API response lines.
 
-A body is parsed once with a fixed schema in which each element of `results` stays JSON text;
+A body is parsed with a fixed schema in which each element of `results` stays JSON text;
 each page is then parsed on its own with the page schema. A bad page can thus be rejected alone
 and keep its raw text, and a body that is not a JSON object lands in `_corrupt_record`.
 """
@@ -21,14 +21,17 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     parses_object: the body is a JSON object (error bodies are; empty or truncated ones are not).
     has_results: it is an object with a `results` array.
     """
-    parsed = F.from_json(F.col("body"), RESPONSE_BODY_DDL, _JSON_OPTIONS)
+    whole = F.col("body").rlike(r"\}\s*\z")  # text after the object makes it no JSON
+    parsed = F.when(whole, F.from_json(F.col("body"), RESPONSE_BODY_DDL, _JSON_OPTIONS))
     r = F.col("_parsed")
+    listed = F.when(r["results"].startswith("["), F.from_json(r["results"], "array<string>"))
+    more = F.when(r["has_more"] == "true", True).when(r["has_more"] == "false", False)
     return (
         lines.withColumn("_parsed", parsed)
         .withColumn("parses_object", r.isNotNull() & r["_corrupt_record"].isNull())
-        .withColumn("results", F.when(F.col("parses_object"), r["results"]))
+        .withColumn("results", F.when(F.col("parses_object"), listed))
         .withColumn("has_results", F.col("parses_object") & F.col("results").isNotNull())
-        .withColumn("has_more", F.when(F.col("parses_object"), r["has_more"]))
+        .withColumn("has_more", F.when(F.col("parses_object"), more))
         .withColumn("next_cursor", F.when(F.col("parses_object"), r["next_cursor"]))
         .drop("_parsed")
     )
@@ -38,9 +41,9 @@ def response_pages(decoded: DataFrame, *keep: str) -> DataFrame:
     """One row per element of `results` (0-based `position`), repeats kept, with the page parsed
     into the page struct columns (id, created_time, last_edited_time, parent, properties, url)
     and its text in `raw_json`. Lines without a results array give no rows."""
-    exploded = decoded.where(F.col("has_results")).select(
-        *keep, F.posexplode("results").alias("position", "raw_json")
-    )
+    # Filtering on the position, not on the parsed body, keeps the parse from being repeated.
+    exploded = decoded.select(*keep, F.posexplode_outer("results").alias("position", "raw_json"))
+    exploded = exploded.where(F.col("position").isNotNull())
     page = F.from_json(F.col("raw_json"), PAGE_DDL)
     return exploded.withColumn("_page", page).select(
         *keep,

@@ -29,6 +29,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def rename_own(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this process created its final name, which must be free."""
+    fs, p = _fs_path(spark, source)
+    if fs.exists(_fs_path(spark, target)[1]) or not fs.rename(p, _fs_path(spark, target)[1]):
+        raise FileExistsError(target)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (scratch output only)."""
     fs, p = _fs_path(spark, path)

@@ -169,9 +169,10 @@ def start_ingest(
     return run_batches(lines, process, state.checkpoint, available_now=available_now)
 
 
-def stream_question_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the stream added to staging: one per page key new to staging, its newest copy."""
-    staging, root = open_staging(spark, data_dir, "stream_question_ingest")
+def stream_question_ingest(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+    """The rows the stream added to staging: one per page key new to staging, its newest copy. With a
+    lasting `home` folder, a later run reads only the lines landed since."""
+    staging, root = open_staging(spark, data_dir, "stream_question_ingest", home)
     state = IngestState(spark, f"{root}/ingest")
     rejects = RejectsTable(spark, f"{root}/rejects")
     lines = stream_table(spark, data_dir, "api_responses", RESPONSE_LINE_SCHEMA)

@@ -4,10 +4,12 @@ import itertools
 import math
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from solvelog.operators.similarity import near_duplicate_texts
 from solvelog.plans import analytics, facts
+from tests.helpers import scratch
 from tests.oracle import duck
 
 
@@ -127,10 +129,29 @@ def test_name_variants_against_python(spark, odd_dir):
     assert got == exact
 
 
-def test_forecast_shape(spark, sf_small):
-    rows = analytics.daily_count_forecast(spark, sf_small).collect()
-    assert len(rows) == 28
-    last = spark.read.parquet(f"{sf_small}/question_facts.parquet").agg(F.max(F.to_date("created_at"))).first()[0]
-    assert rows[0].date > last
-    assert all(r.forecast >= 0 for r in rows)
-    assert [r.date for r in rows] == sorted(r.date for r in rows)
+def forecast_of(spark, counts):
+    """The forecast from made-up daily counts, the first day being 2024-01-01."""
+    days = spark.createDataFrame(list(enumerate(counts)), "day int, n int")
+    stamp = F.expr("cast(date_add(date'2024-01-01', day) as timestamp_ntz)")
+    rows = days.select(F.explode(F.sequence(F.lit(0), "n")).alias("k"), "n", stamp.alias("created_at")).where("k < n")
+    no_text = F.lit(None).cast("string")
+    folder = scratch()
+    rows.select(
+        no_text.alias("question_title"), no_text.alias("difficulty"), "created_at", no_text.alias("platform"),
+        F.array().cast("array<string>").alias("company"),
+    ).write.parquet(f"{folder}/question_facts.parquet")
+    return analytics.daily_count_forecast(spark, folder).collect()
+
+
+def test_forecast_continues_what_it_knows(spark):
+    level = forecast_of(spark, [5] * 70)
+    assert [str(r.date) for r in level][::27] == ["2024-03-11", "2024-04-07"]
+    assert [r.forecast for r in level] == pytest.approx([5.0] * 28)
+    weekly = forecast_of(spark, [9, 1, 1, 1, 1, 1, 0] * 20)
+    assert all(r.forecast > 6 if r.date.weekday() == 0 else r.forecast < 2 for r in weekly)
+    rising = forecast_of(spark, list(range(1, 141)))
+    assert rising[-1].forecast > rising[0].forecast > 120
+
+
+def test_forecast_uses_the_whole_history(spark):
+    assert forecast_of(spark, [40] * 30 + [5] * 100) != forecast_of(spark, [5] * 130)

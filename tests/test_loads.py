@@ -2,9 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from solvelog.plans.loads import classify_lines, classify_page_rows, load_pages, upsert_pages
+from solvelog.plans.loads import (
+    classify_lines,
+    classify_page_rows,
+    incremental_question_load,
+    load_pages,
+    upsert_pages,
+)
 from solvelog.plans.staging import dedupe_staging
 from solvelog.sinks.rejects import RejectsTable
 from solvelog.sinks.staging import StagingTable
@@ -20,6 +27,12 @@ def fresh_staging(spark, data_dir):
     return table, RejectsTable(spark, f"{root}/rejects"), root
 
 
+def stored_files(folder):
+    """Every data file under a folder, with its time of writing."""
+    found = (os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.startswith("part-"))
+    return {path: os.stat(path).st_mtime_ns for path in found}
+
+
 def test_second_load_adds_nothing(spark, odd_dir):
     staging, rejects, root = fresh_staging(spark, odd_dir)
     first = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r1")
@@ -27,9 +40,8 @@ def test_second_load_adds_nothing(spark, odd_dir):
     assert written > 0
     summary = first.summary.collect()[0]
     assert summary.written == written and summary.wrote
-    assert summary.pages == summary.rejected + summary.before_bound + summary.already_loaded + (
-        summary.pages - summary.rejected - summary.before_bound - summary.already_loaded
-    )
+    repeats = summary.pages - summary.rejected - summary.before_bound - summary.already_loaded - summary.written
+    assert repeats >= 0
     rows, rejected = staging.read().count(), rejects.read().count()
     second = load_pages(spark, classify_lines(read_response_lines(spark, odd_dir)), staging, rejects, f"{root}/r2")
     assert second.written.count() == 0
@@ -100,17 +112,44 @@ def test_dedupe_rewrites_only_days_with_repeats(spark, odd_dir):
     assert after.distinct().count() == distinct
 
 
-def test_stored_matches_same_answer_both_ways(spark, odd_dir, monkeypatch):
-    from solvelog.operators import joins
+def test_stored_matches_with_nulls_and_repeats(spark):
+    from solvelog.operators.joins import stored_matches
 
-    batch = spark.read.parquet(f"{odd_dir}/loaded_questions.parquet").select(F.col("page_id").alias("key"))
-    stored = spark.read.parquet(f"{odd_dir}/loaded_questions.parquet").where("created_date < '2024-06-01'").select(
-        F.col("page_id").alias("key")
-    )
-    small = sorted(r.key for r in joins.stored_matches(batch, stored).collect())
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    large = sorted(r.key for r in joins.stored_matches(batch, stored).collect())
-    assert small == large and len(small) == len(set(small)) > 0
+    batch = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "key string")
+    stored = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "key string")
+    assert [r.key for r in stored_matches(batch, stored).collect()] == ["a"]
+
+
+def test_interrupted_import_leaves_no_table(spark, odd_dir):
+    """An import that fails half way is repeated in full."""
+    table = StagingTable(spark, f"{scratch()}/staging")
+    rows = read_loaded(spark, odd_dir)
+    broken = rows.withColumn("page_id", F.when(F.col("page_id") == rows.first().page_id, F.raise_error(F.lit("stop"))).otherwise(F.col("page_id")))
+    with pytest.raises(Exception, match="stop"):
+        table.ensure(seed=broken)
+    assert not table.exists()
+    assert table.ensure(seed=rows)
+    assert table.read().count() == rows.count()
+
+
+def test_second_load_into_a_lasting_table_adds_nothing(spark, odd_dir):
+    home = f"{scratch()}/home"
+    first = incremental_question_load(spark, odd_dir, home).count()
+    files = stored_files(f"{home}/staging")
+    assert first > 0 and sum(1 for name in files if "created_date=" in name)
+    assert incremental_question_load(spark, odd_dir, home).count() == 0
+    assert stored_files(f"{home}/staging") == files
+    table = StagingTable(spark, f"{home}/staging")
+    assert table.own().count() == first  # the earlier table isn't copied
+
+
+def test_second_upsert_replaces_no_file(spark, odd_dir):
+    staging, _, root = fresh_staging(spark, odd_dir)
+    classified = classify_page_rows(spark.read.parquet(f"{odd_dir}/question_pages.parquet"))
+    upsert_pages(spark, classified, staging, f"{root}/a")
+    files = stored_files(staging.path)
+    upsert_pages(spark, classified, staging, f"{root}/b")
+    assert stored_files(staging.path) == files
 
 
 def test_newest_day_from_listing(spark, odd_dir):

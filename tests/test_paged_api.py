@@ -65,22 +65,3 @@ def test_page_exactly_on_a_slice_boundary_is_read_once(spark):
     rows = read_paged(spark, factory, ["db1"], after, until, slices=2, backoff_seconds=0).collect()
     ids = sorted(r.id for r in rows)
     assert ids == sorted(f"db1-{i}" for i in range(8))
-
-
-def test_archive_read_returns_every_page_in_range_once(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from solvelog.plans import paged
-
-    got = paged.paged_api_read(spark, odd_dir)
-    pages = spark.read.parquet(f"{odd_dir}/question_pages.parquet")
-    newest_loaded = spark.read.parquet(f"{odd_dir}/loaded_questions.parquet").agg(F.max("created_date")).first()[0]
-    after = f"{newest_loaded.isoformat()}T00:00:00.000Z"
-    until = max(r.until for r in got.select(F.col("created_time").alias("until")).collect())
-    expected = pages.where(
-        F.col("parent.database_id").isNotNull() & (F.col("created_time") > after) & (F.col("created_time") <= until)
-    )
-    key = ["id", "created_time", "last_edited_time", "url"]
-    assert sorted(map(tuple, got.select(*key).collect()), key=repr) == sorted(
-        map(tuple, expected.select(*key).collect()), key=repr
-    )

@@ -27,8 +27,6 @@ def test_staging_registered_in_catalog(spark, odd_dir):
     table = StagingTable(spark, f"{scratch()}/staging")
     table.ensure(seed=read_loaded(spark, odd_dir))
     name = table.register("staging_case", "stg_questions")
-    described = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE TABLE {name}").collect()}
-    assert described["created_date"].startswith("Day of created_at")
     assert spark.table(name).count() == table.read().count()
     pruned = spark.sql(f"SELECT * FROM {name} WHERE created_date = DATE '2024-03-05'")
     assert "PartitionFilters: [isnotnull(created_date" in pruned._jdf.queryExecution().executedPlan().toString()
