@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from solvelog.constants import REPORT_CUTOFF
 from solvelog.operators.filters import date_after
 from solvelog.operators.rollups import count_by, count_by_tag
-from solvelog.schemas import FACT_SCHEMA
+from solvelog.schemas import FACT_SCHEMA, STAGING_SCHEMA, totals_schema
 from solvelog.session import workspace
 from solvelog.sinks.totals import TotalsTable
 from solvelog.sources.tables import read_totals
@@ -63,6 +63,20 @@ def stream_difficulty_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_status_totals(spark: SparkSession, data_dir: str, cutoff: str = REPORT_CUTOFF) -> DataFrame:
+    """Loaded questions per status after the whole staging stream, counted from nothing."""
+    totals = TotalsTable(spark, f"{workspace(spark, 'stream_status_totals')}/status_totals", "question_status")
+    totals.seed(spark.createDataFrame([], totals_schema("question_status")))
+    staging = stream_table(spark, data_dir, "loaded_questions", STAGING_SCHEMA)
+    start_totals_stream(staging, totals, lambda batch: count_by(date_after(batch, cutoff), "question_status")).awaitTermination()
+    return totals.read().withColumnRenamed("question_solved", "questions")
+
+
+STREAM_STATUS_TOTALS_SQL = """
+SELECT question_status, COUNT(question_status) AS questions FROM loaded_questions
+WHERE CAST(created_at AS DATE) > DATE '2021-01-01' GROUP BY 1
+"""
+
 _NULL_SAFE_MERGE_SQL = """
 WITH delta AS ({delta}),
 t AS (SELECT {key} AS k, question_solved AS v, 1 AS in_t FROM {target}),
@@ -91,4 +105,5 @@ STREAM_DIFFICULTY_TOTALS_SQL = _NULL_SAFE_MERGE_SQL.format(
 JOBS = (
     "stream_company_totals",
     "stream_difficulty_totals",
+    "stream_status_totals",
 )

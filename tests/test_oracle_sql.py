@@ -16,6 +16,7 @@ MODULES = [
     "solvelog.plans.responses",
     "solvelog.plans.loads",
     "solvelog.plans.analytics",
+    "solvelog.plans.history",
     "solvelog.streaming.counters",
     "solvelog.streaming.ingest",
     "solvelog.streaming.quarantine",
