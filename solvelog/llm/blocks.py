@@ -18,7 +18,7 @@ from solvelog.llm.tables import stored
 from solvelog.operators.graph import connected_components
 
 #: Most rows, and most bytes of content, in a tile.
-TILE_ROWS = 2000
+TILE_ROWS = 1000
 TILE_BYTES = 16_000_000
 #: Keys that a task sorts at once before it sends them on.
 KEYS_AT_ONCE = 4_000_000
@@ -117,4 +117,7 @@ def compare_blocks(
     def run(table: pa.Table) -> pa.Table:
         return compare(table.select(["id", "content", "tile"]))
 
-    return pairs.groupBy("block", "low", "high").applyInArrow(run, schema)
+    # Tiles are small but take long to compare; a stated number of tasks keeps Spark from merging them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = pairs.repartition(tasks, "block", "low", "high")
+    return spread.groupBy("block", "low", "high").applyInArrow(run, schema)
