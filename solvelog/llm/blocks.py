@@ -112,7 +112,8 @@ def compare_blocks(
     sizes = sizes.where("rows > 1").select("block", tiles.alias("tiles"))
     dealt = members.join(sizes, "block").withColumn("tile", F.pmod(F.xxhash64("id"), "tiles").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-    pairs = dealt.select("block", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "id", "content", "tile")
+    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
+    pairs = dealt.select("block", low, high, "id", "content", "tile")
 
     def run(table: pa.Table) -> pa.Table:
         return compare(table.select(["id", "content", "tile"]))

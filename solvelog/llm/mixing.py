@@ -100,7 +100,8 @@ def repeat_counts(
     left = F.col("wanted") - F.sum("long").over(up_to)
     beyond = F.greatest(left - F.sum("short").over(of_source), -left, F.lit(0.0))
     under = F.col("cell") + 1
-    tried = by_cell.withColumn("try", F.struct(beyond, F.abs(under - F.col("fraction")), under.alias("under"), left.alias("left")))
+    off = F.abs(under - F.col("fraction"))
+    tried = by_cell.withColumn("try", F.struct(beyond, off, under.alias("under"), left.alias("left")))
     tried = tried.withColumn("long_plan", F.min("try").over(of_source))
     off = F.abs(F.col("long_plan.left") - F.sum("short").over(up_to))
     tried = tried.select("source", "long_plan", F.struct(off.alias("off"), under.alias("under")).alias("short_plan"))

@@ -30,7 +30,8 @@ CUTS = 256
 def _block(docs: DataFrame) -> Column:
     """A number for each doc_id that rises with it, so that blocks of about BLOCK_ROWS rows form
     whatever gaps the ids have."""
-    rows = docs.where("doc_id is not null").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
+    low, high = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    rows = docs.where("doc_id is not null").agg(F.count("*").alias("n"), low, high).first()
     if not rows.n:
         return F.lit(0)
     blocks = -(-rows.n // BLOCK_ROWS)
@@ -83,7 +84,10 @@ def fingerprint(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
         *keys, "digest", "nth", F.pmod(hashed, F.lit(COUNTERS)).alias("number"),
         F.expr(f"shiftleft(1L, cast(16 * pmod(shiftright(xxhash64(run), 32), {PER_NUMBER}) as int))").alias("one"),
     )
-    part = lambda k: F.conv(F.substring("digest", 1 + 8 * k, 8), 16, 10).cast("long")
+
+    def part(k: int) -> Column:
+        return F.conv(F.substring("digest", 1 + 8 * k, 8), 16, 10).cast("long")
+
     sums = each.groupBy(*keys).agg(
         *(F.sum(F.when(F.col("nth") == 0, part(k)).otherwise(0)).alias(f"s{k}") for k in range(STRONG)),
         *(F.sum(F.when(F.col("number") == k, F.col("one")).otherwise(0)).alias(f"c{k}") for k in range(COUNTERS)),
@@ -95,8 +99,11 @@ def fingerprint(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
 
 def as_text(strong: Column, counters: Column) -> Column:
     """A fingerprint in hexadecimal digits."""
-    digits = lambda width: lambda x: F.lpad(F.lower(F.hex(x)), width, "0")
-    return F.concat(F.array_join(F.transform(strong, digits(8)), ""), F.array_join(F.transform(counters, digits(12)), ""))
+
+    def digits(numbers: Column, width: int) -> Column:
+        return F.array_join(F.transform(numbers, lambda x: F.lpad(F.lower(F.hex(x)), width, "0")), "")
+
+    return F.concat(digits(strong, 8), digits(counters, 12))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -136,7 +143,8 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     sides = F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("text").alias("version")), F.struct(F.lit(1).alias("side"), F.col("edited").alias("version"))
     )).alias("both")
-    sides = rows.select("block", "place", "guest", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), sides)
+    digest = F.sha2("edited", 256).alias("edited_sha256")
+    sides = rows.select("block", "place", "guest", "doc_id", "n_chars", digest, sides)
     keys = ["block", "place", "guest", "doc_id", "n_chars", "edited_sha256", "side"]
     sides = sides.where("both.version is not null").select(*keys[:-1], "both.side", "both.version")
     prints = fingerprint(sides, keys, "version").withColumn("print", F.struct("strong", "counters"))
