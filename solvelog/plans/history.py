@@ -74,11 +74,12 @@ def unsolved_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.substring("last_edited_time", 1, 10)
     date = F.when(text.rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
     dated = versions.withColumn("date", date).where("date is not null")
-    by_day = dated.groupBy("page_id", "date").agg(F.max(F.struct("last_edited_time", "status")).getField("status").alias("status"))
+    last = F.max(F.struct("last_edited_time", "status")).getField("status")
+    by_day = dated.groupBy("page_id", "date").agg(last.alias("status"))
     before = F.lag("status").over(Window.partitionBy("page_id").orderBy("date"))
 
     def change(status: str):
-        return F.sum(F.coalesce(F.col("status") == status, F.lit(False)).cast("long") - F.coalesce(F.col("before") == status, F.lit(False)).cast("long"))
+        return F.count_if(F.col("status") == status) - F.count_if(F.col("before") == status)
 
     days = by_day.withColumn("before", before).groupBy("date").agg(change("UnSolved").alias("u"), change("Solved").alias("s"))
     so_far = Window.orderBy("date")  # one row per day

@@ -176,7 +176,9 @@ def load_pages(
     winners.select(*STAGING_COLUMNS).write.mode("errorifexists").parquet(f"{run_dir}/batch")
     batch = spark.read.schema(STAGING_SCHEMA).parquet(f"{run_dir}/batch")
 
-    flags = classified.withColumn("key", F.when(F.col("kind") == "page", page_key())).join(already, "key", "left")
+    # Lines without pages get keys of their own; as nulls they would all meet in one task of the join.
+    own_key = F.coalesce(F.when(F.col("kind") == "page", page_key()), F.format_string("line %s", "response_id"))
+    flags = classified.withColumn("key", own_key).join(already, "key", "left")
     is_page = F.col("kind") == "page"
     is_valid = is_page & F.col("reject_reason").isNull()
     after = F.col("created_at") >= bound
