@@ -17,6 +17,7 @@ import numpy as np
 
 #: Bytes of text whose words are looked up together.
 GROUP_BYTES = 1 << 20
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 class TextEncoder:
@@ -24,7 +25,7 @@ class TextEncoder:
 
     def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
         self._end = np.array([end_id], "<u4").tobytes()
@@ -35,6 +36,12 @@ class TextEncoder:
         split = self._tokenizer.pre_tokenizer
         self._marks = "".join(mark for mark in ".," if split and len(split.pre_tokenize_str(f"one{mark}")) == 2)
         self._ignores_case = self._encode([b"ONE", b"Two"]) == alone
+        # Plain lower-case words pass the first steps unchanged, so they can do without them.
+        self._plain = self._tokenizer
+        if split and self._ignores_case and split.pre_tokenize_str(LETTERS) == [(LETTERS, (0, len(LETTERS)))]:
+            self._plain = Tokenizer.from_file(path)
+            self._plain.normalizer = normalizers.Sequence([])
+            self._plain.pre_tokenizer = pre_tokenizers.Sequence([])
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """One item per text; a null text counts as empty."""
@@ -72,12 +79,15 @@ class TextEncoder:
                 stem = stem.lower()
             parts.append((stem.encode(), mark.encode()))
         known = self._words
-        unknown = list({part for pair in parts for part in pair if part not in known})
-        known.update(zip(unknown, self._encode(unknown)))
+        unknown = {part for pair in parts for part in pair if part not in known}
+        plain = [part for part in unknown if part.isalpha() and part.islower()]
+        others = list(unknown.difference(plain))
+        known.update(zip(plain, self._encode(plain, self._plain)))
+        known.update(zip(others, self._encode(others)))
         known.update((word, known[stem] + known[mark]) for word, (stem, mark) in zip(new, parts))
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+    def _encode(self, texts: list[bytes], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self._tokenizer).encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in found]
 
 
