@@ -21,7 +21,7 @@ from solvelog.operators.graph import connected_components
 TILE_ROWS = 1000
 TILE_BYTES = 16_000_000
 #: Keys that a task sorts at once before it sends them on.
-KEYS_AT_ONCE = 4_000_000
+KEYS_AT_ONCE = 1_000_000
 
 
 def _chained(keys: np.ndarray, rows: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:

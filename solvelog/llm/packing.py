@@ -33,7 +33,7 @@ END_ID = 2
 STEPS = 128
 #: A gap of fewer tokens is padded: a piece that short is of no use.
 LEAST_PIECE = 16
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

@@ -23,7 +23,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 class TextEncoder:
     """Texts (UTF-8) to ids, given as little-endian unsigned 32-bit integers with `end_id` last."""
 
-    def __init__(self, path: str, end_id: int, most_words: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 

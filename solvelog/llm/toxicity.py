@@ -111,14 +111,14 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                places, owner = text_features(part.column(len(kept)).to_pylist())
+                places, owner = text_features(part.column("text").cast(pa.binary()).to_pylist())
                 matters = weights[places] != 0
                 once = np.unique(np.stack([owner[matters], places[matters]], 1), axis=0)  # each feature counts once
                 sums = weights[CONSTANT] + np.bincount(once[:, 0], weights[once[:, 1]], part.num_rows)
                 scores = pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
-                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], scores], [*kept, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*kept, "score"])
 
-    return docs.select(*kept, F.col("text").cast("binary").alias("_text")).mapInArrow(score, schema)
+    return docs.select(kept).mapInArrow(score, schema)
 
 
 def held_out(doc_id: str = "doc_id"):
