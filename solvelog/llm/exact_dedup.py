@@ -17,8 +17,11 @@ from solvelog.llm.tables import run_folder, stored
 from solvelog.sources.tables import read_table
 from solvelog.streaming.common import run_batches, stream_table
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeps the stream's state on disk, without setting aside space for each of its many small parts.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SEEN = "digest string, kept struct<doc_id: bigint, file: string, row: bigint>, group_size bigint"
 
 
@@ -43,8 +46,9 @@ def start_dedup(stream: DataFrame, folder: str, available_now: bool = True, dige
     state = with_digest(stream, digest).groupBy("digest").agg(
         F.max(F.struct("doc_id", "file", "row")).alias("kept"), F.count("*").alias("group_size")
     )
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return run_batches(
             state,
@@ -54,7 +58,8 @@ def start_dedup(stream: DataFrame, folder: str, available_now: bool = True, dige
             available_now,
         )
     finally:
-        spark.conf.set(STORE, before) if before else spark.conf.unset(STORE)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def seen_texts(spark: SparkSession, folder: str) -> DataFrame:
