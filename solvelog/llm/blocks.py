@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solvelog.llm.tables import stored
+from solvelog.llm.tables import releasing, stored
 from solvelog.operators.graph import connected_components
 
 #: Most rows, and most bytes of content, in a tile.
@@ -34,6 +34,7 @@ def linked_by_keys(rows: DataFrame, keys_of: Callable[[list[bytes | None]], list
     A task first chains its own rows and sends on one row per key, so a key that very many rows have
     costs each task one row."""
 
+    @releasing
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys: list[np.ndarray] = []
         owners: list[np.ndarray] = []
@@ -69,6 +70,7 @@ def linked_by_keys(rows: DataFrame, keys_of: Callable[[list[bytes | None]], list
                     yield from chain()
         yield from chain()
 
+    @releasing
     def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_row = None, 0
         for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from solvelog.llm.blocks import compare_blocks, linked_by_keys
 from solvelog.llm.shingles import set_keys, shingle_sets
-from solvelog.llm.tables import run_folder, stored
+from solvelog.llm.tables import releasing, run_folder, stored
 from solvelog.operators.graph import connected_components
 from solvelog.sources.tables import read_table
 
@@ -137,6 +137,7 @@ def near_groups(docs: DataFrame, folder: str, words: int = 5, similar: tuple[int
 def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
     """docs(doc_id, text) -> (doc_id, n_shingles): how many different shingles each text has."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

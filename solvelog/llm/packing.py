@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelog.llm.tables import tokenizer_file
+from solvelog.llm.tables import releasing, tokenizer_file
 from solvelog.llm.tokens import text_encoder
 from solvelog.sources.tables import read_table
 
@@ -150,6 +150,7 @@ def pack_documents(
     are packed like any other; further columns are ignored; an empty table gives no pieces.
     """
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer, end_id)
         first = TaskContext.get().partitionId() << 33

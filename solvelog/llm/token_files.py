@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from solvelog.llm.files import create, open_random
 from solvelog.llm.packing import END_ID
-from solvelog.llm.tables import run_folder, stored, tokenizer_file
+from solvelog.llm.tables import releasing, run_folder, stored, tokenizer_file
 from solvelog.llm.tokens import text_encoder
 from solvelog.sources.tables import read_table
 
@@ -98,6 +98,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     attempt leaves behind is not in the result.
     """
 
+    @releasing
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(tokenizer, end_id)
         number = TaskContext.get().partitionId()
@@ -131,6 +132,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """files(path, tokens, file_no) -> (doc_id, start, ids), start counting the ids of all documents
     before it. Tasks read whole files, a frame at a time."""
 
+    @releasing
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):

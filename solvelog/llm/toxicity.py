@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solvelog.llm.tables import releasing
 from solvelog.llm.words import joined, mixed, word_hashes
 from solvelog.sources.tables import read_table
 
 BITS = 20
 #: About so many labelled rows are used for training, chosen by the hash of their ids.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 12_000
 REJECT_FROM = 0.7
 #: Bytes in the beginning of a word.
 BEGINNING = 4
@@ -72,6 +73,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
     chosen = known.where(F.pmod(order, F.lit(1 << 20)) < int(part * (1 << 20)))
     rows = docs.join(chosen, "doc_id").select(order.alias("order"), "toxic", F.col("text").cast("binary").alias("text"))
 
+    @releasing
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -82,6 +84,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
                     [part.column(0), part.column(1), pa.array(own, pa.binary())], ["order", "toxic", "places"]
                 )
 
+    @releasing
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, toxic = [], []
         for batch in batches:
@@ -106,6 +109,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     schema = docs.select(kept).schema.add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    @releasing
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
         for batch in batches:
