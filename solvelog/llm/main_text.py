@@ -1,10 +1,11 @@
 """The main text of web pages, found by composite text density.
 
 Every element of a page gets a density: its characters per tag, lowered where many of its characters
-or tags belong to links. The element whose children's densities add up to the most holds the article.
-The lowest density on the way from it up to the body is a threshold: what lies in the article, is
-less dense than that and is mostly links, is a list of links and goes. Elements that say what they
-are (menus, forms, adverts, comments and the like) go beforehand.
+or tags belong to links. The element whose children's densities add up to the most is the core of the
+article. The lowest density on the way from it up to the body is a threshold: every part of the body
+that is as dense stays, and so do short parts such as headlines; what is less dense and mostly links
+is a list of links and goes. If the core lies in an <article> or <main>, only such elements stay.
+Elements that say what they are (menus, forms, adverts, comments and the like) go beforehand.
 """
 
 from __future__ import annotations
@@ -155,16 +156,17 @@ def main_text(source: str) -> str:
     best = max(range(len(sums)), key=lambda k: (sums[k], k))
     if not sums[best]:
         best = 0
-    threshold, up, article = density[best], best, best
+    threshold, up, article = density[best], best, 0
     while up > 0:
         threshold = min(threshold, density[up])
         if page.names[up] in ARTICLE:
             article = up
         up = page.parents[up]
     inside = [k == article for k in range(len(page.names))]
-    for k in range(article + 1, len(page.names)):
+    for k in range(1, len(page.names)):
         links = density[k] < threshold and 2 * link_chars[k] > chars[k] and page.names[k] not in INLINE
-        inside[k] = inside[page.parents[k]] and not links
+        other = article and page.names[k] in ARTICLE and density[k] >= threshold
+        inside[k] = inside[k] or bool(other) or (inside[page.parents[k]] and not links)
     blocks = "".join("\0" if text is None else text.replace("\0", " ") for k, text in page.text if text is None or inside[k])
     lines = (" ".join(block.split()) for block in blocks.split("\0"))
     return "\n".join(line for line in lines if line)

@@ -107,6 +107,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [len(r.text) for r in extract_main_text(pages).orderBy("page_id", "text").collect()] == [len(main_text(PAGE)), 0, 0, 1]
 
 
+def test_main_text_in_several_sections_stays_whole():
+    parts = [[f"Part {k} of {name} " + "has words to read " * size for k in range(10)] for name, size in (("one", 11), ("two", 6))]
+    links = "<div><ul>" + "<li><a href=/x>Another page</a></li>" * 9 + "</ul></div>"
+    for tag in ("div", "article"):
+        sections = [f"<{tag}>" + "".join(f"<p>{text}</p>" for text in part) + f"</{tag}>" for part in parts]
+        headline = "<div><h1>The headline</h1></div>" if tag == "div" else ""
+        found = main_text(f"<body>{links}{headline}{''.join(sections)}{links}</body>").split("\n")
+        assert found == ["The headline"] * (tag == "div") + [text.strip() for part in parts for text in part]
+
+
 def test_fingerprints_add_up(spark):
     texts = ["a b c d\nsecond part here", "second part here\na b c d", "a b c d", "second part here", "", "a b c d\n"]
     found = fingerprint(spark.createDataFrame(list(enumerate(texts)), "k int, t string"), ["k"], "t")
