@@ -5,7 +5,8 @@ or tags belong to links. The element whose children's densities add up to the mo
 article. The lowest density on the way from it up to the body is a threshold: every part of the body
 that is as dense stays, and so do short parts such as headlines; what is less dense and mostly links
 is a list of links and goes. If the core lies in an <article> or <main>, only such elements stay.
-Elements that say what they are (menus, forms, adverts, comments and the like) go beforehand.
+Elements that say what they are (menus, forms, adverts, comments and the like) go beforehand, unless
+they lie around the article: a layout may be named after its sidebar, and a page may be one form.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold an article's text.
+#: Elements that are no part of an article's text.
 OTHER = frozenset("head nav footer aside form button select dialog template svg object audio video canvas menu".split())
 ARTICLE = frozenset(("article", "main"))
+#: An article that is so many times shorter than the longest one only points to another page.
+TEASER = 10
 #: Words in class, id or role by which elements say that they are no part of the article.
 LABELS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
@@ -55,13 +58,12 @@ class Page:
     """A page's elements in page order, with their text. Elements are numbered; 0 is the page."""
 
     def __init__(self, source: str):
-        self.names, self.parents, self.text = [""], [-1], []
+        self.names, self.parents, self.in_link, self.text = [""], [-1], [False], []
         self._open = [0]
-        at = skip_from = 0
-        skipped = 0  # open elements since one that goes
+        self._apart: set[int] = set()  # elements that say that they are no part of the article
+        at = 0
         while found := TAG.search(source, at):
-            if not skipped:
-                self._add(source[at : found.start()])
+            self._add(source[at : found.start()])
             at = found.end()
             ends, name = found[1], (found[2] or "").lower()
             if not name:
@@ -72,18 +74,16 @@ class Page:
                 self._close(name)
             else:
                 self._start(name)
+                if name not in VOID and name not in RAW and self._is_apart(name, found[3]):
+                    self._apart.add(self._open[-1])
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(source, at)
                     at = end.end() if end else len(source)
                     self._open.pop()
                 elif name in VOID:
                     self._open.pop()
-            if skipped and len(self._open) <= skip_from:
-                skipped = 0
-            if not skipped and not ends and name not in VOID and name not in RAW and self._goes(name, found[3]):
-                skipped, skip_from = 1, len(self._open) - 1
-        if not skipped:
-            self._add(CUT_OFF.sub("", source[at:]))
+        self._add(CUT_OFF.sub("", source[at:]))
+        self._leave_out()
 
     def _add(self, text: str) -> None:
         if text:
@@ -100,6 +100,7 @@ class Page:
                 break
         self.names.append(name)
         self.parents.append(self._open[-1])
+        self.in_link.append(name == "a" or self.in_link[self._open[-1]])
         self._open.append(len(self.names) - 1)
 
     def _close(self, name: str) -> None:
@@ -108,34 +109,62 @@ class Page:
                 del self._open[k:]
                 return
 
-    def _goes(self, name: str, attributes: str) -> bool:
+    def _is_apart(self, name: str, attributes: str) -> bool:
         if name in OTHER:
             return True
-        if name in ARTICLE or name in ("html", "body"):
+        if name in ("html", "body"):
             return False
         if name == "header":
             return not any(self.names[k] in ARTICLE for k in self._open)
         labels = " ".join("".join(x) for x in NAMES.findall(attributes)).lower() if attributes else ""
         return bool(labels) and bool(LABELS.search(labels))
 
+    def _leave_out(self) -> None:
+        """Take out the text of elements that are no part of the article."""
+        count = len(self.names)
+        size = [0] * count  # characters outside links
+        for k, text in self.text:
+            if text and not self.in_link[k]:
+                size[k] += len(text.strip())
+        for k in range(count - 1, 0, -1):
+            size[self.parents[k]] += size[k]
+        articles = {k for k in range(count) if self.names[k] in ARTICLE and size[k]}
+        articles = articles - self._apart or articles  # comments may be articles too
+        outer = [False] * count  # holds another article
+        for k in reversed(range(1, count)):
+            outer[self.parents[k]] |= outer[k] or k in articles
+        longest = max((size[k] for k in articles if not outer[k]), default=0)
+        #: Articles, without the teasers of others.
+        self.articles = {k for k in articles if TEASER * size[k] >= longest}
+        held = [int(k in self.articles) for k in range(count)]
+        around = held.copy()
+        for k in range(count - 1, 0, -1):
+            held[self.parents[k]] += held[k]
+        gone = [False] * count
+        for k in range(1, count):
+            up = self.parents[k]
+            around[k] += around[up]
+            gone[k] = gone[up]
+            if k in self._apart and self.names[k] not in ARTICLE and not held[k]:
+                # Long comments below a short article are most of the text too.
+                gone[k] |= 2 * size[k] <= size[0] or around[k] < len(self.articles)
+        self.text = [(k, text) for k, text in self.text if text is None or not gone[k]]
+
 
 def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int]]:
     """For each element: its density, the sum of its children's, its characters, and those in links."""
     count = len(page.names)
     chars, tags, link_chars, link_tags = ([0] * count for _ in range(4))
-    in_link = [False] * count
-    for k in range(1, count):
-        in_link[k] = page.names[k] == "a" or in_link[page.parents[k]]
     for k, text in page.text:
         size = len(text.strip()) if text else 0
         chars[k] += size
-        link_chars[k] += size * in_link[k]
+        link_chars[k] += size * page.in_link[k]
     for k in range(count - 1, 0, -1):
         up = page.parents[k]
         chars[up] += chars[k]
         link_chars[up] += link_chars[k]
         tags[up] += tags[k] + 1
-        link_tags[up] += link_tags[k] + in_link[k]
+        link_tags[up] += link_tags[k] + page.in_link[k]
     share = link_chars[0] / max(1, chars[0])
     density, sums = [0.0] * count, [0.0] * count
     for k in range(count - 1, -1, -1):
@@ -165,8 +194,7 @@ def main_text(source: str) -> str:
     inside = [k == article for k in range(len(page.names))]
     for k in range(1, len(page.names)):
         links = density[k] < threshold and 2 * link_chars[k] > chars[k] and page.names[k] not in INLINE
-        other = article and page.names[k] in ARTICLE and density[k] >= threshold
-        inside[k] = inside[k] or bool(other) or (inside[page.parents[k]] and not links)
+        inside[k] = inside[k] or (article > 0 and k in page.articles) or (inside[page.parents[k]] and not links)
     blocks = "".join("\0" if text is None else text.replace("\0", " ") for k, text in page.text if text is None or inside[k])
     lines = (" ".join(block.split()) for block in blocks.split("\0"))
     return "\n".join(line for line in lines if line)

@@ -117,6 +117,23 @@ def test_main_text_in_several_sections_stays_whole():
         assert found == ["The headline"] * (tag == "div") + [text.strip() for part in parts for text in part]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("around", ["div class='layout has-sidebar'", "div id=with-comments", "form action=/"])
+def test_main_text_stays_in_a_wrapper_named_after_something_else(tag, around):
+    text = "\n".join(f"Paragraph {k} of the article has a few words to read." for k in range(6))
+    body = f"<{tag}><p>" + text.replace("\n", "</p><p>") + f"</p></{tag}>"
+    side = "<div class=sidebar><p>Something else on the side.</p></div><div class=related><article>Read this</article></div>"
+    side = side if tag != "div" else "<div class=sidebar><p>Something else on the side.</p></div>"
+    assert main_text(f"<body><{around}>{body}{side}</{around.split()[0]}></body>") == text
+    assert main_text(f"<body><main><{around}>{body}{side}</{around.split()[0]}></main></body>") == text
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    comments = "<article class=comment><p>" + "I have a lot to say about this. " * 30 + "</p></article>"
+    page = f"<article><p>A short piece of news.</p></article><section id=comments>{comments}</section>"
+    assert main_text(page) == main_text(f"<main>{page}</main>") == "A short piece of news."
+
+
 def test_fingerprints_add_up(spark):
     texts = ["a b c d\nsecond part here", "second part here\na b c d", "a b c d", "second part here", "", "a b c d\n"]
     found = fingerprint(spark.createDataFrame(list(enumerate(texts)), "k int, t string"), ["k"], "t")
