@@ -137,6 +137,13 @@ def test_only_the_first_of_near_equal_lines_stays(spark):
     found = remove_repeated_lines(spark.createDataFrame(rows, DOCS), scratch())
     assert found.columns == ["doc_id", "text", "component_id", "places", "removed_lines"]
     assert {r.doc_id: (r.text, r.removed_lines) for r in found.collect()} == {
-        5: ("short", 2), 2: (rows[1][1], 0), 7: ("", 1), 8: (rows[3][1], 0), 9: (None, 0), 10: ("", 0), None: (long, 0),
+        5: ("", 3), 2: (f"short\n{long[:-1]}!", 1), 7: ("", 1), 8: (rows[3][1], 0), 9: (None, 0), 10: ("", 0), None: (long, 0),
     }
     assert remove_repeated_lines(found.where(F.lit(False)), scratch()).count() == 0
+
+
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["All rights reserved.\n\n \t\nPart 1", "Part 2\n\n \t\nAll rights reserved.", "Part 1\nall rights reserved."]
+    docs = spark.createDataFrame([(k, text, "x", 1) for k, text in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs, scratch()).collect()}
+    assert found == {0: texts[0], 1: "Part 2\n\n \t", 2: "all rights reserved."}
