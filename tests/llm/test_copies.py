@@ -121,6 +121,8 @@ def test_edit_join_equals_full_edit_distance(edits):
     linked = {frozenset(x) for x in close_links(lines, [0] * len(lines), edits)}
     near = groups_of(len(lines), lambda a, b: distance(lines[a], lines[b]) <= edits)
     assert groups_of(len(lines), lambda a, b: frozenset((a, b)) in linked) == near
+    pairs = {frozenset((a, b)) for a in range(len(lines)) for b in range(a) if distance(lines[a], lines[b]) <= edits}
+    assert linked == pairs
 
 
 def test_only_the_first_of_near_equal_lines_stays(spark):
@@ -142,6 +144,21 @@ def test_only_the_first_of_near_equal_lines_stays(spark):
     assert remove_repeated_lines(found.where(F.lit(False)), scratch()).count() == 0
 
 
+@pytest.mark.parametrize("links_at_once", [100_000, 3])
+def test_a_line_goes_only_if_close_to_one_that_stays(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr("solvelog.llm.line_dedup.LINKS_AT_ONCE", links_at_once)
+    chance = random.Random(3)
+    lines = [f"Row {chance.randrange(4**5):05d} of a long table of numbers" for _ in range(60)]
+    lines += ["x" * 2 * k + "y" * (40 - 2 * k) for k in (1, 3, 2, 0, 5, 4, 6)]  # each close to the next only
+    stay = []
+    for line in lines:
+        if all(distance(line, other) > 2 for other in stay):
+            stay.append(line)
+    docs = spark.createDataFrame([(k, line, "x", 1) for k, line in enumerate(lines)], DOCS)
+    found = remove_repeated_lines(docs, scratch()).where("removed_lines = 0").orderBy("doc_id").collect()
+    assert [r.text for r in found] == stay
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["All rights reserved.\n\n \t\nPart 1", "Part 2\n\n \t\nAll rights reserved.", "Part 1\nall rights reserved."]
     docs = spark.createDataFrame([(k, text, "x", 1) for k, text in enumerate(texts)], DOCS)
