@@ -21,15 +21,14 @@ from solvelog.operators.flatten import flatten_pages
 from solvelog.operators.joins import stored_matches
 from solvelog.operators.versions import latest_by_key
 from solvelog.plans.staging import days_with_repeats, open_staging
-from solvelog.schemas import PAGE_DDL, STAGING_COLUMNS, STAGING_SCHEMA
+from solvelog.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from solvelog.session import workspace
 from solvelog.sinks.rejects import REJECT_COLUMNS, RejectsTable, line_reject_id, row_reject_id
 from solvelog.sinks.staging import StagingTable
-from solvelog.sources.responses import decode_lines
+from solvelog.sources.responses import decode_lines, page_columns
 from solvelog.sources.tables import read_loaded, read_pages, read_response_lines
 
 
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """One row per landed line without pages ('line') or per page of a status-200 line ('page').
 
@@ -42,43 +41,32 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # line would carry a copy of the whole body.
     lined = decoded.select(
         "response_id",
+        "database_id",
         "fetched_at",
         (page_lines & F.col("has_results")).alias("_pages"),
         (page_lines & ~F.col("has_results")).alias("_malformed"),
         F.when(page_lines & ~F.col("has_results"), F.col("body")).alias("body"),
-        F.when(page_lines & F.col("has_results"), F.col("results")).alias("results"),
+        F.when(page_lines, F.col("results")).alias("results"),
     )
-    items = lined.select(
-        "response_id",
-        "fetched_at",
-        "_pages",
-        "_malformed",
-        "body",
-        F.posexplode_outer("results").alias("position", "raw_json"),
-    )
-    items = items.withColumn("_page", F.from_json(F.col("raw_json"), PAGE_DDL)).select(
-        "response_id",
-        "fetched_at",
-        "_pages",
-        "_malformed",
-        "body",
+    line_columns = ["response_id", "database_id", "fetched_at", "_pages", "_malformed", "body"]
+    items = lined.select(*line_columns, F.posexplode_outer("results").alias("position", "page")).select(
+        *line_columns,
         F.col("position").cast("int").alias("position"),
-        "raw_json",
-        "_page.*",
-    )
-    flat = flatten_pages(
-        items, "response_id", "fetched_at", "_pages", "_malformed", "body", "position", "raw_json", "last_edited_time"
+        "page",
+        *page_columns(),
     )
+    flat = flatten_pages(items, *line_columns, "position", "page", "last_edited_time")
     is_page = F.col("_pages") & F.col("position").isNotNull()
     reason = F.when(is_page, reject_reason()).when(F.col("_malformed"), F.lit(MALFORMED_RESPONSE))
     return flat.select(
         F.when(is_page, "page").otherwise("line").alias("kind"),
         "response_id",
+        "database_id",
         "position",
         "fetched_at",
         "last_edited_time",
         reason.alias("reject_reason"),
-        F.when(is_page & reason.isNotNull(), F.col("raw_json"))
+        F.when(is_page & reason.isNotNull(), F.to_json("page"))
         .when(F.col("_malformed"), F.col("body"))
         .alias("raw_json"),
         *STAGING_COLUMNS,
@@ -93,12 +81,14 @@ def classify_page_rows(pages: DataFrame) -> DataFrame:
         ),
         "fetched_at",
         "last_edited_time",
+        "parent",
         "_raw",
     )
     reason = reject_reason()
     return flat.select(
         F.lit("page").alias("kind"),
         F.lit(None).cast("bigint").alias("response_id"),
+        F.col("parent.database_id").alias("database_id"),
         F.lit(None).cast("int").alias("position"),
         "fetched_at",
         "last_edited_time",

@@ -18,11 +18,6 @@ PAGE_DDL = (
     f"properties struct<{PAGE_PROPERTIES_DDL}>, url string"
 )
 
-# A response body: each element of results is kept as its own JSON text so that a bad page
-# can be rejected alone, with its raw text. All fields are read as text first, so that one of an
-# unexpected type doesn't cost the others. `_corrupt_record` receives a body that is not a JSON object.
-RESPONSE_BODY_DDL = "results string, has_more string, next_cursor string, _corrupt_record string"
-
 # One landed response line.
 RESPONSE_LINE_SCHEMA = T.StructType(
     [

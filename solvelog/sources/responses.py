@@ -1,58 +1,92 @@
 """Decoding of landed API response lines.
 
-A body is parsed with a fixed schema in which each element of `results` stays JSON text;
-each page is then parsed on its own with the page schema. A bad page can thus be rejected alone
-and keep its raw text, and a body that is not a JSON object lands in `_corrupt_record`.
+Each body is parsed once, into a VARIANT value, and everything else is read out of that value. Each
+page stays a value of its own, so that a bad page can be rejected alone and keep its JSON.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solvelog.schemas import PAGE_DDL, RESPONSE_BODY_DDL
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+def _with_body(lines: DataFrame) -> DataFrame:
+    """Adds _body: the JSON values in the body's text, as one array; null if it isn't JSON.
+
+    The brackets make text before or after an object an error, or a second value. An object may
+    repeat a key; the last of its values counts."""
+    session = lines.sparkSession
+    before = session.conf.get(REPEATED_KEYS, None)
+    session.conf.set(REPEATED_KEYS, "true")
+    try:
+        return lines.withColumn("_body", F.expr("try_parse_json(concat('[', body, ']'))"))
+    finally:
+        session.conf.unset(REPEATED_KEYS) if before is None else session.conf.set(REPEATED_KEYS, before)
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
-    """Adds parses_object, has_results, results (array of page JSON text), has_more, next_cursor.
+    """Adds parses_object, has_results, results (an array of pages), has_more, next_cursor.
 
-    parses_object: the body is a JSON object (error bodies are; empty or truncated ones are not).
-    has_results: it is an object with a `results` array.
+    parses_object: the body is a JSON object and nothing else (error bodies are; empty or truncated
+    ones are not). has_results: it is one with an array `results`.
     """
-    whole = F.col("body").rlike(r"\}\s*\z")  # text after the object makes it no JSON
-    parsed = F.when(whole, F.from_json(F.col("body"), RESPONSE_BODY_DDL, _JSON_OPTIONS))
-    r = F.col("_parsed")
-    listed = F.when(r["results"].startswith("["), F.from_json(r["results"], "array<string>"))
-    more = F.when(r["has_more"] == "true", True).when(r["has_more"] == "false", False)
-    return (
-        lines.withColumn("_parsed", parsed)
-        .withColumn("parses_object", r.isNotNull() & r["_corrupt_record"].isNull())
-        .withColumn("results", F.when(F.col("parses_object"), listed))
-        .withColumn("has_results", F.col("parses_object") & F.col("results").isNotNull())
-        .withColumn("has_more", F.when(F.col("parses_object"), more))
-        .withColumn("next_cursor", F.when(F.col("parses_object"), r["next_cursor"]))
-        .drop("_parsed")
+
+    def field(path: str, kind: str) -> Column:
+        return F.try_variant_get(F.col("_body"), path, kind)
+
+    one_object = F.schema_of_variant(field("$[0]", "variant")).startswith("OBJECT") & field("$[1]", "variant").isNull()
+    more = field("$[0].has_more", "string")
+    found = F.struct(
+        F.coalesce(one_object, F.lit(False)).alias("parses_object"),
+        field("$[0].results", "array<variant>").alias("results"),
+        F.when(more == "true", True).when(more == "false", False).alias("has_more"),
+        field("$[0].next_cursor", "string").alias("next_cursor"),
+    )
+    # As generated columns, these can be filtered on without parsing the body again for each filter.
+    decoded = _with_body(lines).select(*lines.columns, F.inline(F.array(found)))
+    for name in ("results", "has_more", "next_cursor"):
+        decoded = decoded.withColumn(name, F.when(F.col("parses_object"), F.col(name)))
+    return decoded.withColumn("has_results", F.col("results").isNotNull())
+
+
+def page_columns(page: str = "page") -> list[Column]:
+    """The columns of a tracker page (schemas.PAGE_DDL) from its JSON value; what is missing or of
+    another kind is null."""
+
+    def text(path: str) -> Column:
+        return F.try_variant_get(F.col(page), f"$.{path}", "string")
+
+    def choice(name: str, kind: str = "select") -> Column:
+        return F.struct(F.struct(text(f"properties.{name}.{kind}.name").alias("name")).alias(kind)).alias(name)
+
+    title = F.struct(F.struct(text("properties.Questions.title[0].text.content").alias("content")).alias("text"))
+    tags = F.try_variant_get(F.col(page), "$.properties.Company.multi_select", "array<variant>")
+    names = F.transform(tags, lambda tag: F.struct(F.try_variant_get(tag, "$.name", "string").alias("name")))
+    properties = F.struct(
+        F.struct(F.array(title).alias("title")).alias("Questions"),
+        choice("Difficulty"),
+        choice("Platform"),
+        F.struct(names.alias("multi_select")).alias("Company"),
+        choice("question_type"),
+        F.struct(text("properties.question_link.url").alias("url")).alias("question_link"),
+        choice("Status", "status"),
     )
+    parent = F.struct(text("parent.type").alias("type"), text("parent.database_id").alias("database_id"))
+    return [
+        text("id").alias("id"),
+        text("created_time").alias("created_time"),
+        text("last_edited_time").alias("last_edited_time"),
+        parent.alias("parent"),
+        properties.alias("properties"),
+        text("url").alias("url"),
+    ]
 
 
 def response_pages(decoded: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of `results` (0-based `position`), repeats kept, with the page parsed
-    into the page struct columns (id, created_time, last_edited_time, parent, properties, url)
-    and its text in `raw_json`. Lines without a results array give no rows."""
-    # Filtering on the position, not on the parsed body, keeps the parse from being repeated.
-    exploded = decoded.select(*keep, F.posexplode_outer("results").alias("position", "raw_json"))
-    exploded = exploded.where(F.col("position").isNotNull())
-    page = F.from_json(F.col("raw_json"), PAGE_DDL)
-    return exploded.withColumn("_page", page).select(
-        *keep,
-        F.col("position").cast("int").alias("position"),
-        "raw_json",
-        F.col("_page.id").alias("id"),
-        F.col("_page.created_time").alias("created_time"),
-        F.col("_page.last_edited_time").alias("last_edited_time"),
-        F.col("_page.parent").alias("parent"),
-        F.col("_page.properties").alias("properties"),
-        F.col("_page.url").alias("url"),
+    """One row per element of `results` (0-based `position`), repeats kept, with the page's columns.
+    Lines without a results array give no rows."""
+    return decoded.select(*keep, F.posexplode("results").alias("position", "page")).select(
+        *keep, F.col("position").cast("int").alias("position"), *page_columns()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from solvelog.functions.pages import parse_created
 from solvelog.operators.filters import created_after, date_after
 from solvelog.operators.rollups import count_by, count_by_tag, daily_counts
+from solvelog.plans import responses
 from solvelog.plans.facts import activity_rollup, company_counts, top10_companies
 from solvelog.plans.loads import classify_lines, load_pages
 from solvelog.schemas import FACT_SCHEMA, RESPONSE_LINE_SCHEMA, STAGING_SCHEMA
@@ -191,3 +192,27 @@ def test_streams_read_a_folder_like_a_file(spark, sf_small):
         table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
     one, many = (sorted(map(str, stream_company_totals(spark, d).collect())) for d in (sf_small, folder))
     assert one == many
+
+
+def test_only_one_object_with_an_array_of_results_counts(spark):
+    """Bodies made up for the test, each wrong in one way."""
+    bodies = {
+        '{"results":[{"id":"a"}]} junk}': (False, False),
+        '{"results":[{"id":"a"}]}, {"results":[]}': (False, False),
+        '[{"results":[{"id":"a"}]}]': (False, False),
+        '{"results":"[{}]"}': (True, False),
+        '{"results":null}': (True, False),
+        '{"results":[{"id":"a","id":"b"}],"results":[]}': (True, True),
+        '  {"results":[null, 3, "text", {"properties":"text"}]}\n': (True, True),
+        "null": (False, False),
+        "": (False, False),
+    }
+    lines = spark.createDataFrame([(body,) for body in bodies] + [(None,)], "body string")
+    found = {r.body: (r.parses_object, r.has_results) for r in decode_lines(lines).collect()}
+    assert found == bodies | {None: (False, False)}
+
+
+def test_bodies_are_parsed_once(spark, sf_small):
+    for job in (responses.decode_responses, responses.response_status_summary, responses.cursor_chain_gaps):
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
