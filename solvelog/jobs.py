@@ -6,14 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solvelog.plans import analytics, facts, history, loads, pages, responses, staging, totals
+from solvelog.plans import analytics, facts, history, loads, pages, refresh, responses, runs, staging, totals
 from solvelog.streaming import counters, ingest, quarantine, sessions, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    modules = [facts, staging, totals, pages, responses, loads, analytics, history, counters, ingest, quarantine,
+    modules = [facts, staging, totals, pages, responses, loads, runs, refresh, analytics, history, counters, ingest, quarantine,
                windows, sessions]
     jobs: dict[str, Job] = {}
     for module in modules:

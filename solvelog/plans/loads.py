@@ -28,6 +28,9 @@ from solvelog.sinks.staging import StagingTable
 from solvelog.sources.responses import decode_lines, page_columns
 from solvelog.sources.tables import read_loaded, read_pages, read_response_lines
 
+# What decides which of several copies of a page is the newest one.
+NEWEST = ["last_edited_time", "fetched_at", "response_id", "position"]
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """One row per landed line without pages ('line') or per page of a status-200 line ('page').
@@ -116,13 +119,8 @@ def classified_rejects(classified: DataFrame) -> DataFrame:
 
 
 def newest_valid_by_key(valid: DataFrame) -> DataFrame:
-    """One row per page key: the copy with the latest last_edited_time, then fetched_at."""
-    return latest_by_key(
-        valid.withColumn("key", page_key()),
-        "key",
-        ["last_edited_time", "fetched_at"],
-        STAGING_COLUMNS,
-    )
+    """One row per page key: the copy with the latest last_edited_time, then fetched_at, then the last landed."""
+    return latest_by_key(valid.withColumn("key", page_key()), "key", NEWEST, STAGING_COLUMNS)
 
 
 @dataclass

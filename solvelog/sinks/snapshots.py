@@ -3,6 +3,9 @@
 Each update writes a whole new folder `v=<version>-<attempt>`; the newest folder holding a
 _SUCCESS marker is the current table. Writing version n twice is detected and skipped, which
 makes a replayed stream batch harmless, and an unfinished attempt is simply never read.
+
+A table may also be all of its versions together, each adding rows: then a version's rows and the record
+that it was added appear in one step.
 """
 
 from __future__ import annotations
@@ -10,16 +13,18 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from solvelog import storage
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def _attempts(self) -> dict[int, list[str]]:
         """Snapshot folders by version, from one listing (completeness not checked yet)."""
@@ -72,12 +77,22 @@ class SnapshotTable:
             name = self._complete(self._attempts().get(version, []))
         if name is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}").select(*self.schema.fieldNames())
+
+    def read_all(self, after: int | None = None) -> DataFrame:
+        """The rows of every complete version (after the given one), with their `version`."""
+        names = self.complete_versions(after=after).values()
+        if not names:
+            return self.spark.createDataFrame([], self.schema).withColumn("version", F.lit(0).cast("long"))
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path)
+        version = F.substring_index("v", "-", 1).cast("long").alias("version")
+        return rows.parquet(*[f"{self.path}/{name}" for name in names]).select(*self.schema.fieldNames(), version)
 
     def write(self, rows: DataFrame, version: int) -> bool:
         """Store `rows` as `version`; False when that version is complete already."""
         if self.has(version):
             return False
         folder = f"{self.path}/v={version:020d}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(folder)
+        writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
+        (writer.partitionBy(*self.partition_by) if self.partition_by else writer).parquet(folder)
         return True

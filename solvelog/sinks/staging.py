@@ -21,6 +21,15 @@ from solvelog.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
+def spread_by_day(rows: DataFrame, key: str) -> DataFrame:
+    """Rows arranged for writing by day: few tasks write to one day, but a hot day has several."""
+    # An explicit task count: adaptive execution would otherwise merge a small batch into
+    # one task, which then writes every day's file alone (file count, not bytes, is the cost).
+    setting = rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    tasks = int(setting) if setting.isdigit() else 200
+    return rows.repartitionByRange(tasks, F.col("created_date"), F.col(key))
+
+
 class StagingTable:
     """Staging rows under `path`, and before them those of `base`, an earlier table that is read in
     place and never written."""
@@ -144,12 +153,8 @@ class StagingTable:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
 
     def _write(self, rows: DataFrame, mode: str, dynamic: bool = False, path: str | None = None) -> None:
-        # An explicit task count: adaptive execution would otherwise merge a small batch into
-        # one task, which then writes every day's file alone (file count, not bytes, is the cost).
-        setting = self.spark.conf.get("spark.sql.shuffle.partitions", "200")
-        tasks = int(setting) if setting.isdigit() else 200
         writer = (
-            rows.repartitionByRange(tasks, F.col("created_date"), F.col("page_id"))
+            spread_by_day(rows, "page_id")
             .write.mode(mode)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy("created_date")

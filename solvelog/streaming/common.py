@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,26 @@ from solvelog.sources.tables import table_path
 from solvelog.storage import is_folder
 
 
+# Keeps a stream's state on disk, without setting aside space for each of its many small parts.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk, so it can outgrow the executors' memory."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    for name, value in DISK_STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stream_files(
     spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None, max_files: int | None = None
 ) -> DataFrame:

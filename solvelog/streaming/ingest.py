@@ -1,183 +1,112 @@
 """Streaming ingest of landed API response lines into the staging table.
 
-There is no date bound: a page created long before the newest loaded day is loaded too. Keys
-that staging held before the stream started are never loaded again, and across micro-batches
-the newest version of a key wins (latest last_edited_time, then fetched_at), replacing the row
-an earlier batch wrote.
-
-Every batch goes through two recorded phases, so a crash at any point followed by a replay of
-the same batch id neither loses nor repeats rows:
-
-1. decide: classify the pages, record rejects (once each, by id), pick each key's newest copy,
-   drop keys whose earlier stream version is as new, drop keys staging held before the stream
-   (recorded once at the first start in a key index bucketed by key hash, so a batch reads only
-   the buckets of its own keys), and store the accepted rows in the ledger as snapshot
-   <batch id>;
-2. apply: rewrite the day partitions touched by the accepted rows (the new rows' days and the
-   days of the versions they replace) and mark the batch done.
+There is no date bound: a page created long before the newest loaded day is loaded too. Pages that
+staging held before the stream started are never loaded again, and of several versions of a page the
+newest counts (latest last_edited_time, then fetched_at).
+
+What has been seen of each page is kept in the stream's own state on disk, keyed by page: its newest
+version, and whether staging held it before. A batch thus looks up only its own pages. It appends the
+pages that are new or have a newer version, and never reads or rewrites what earlier batches loaded;
+readers skip the few rows that a later batch replaced. Rejected lines and pages pass through the same
+state, which lets each through once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from solvelog.functions.pages import page_key
-from solvelog.operators.versions import latest_by_key
-from solvelog.plans.loads import LANDED_FLAT_CTE, STAGING_SELECT, classify_lines, classified_rejects
-from solvelog.plans.staging import open_staging
+from solvelog.plans.loads import LANDED_FLAT_CTE, NEWEST, STAGING_SELECT, classified_rejects, classify_lines
 from solvelog.schemas import RESPONSE_LINE_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
-from solvelog.sinks.keyindex import KeyIndex
-from solvelog.sinks.rejects import RejectsTable
+from solvelog.session import workspace
+from solvelog.sinks.rejects import REJECT_COLUMNS, REJECTS_SCHEMA
 from solvelog.sinks.snapshots import SnapshotTable
-from solvelog.sinks.staging import StagingTable
-from solvelog.streaming.common import run_batches, stream_table
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("last_edited_time", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("replaced_date", T.DateType()),
-        *STAGING_SCHEMA.fields,
-    ]
-)
-DONE_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
-
+from solvelog.sinks.staging import spread_by_day
+from solvelog.streaming.common import run_batches, state_on_disk, stream_table
 
-# A compacted copy of the ledger (newest row per key) is written every this many batches, so a
-# batch reads one compacted snapshot plus a bounded number of newer batch records.
-COMPACT_EVERY = 16
+ADDED_SCHEMA = T.StructType(
+    [T.StructField("key", T.StringType()), T.StructField("replaces", T.BooleanType()), *STAGING_SCHEMA.fields]
+)
 
 
-class IngestState:
-    """The stream's own records, kept in one folder with its checkpoint."""
+class IngestedPages:
+    """What the stream has loaded and rejected, in one folder with its checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ledger = SnapshotTable(spark, f"{self.root}/ledger", LEDGER_SCHEMA)
-        self.compacted = SnapshotTable(spark, f"{self.root}/compacted", LEDGER_SCHEMA)
-        self.done = SnapshotTable(spark, f"{self.root}/done", DONE_SCHEMA)
-        self.baseline = KeyIndex(spark, f"{self.root}/baseline")
-        self.checkpoint = f"{self.root}/checkpoint"
-
-    def ensure_baseline(self, staging: StagingTable) -> None:
-        """Record, once, the keys staging held before the stream wrote anything: staging's keys
-        minus those the stream itself has written (none at the first start)."""
-        if self.baseline.complete():
-            return
-        keys = staging.read().select(page_key().alias("key"))
-        own = self.loaded().select("key")
-        self.baseline.build(keys.join(own, "key", "left_anti"))
-
-    def _sources(self, before: int | None) -> tuple[int | None, list[str]]:
-        """The newest compacted snapshot before `before` and the batch records after it."""
-        compact = self.compacted.latest(before=before)
-        base = compact[0] if compact else None
-        paths = [f"{self.compacted.path}/{compact[1]}"] if compact else []
-        for _, name in sorted(self.ledger.complete_versions(after=base, before=before).items()):
-            paths.append(f"{self.ledger.path}/{name}")
-        return base, paths
-
-    def loaded(self, before: int | None = None) -> DataFrame:
-        """Per key, the version the stream holds in staging: its newest accepted row (from the
-        newest compacted snapshot and the batch records after it, all before `before`)."""
-        _, paths = self._sources(before)
-        if not paths:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
-        return latest_by_key(rows, "key", ["batch_id"], [f.name for f in LEDGER_SCHEMA.fields])
-
-    def compact(self, batch_id: int) -> None:
-        """Write the compacted ledger as of `batch_id` once enough batch records piled up."""
-        base, paths = self._sources(batch_id + 1)
-        if len(paths) - (1 if base is not None else 0) >= COMPACT_EVERY:
-            self.compacted.write(self.loaded(before=batch_id + 1), batch_id)
-
-
-def decide(state: IngestState, staging: StagingTable, rejects: RejectsTable, batch: DataFrame, batch_id: int) -> None:
-    folder = f"{state.root}/classified/{batch_id}-{uuid.uuid4().hex}"
-    classify_lines(batch).write.mode("errorifexists").parquet(folder)
-    classified = state.spark.read.parquet(folder)
-    rejects.add(classified_rejects(classified))
-    valid = classified.where((F.col("kind") == "page") & F.col("reject_reason").isNull()).withColumn("key", page_key())
-    order = ["last_edited_time", "fetched_at"]
-    candidates = latest_by_key(valid, "key", order, [*order, *STAGING_COLUMNS])
-    prior = state.loaded(before=batch_id).select(
-        "key",
-        F.col("last_edited_time").alias("p_edit"),
-        F.col("fetched_at").alias("p_fetch"),
-        F.col("created_date").alias("p_date"),
-    )
-    c = candidates.join(prior, "key", "left")
-    newer = c.where(
-        F.col("p_date").isNull()
-        | (F.struct("last_edited_time", "fetched_at") > F.struct(F.col("p_edit"), F.col("p_fetch")))
+        self.added = SnapshotTable(spark, f"{root}/staging", ADDED_SCHEMA, ("created_date",))
+        self.rejected = SnapshotTable(spark, f"{root}/rejects", REJECTS_SCHEMA)
+        self.checkpoint = f"{root}/checkpoint"
+
+    def read(self) -> DataFrame:
+        """The staging rows that the stream added: each page once, in its newest version."""
+        rows = self.added.read_all()
+        newer = rows.where("replaces").groupBy("key").agg(F.max("version").alias("since"))
+        current = rows.join(newer, "key", "left").where("since is null or version = since")
+        return current.select(*STAGING_COLUMNS)
+
+    def rejects(self) -> DataFrame:
+        return self.rejected.read_all().drop("version")
+
+    def keep(self, changed: DataFrame, batch_id: int) -> None:
+        """Store a batch; a repeated one is the same and is skipped."""
+        changed = changed.persist()
+        try:
+            pages = changed.where("key is not null and not stored")
+            self.added.write(spread_by_day(pages.select("key", "replaces", "page.*"), "key"), batch_id)
+            self.rejected.write(changed.where("reject is not null").select("reject.*"), batch_id)
+        finally:
+            changed.unpersist()
+
+
+def changed_pages(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Streams of landed lines and of earlier staging rows -> in each batch, the pages and rejects that it
+    brings: key, page, reject, stored (staging held it before), replaces (an earlier batch loaded it)."""
+    now = F.current_timestamp()  # one value per batch, also when the batch is repeated
+    page, reject = F.struct(*STAGING_COLUMNS), F.struct(*REJECT_COLUMNS)
+    classified = classify_lines(lines).withColumn("key", page_key())
+    rejects = classified_rejects(classified)
+    order = T.StructType.fromDDL("last_edited_time string, fetched_at timestamp, response_id long, position int")
+    nothing = {"page": STAGING_SCHEMA, "reject": REJECTS_SCHEMA, "version": order}
+
+    def arrived(rows: DataFrame, **columns) -> DataFrame:
+        missing = {name: F.lit(None).cast(kind) for name, kind in nothing.items()}
+        found = {"key": F.lit(None).cast("string"), "reject_id": F.lit(None).cast("string"), **missing, **columns}
+        return rows.select(*[column.alias(name) for name, column in found.items()])
+
+    valid = classified.where("kind = 'page' and reject_reason is null")
+    seen = arrived(valid, key=F.col("key"), page=page, version=F.struct(*NEWEST))
+    seen = seen.union(arrived(rejects, reject_id=F.col("reject_id"), reject=reject))
+    seen = seen.withColumn("stored", F.lit(False)).union(
+        arrived(earlier.withColumn("key", page_key()).where("key is not null"), key=F.col("key")).withColumn("stored", F.lit(True))
     )
-    fresh = newer.where(F.col("p_date").isNull())
-    state.ensure_baseline(staging)
-    baseline = state.baseline.matches(fresh)
-    accepted = newer.join(baseline, "key", "left_anti").select(
-        "key",
-        "last_edited_time",
-        "fetched_at",
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.col("p_date").alias("replaced_date"),
-        *STAGING_COLUMNS,
+    newest = F.max_by(F.struct("page", "reject", "at"), F.struct("version", -F.unix_micros("at")))
+    state = seen.withColumn("at", now).groupBy("key", "reject_id").agg(
+        newest.alias("newest"), F.max("stored").alias("stored"), F.min("at").alias("first"), F.max("at").alias("last")
     )
-    state.ledger.write(accepted, batch_id)
-
-
-def apply(state: IngestState, staging: StagingTable, batch_id: int) -> None:
-    rows = state.ledger.read(batch_id)
-    if not rows.isEmpty():
-        touched = rows.select("created_date").union(rows.select(F.col("replaced_date").alias("created_date")))
-        days = [r[0] for r in touched.where(F.col("created_date").isNotNull()).distinct().collect()]
-        current = (
-            staging.read_days(days)
-            .withColumn("key", page_key())
-            .join(rows.select("key"), "key", "left_anti")
-            .select(*STAGING_COLUMNS)
-        )
-        staging.replace_partitions(
-            current.unionByName(rows.select(*STAGING_COLUMNS)), f"{state.root}/scratch", days=days
-        )
-    state.done.write(state.spark.createDataFrame([(batch_id,)], DONE_SCHEMA), batch_id)
-    state.compact(batch_id)
-
-
-def start_ingest(
-    lines: DataFrame, staging: StagingTable, rejects: RejectsTable, state: IngestState, available_now: bool = True
-) -> StreamingQuery:
-    """Keep `staging` loaded from a stream of landed response lines."""
-
-    state.ensure_baseline(staging)
+    # What came in this batch carries its time. Other times are only ever compared for being different.
+    came_now = F.col("newest.at") == now
+    before = (F.col("first") != now) | (F.col("last") != now)
+    return state.where(came_now).select("key", "newest.page", "newest.reject", "stored", before.alias("replaces"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if state.done.has(batch_id):
-            return
-        if not state.ledger.has(batch_id):
-            decide(state, staging, rejects, batch, batch_id)
-        apply(state, staging, batch_id)
 
-    return run_batches(lines, process, state.checkpoint, available_now=available_now)
+def start_ingest(lines: DataFrame, earlier: DataFrame, pages: IngestedPages, available_now: bool = True) -> StreamingQuery:
+    """Keep `pages` loaded from a stream of landed response lines. `earlier` is a stream of the staging rows
+    from before; it must come whole in the first batch."""
+    with state_on_disk(lines.sparkSession):
+        return run_batches(changed_pages(lines, earlier), pages.keep, pages.checkpoint, "update", available_now)
 
 
 def stream_question_ingest(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """The rows the stream added to staging: one per page key new to staging, its newest copy. With a
     lasting `home` folder, a later run reads only the lines landed since."""
-    staging, root = open_staging(spark, data_dir, "stream_question_ingest", home)
-    state = IngestState(spark, f"{root}/ingest")
-    rejects = RejectsTable(spark, f"{root}/rejects")
+    pages = IngestedPages(spark, home or workspace(spark, "stream_question_ingest"))
     lines = stream_table(spark, data_dir, "api_responses", RESPONSE_LINE_SCHEMA)
-    start_ingest(lines, staging, rejects, state).awaitTermination()
-    return state.loaded().select(*STAGING_COLUMNS)
+    earlier = stream_table(spark, data_dir, "loaded_questions", STAGING_SCHEMA)
+    start_ingest(lines, earlier, pages).awaitTermination()
+    return pages.read()
 
 
 STREAM_QUESTION_INGEST_SQL = f"""WITH {LANDED_FLAT_CTE},

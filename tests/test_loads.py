@@ -183,20 +183,3 @@ def test_upsert_empties_a_day_whose_only_page_moved(spark):
     upsert_pages(spark, newer, staging, f"{root}/u1")
     got = sorted((r.page_id, r.question_title, str(r.created_date)) for r in staging.read().collect())
     assert got == [("p1", "Q2", "2024-01-03"), ("p2", "Q", "2024-01-02")]
-
-
-def test_key_index_reads_only_the_batch_buckets(spark):
-    from solvelog.sinks.keyindex import KeyIndex
-
-    index = KeyIndex(spark, f"{scratch()}/index", buckets=32)
-    stored = spark.createDataFrame([(f"k{i}",) for i in range(500)] + [(None,), ("k1",)], "key string")
-    index.build(stored)
-    assert index.complete()
-    index.build(stored)
-    batch = spark.createDataFrame([("k1",), ("k2",), ("k2",), ("zz",), (None,)], "key string")
-    got = index.matches(batch)
-    assert sorted(r.key for r in got.collect()) == ["k1", "k2"]
-    wanted = {r[0] for r in batch.where("key is not null").select(index.bucket(F.col("key"))).collect()}
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [bucket#" in plan and " IN (" in plan
-    assert len(wanted) <= 3

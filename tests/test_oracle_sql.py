@@ -15,6 +15,8 @@ MODULES = [
     "solvelog.plans.pages",
     "solvelog.plans.responses",
     "solvelog.plans.loads",
+    "solvelog.plans.runs",
+    "solvelog.plans.refresh",
     "solvelog.plans.analytics",
     "solvelog.plans.history",
     "solvelog.streaming.counters",
