@@ -37,28 +37,32 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: list[bytes | None], beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in a row, or of their first `beginning` bytes, and how many words each
-    text has."""
-    data = np.frombuffer(b"\n".join([text or b"" for text in texts]) + b"\n", np.uint8)
-    ends = np.cumsum([len(text or b"") + 1 for text in texts])
-    gaps = np.flatnonzero(SPACE[data])
-    found, starts_at, start = [], [], 0
+def words_in(data: np.ndarray, gap: np.ndarray = SPACE, beginning: int | None = None) -> tuple[np.ndarray, ...]:
+    """The hashes, starts and ends of all words in text that ends in a gap. `gap` tells for each byte whether
+    it stands between words; only the first `beginning` bytes of a word are hashed."""
+    gaps = np.flatnonzero(gap[data])
+    found, start = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while start < len(data):
-        stop = int(gaps[min(np.searchsorted(gaps, start + CHUNK), len(gaps) - 1)]) + 1  # after a white space
+        stop = int(gaps[min(np.searchsorted(gaps, start + CHUNK), len(gaps) - 1)]) + 1  # after a gap
         part = data[start:stop]
         powers, inverse = _powers(1 << max(20, int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(BYTE[part] * powers[: len(part)], out=sums[1:])
-        edges = np.flatnonzero(np.diff(SPACE[part], prepend=True))
-        first, last = edges[::2], edges[1::2]  # the part ends in white space, so words are closed
-        if beginning:
-            last = np.minimum(last, first + beginning)
-        found.append(mixed((sums[last] - sums[first]) * inverse[first]))
-        starts_at.append(first + start)
+        edges = np.flatnonzero(np.diff(gap[part], prepend=True))
+        first, last = edges[::2], edges[1::2]  # the part ends in a gap, so words are closed
+        upto = np.minimum(last, first + beginning) if beginning else last
+        found.append((mixed((sums[upto] - sums[first]) * inverse[first]), first + start, last + start))
         start = stop
-    hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
-    starts = np.concatenate(starts_at) if found else np.zeros(0, np.int64)
+    hashes, starts, ends = (np.concatenate(parts) for parts in zip(*found))
+    return hashes, starts, ends
+
+
+def word_hashes(texts: list[bytes | None], beginning: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, or of their first `beginning` bytes, and how many words each
+    text has."""
+    data = np.frombuffer(b"\n".join([text or b"" for text in texts]) + b"\n", np.uint8)
+    hashes, starts, _ = words_in(data, beginning=beginning)
+    ends = np.cumsum([len(text or b"") + 1 for text in texts])
     return hashes, np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
