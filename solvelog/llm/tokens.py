@@ -1,50 +1,71 @@
 """Token ids of whole texts, from any file of the tokenizers library.
 
 Most tokenizers with word ends drop white space, so the ids of a text are the ids of its words in
-a row. Words repeat a lot; each worker process keeps the ids of the words it has met and asks the
-library only for new ones. Where the tokenizer sets letters apart from the full stop or comma after
-them, or ignores case, forms of a word that differ in these share one call. Tokenizers that treat
+a row. Words repeat a lot; each worker process keeps the ids of words it has met lately and asks the
+library only for others. Where the tokenizer sets letters apart from the marks after them, or
+ignores case, forms of a word that differ in these share one call. Tokenizers that treat
 white space as text encode each text whole.
 """
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 from functools import lru_cache
+from struct import pack
 from unicodedata import normalize
 
-import numpy as np
-
 #: Bytes of text whose words are looked up together.
 GROUP_BYTES = 1 << 20
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: The letters of western and central European languages.
+LETTERS = "".join(c for c in map(chr, range(0x41, 0x180)) if c.isalpha() and len(c.lower()) == 1 and normalize("NFKC", c) == c)
+MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class TextEncoder:
     """Texts (UTF-8) to ids, given as little-endian unsigned 32-bit integers with `end_id` last."""
 
-    def __init__(self, path: str, end_id: int, most_words: int = 500_000):
+    def __init__(self, path: str, end_id: int, most_words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._end = np.array([end_id], "<u4").tobytes()
-        self._words: dict[bytes, bytes] = {}
+        self._end = pack("<I", end_id)
+        # Words met since the newer table was begun, and in the table before. A word that comes up again
+        # moves to the newer one; the others go with the older one, so the memory for both is bounded.
+        self._newer: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._most_words = most_words
         alone = self._encode([b"one", b"two"])
         self._by_word = self._encode([b" one \n\ttwo "]) == [b"".join(alone)]
-        split = self._tokenizer.pre_tokenizer
-        self._marks = "".join(mark for mark in ".," if split and len(split.pre_tokenize_str(f"one{mark}")) == 2)
-        self._ignores_case = self._encode([b"ONE", b"Two"]) == alone
-        # Plain lower-case words pass the first steps unchanged, so they can do without them.
-        self._plain = self._tokenizer
-        if split and self._ignores_case and split.pre_tokenize_str(LETTERS) == [(LETTERS, (0, len(LETTERS)))]:
-            self._plain = Tokenizer.from_file(path)
-            self._plain.normalizer = normalizers.Sequence([])
-            self._plain.pre_tokenizer = pre_tokenizers.Sequence([])
+        # Words of LETTERS can skip the tokenizer's first steps, if these turn letter after letter into
+        # others and split nothing.
+        self._letters: dict[int, str] = {}
+        self._split = self._tokenizer.pre_tokenizer
+        normal = self._tokenizer.normalizer.normalize_str if self._tokenizer.normalizer else str
+        self._first_steps = lambda text: [piece for piece, _ in self._split.pre_tokenize_str(normal(text))]
+        if self._by_word and self._split:
+            each = [self._first_steps(letter) for letter in LETTERS]
+            if all(len(pieces) == 1 for pieces in each) and self._first_steps(LETTERS) == ["".join(p for p, in each)]:
+                self._letters = {ord(letter): piece for letter, (piece,) in zip(LETTERS, each)}
+        self._only_letters = re.compile(f"[{LETTERS}]+").fullmatch
+        self._rest = Tokenizer.from_file(path)
+        self._rest.normalizer = normalizers.Sequence([])
+        self._rest.pre_tokenizer = pre_tokenizers.Sequence([])
+        self._marks: dict[str, bytes | None] = {"": b""}
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """One item per text; a null text counts as empty."""
+        collects = gc.isenabled()
+        gc.disable()  # nothing here needs it, and it would go through all words time and again
+        try:
+            return self._all(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _all(self, texts: list[bytes | None]) -> list[bytes]:
         texts = [text or b"" for text in texts]
         if not self._by_word:
             return [ids + self._end for ids in self._encode(texts)]
@@ -60,35 +81,62 @@ class TextEncoder:
         return out + self._join(group)
 
     def _join(self, group: list[list[bytes]]) -> list[bytes]:
-        words = set().union(*group)
-        new = [word for word in words if word not in self._words]
-        if len(self._words) + len(new) > self._most_words:  # bounds the worker's memory
-            self._words.clear()
-            new = list(words)
-        self._learn(new)
-        ids_of = self._words.__getitem__
+        here: dict[bytes, bytes] = {}
+        found: dict[bytes, bytes] = {}
+        new = []
+        newer, older = self._newer.get, self._older.get
+        for word in set().union(*group):
+            if ids := newer(word):
+                here[word] = ids
+            elif ids := older(word):
+                found[word] = ids
+            else:
+                new.append(word)
+        found |= self._learn(new)
+        if len(self._newer) + len(found) > self._most_words:
+            self._older, self._newer = self._newer, {}
+        self._newer |= found
+        here |= found
+        ids_of = here.__getitem__
         return [b"".join(map(ids_of, words)) + self._end for words in group]
 
-    def _learn(self, new: list[bytes]) -> None:
-        parts = []
+    def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of new words."""
+        if not self._letters:
+            return dict(zip(new, self._encode(new)))
+        traced: list[tuple[bytes, str, bytes]] = []
+        others, stems = [], set()
         for word in new:
-            stem, mark = word.decode(), ""
-            if stem[-1] in self._marks and normalize("NFC", stem[:-1]).lower().isalpha():
-                stem, mark = stem[:-1], stem[-1]
-            if self._ignores_case and stem.isascii() and stem.isalpha():
-                stem = stem.lower()
-            parts.append((stem.encode(), mark.encode()))
-        known = self._words
-        unknown = {part for pair in parts for part in pair if part not in known}
-        plain = [part for part in unknown if part.isalpha() and part.islower()]
-        others = list(unknown.difference(plain))
-        known.update(zip(plain, self._encode(plain, self._plain)))
-        known.update(zip(others, self._encode(others)))
-        known.update((word, known[stem] + known[mark]) for word, (stem, mark) in zip(new, parts))
-
-    def _encode(self, texts: list[bytes], tokenizer=None) -> list[bytes]:
-        found = (tokenizer or self._tokenizer).encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+            text = word.decode()
+            stem = text.rstrip(MARKS)
+            marks = self._marks_alone(text[len(stem) :])
+            if marks is None or not self._only_letters(stem):
+                others.append(word)
+                continue
+            stem = stem.translate(self._letters)
+            traced.append((word, stem, marks))
+            stems.add(stem)
+        # Only plain stems are words that a text could hold as they are.
+        known = {stem: self._newer.get(stem.encode()) for stem in stems if stem.isascii()}
+        ids = {stem: found for stem, found in known.items() if found}
+        unknown = list(stems - ids.keys())
+        ids.update(zip(unknown, self._encode(unknown, self._rest)))
+        found = dict(zip(others, self._encode(others)))
+        found.update((word, ids[stem] + marks) for word, stem, marks in traced)
+        return found
+
+    def _marks_alone(self, marks: str) -> bytes | None:
+        """The ids of marks after a word, if the tokenizer sets them apart from it; otherwise None."""
+        if marks not in self._marks:
+            if len(self._marks) > 10_000:
+                return None
+            apart = self._first_steps(f"one{marks}") == [*self._first_steps("one"), *self._first_steps(marks)]
+            self._marks[marks] = self._encode([marks.encode()])[0] if apart else None
+        return self._marks[marks]
+
+    def _encode(self, texts, tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self._tokenizer).encode_batch_fast([text if isinstance(text, str) else text.decode() for text in texts], add_special_tokens=False)
+        return [pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
 
 
 @lru_cache(maxsize=2)
