@@ -17,6 +17,7 @@ scores need.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -42,6 +43,18 @@ BITS = 26
 RELATION = "lang string, words binary, names array<struct<hash: bigint, word: string, n: bigint>>"
 
 
+@contextmanager
+def few_rows_at_once(spark: SparkSession, rows: int = 8) -> Iterator[None]:
+    """Within this, Python tasks get few rows at a time. The relation's rows take a megabyte each."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The hash of phrases with one more word."""
     return mixed(phrase * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -151,7 +164,7 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     # Smaller row groups than usual: a writer holds one in memory, and hashes don't compress.
     occurrences(docs).write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/occurrences")
     relation = docs.sparkSession.read.schema(RELATION).parquet(f"{folder}/occurrences")
-    names = relation.select("lang", F.inline("names")).groupBy("lang", "hash").agg(F.sum("n").alias("n"), F.min("word").alias("word"))
+    names = relation.select("lang", F.inline("names")).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
     counts = stored(names, folder, "words")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     one = counts.where(F.col("n") >= least).select("hash", "lang", F.array("word").alias("words"), "n")
@@ -159,7 +172,9 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     known = bit_map(levels[0])
     for length in range(2, longest + 1):
         found = longer_phrases(relation, length, known).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
-        found = with_hash(found.where(F.col("n") >= least))
+        with few_rows_at_once(docs.sparkSession):
+            found = stored(found.where(F.col("n") >= least), folder, f"counts-{length}")
+        found = with_hash(found)
         before = levels[-1].select(F.col("hash").alias("phrase"), "lang", F.col("words").alias("begin"))
         last = levels[0].select(F.col("hash").alias("word"), F.col("words").alias("end"))
         named = found.join(before, "phrase").join(last, "word")
