@@ -4,7 +4,8 @@ Every element of a page gets a density: its characters per tag, lowered where ma
 or tags belong to links. The element whose children's densities add up to the most is the core of the
 article. The lowest density on the way from it up to the body is a threshold: every part of the body
 that is as dense stays, and so do short parts such as headlines; what is less dense and mostly links
-is a list of links and goes. If the core lies in an <article> or <main>, only such elements stay.
+is a list of links and goes. If the core lies in an <article> or <main>, only such elements stay, with
+a headline that stands before them.
 Elements that say what they are (menus, forms, adverts, comments and the like) go beforehand, unless
 they lie around the article: a layout may be named after its sidebar, and a page may be one form.
 """
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from solvelog.sources.tables import read_table
 
-TAG = re.compile(r"""<!--(?:(?s:.)*?-->|(?s:.)*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+#: Quotes only count after an equals sign: a tag may hold an apostrophe.
+TAG = re.compile(r"""<!--(?:(?s:.)*?-->|(?s:.)*\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""")
 #: A tag that the page's end cuts off.
 CUT_OFF = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 #: Elements without content.
@@ -36,15 +38,22 @@ INLINE = frozenset(
 #: Elements that are no part of an article's text.
 OTHER = frozenset("head nav footer aside form button select dialog template svg object audio video canvas menu".split())
 ARTICLE = frozenset(("article", "main"))
-#: An article that is so many times shorter than the longest one only points to another page.
-TEASER = 10
-#: Words in class, id or role by which elements say that they are no part of the article.
-LABELS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|"
-    r"share|sharing|side-?bar|social|sponsor\w*|subscribe|toolbar)(?![a-z])"
+#: Words by which elements say that they are no part of the article, in class, role or id. The ids of headings,
+#: and of sections of an article, name their subject instead.
+LABELS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
+    "notices popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe "
+    "toolbar".split()
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Words that may stand beside these in a name; with any other word it is another name.
+BESIDE = frozenset(
+    "area articles bar block bottom box buttons container content footer form global header inner left links list main "
+    "module outer page panel policy posts primary right secondary section side site slot sticky thread top unit widget "
+    "widgets wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: An element that starts while one of these is open, closes it.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -54,15 +63,25 @@ CLOSED_BY = {
 SCOPE = frozenset("table ul ol dl article section div body html td th blockquote main".split())
 
 
+def is_label(name: str) -> bool:
+    """Whether one class, id or role says that the element is no part of the article."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())) - {""}
+    words = words - {"side", "bar"} | {"sidebar"} if {"side", "bar"} <= words else words
+    return bool(words & LABELS) and words <= LABELS | BESIDE
+
+
 class Page:
     """A page's elements in page order, with their text. Elements are numbered; 0 is the page."""
 
     def __init__(self, source: str):
         self.names, self.parents, self.in_link, self.text = [""], [-1], [False], []
         self._open = [0]
+        self._places: dict[str, list[int]] = {}  # of open elements in the list of these, by name
         self._apart: set[int] = set()  # elements that say that they are no part of the article
-        at = 0
-        while found := TAG.search(source, at):
+        at, last = 0, source.rfind(">") + 1  # no tag ends beyond that
+        if "<!--" in source[last:]:
+            last = len(source)
+        while found := TAG.search(source, at, last):
             self._add(source[at : found.start()])
             at = found.end()
             ends, name = found[1], (found[2] or "").lower()
@@ -79,9 +98,9 @@ class Page:
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(source, at)
                     at = end.end() if end else len(source)
-                    self._open.pop()
+                    self._close(name)
                 elif name in VOID:
-                    self._open.pop()
+                    self._close(name)
         self._add(CUT_OFF.sub("", source[at:]))
         self._leave_out()
 
@@ -89,25 +108,30 @@ class Page:
         if text:
             self.text.append((self._open[-1], html.unescape(text)))
 
+    def _place(self, names) -> int:
+        """The place of the innermost open element with one of these names; 0 if there is none."""
+        return max((self._places[name][-1] for name in names if self._places.get(name)), default=0)
+
+    def _leave(self, place: int) -> None:
+        """Close the open elements from this place on."""
+        for k in self._open[place:]:
+            self._places[self.names[k]].pop()
+        del self._open[place:]
+
     def _start(self, name: str) -> None:
-        closes = CLOSED_BY.get(name) or (set() if name in INLINE else {"p"})
-        for k in range(len(self._open) - 1, 0, -1):
-            inside = self.names[self._open[k]]
-            if inside in closes:
-                del self._open[k:]
-                break
-            if inside in SCOPE:
-                break
+        closes = CLOSED_BY.get(name) or (() if name in INLINE else ("p",))
+        place = self._place(closes)
+        if place and place >= self._place(SCOPE):
+            self._leave(place)
         self.names.append(name)
         self.parents.append(self._open[-1])
         self.in_link.append(name == "a" or self.in_link[self._open[-1]])
+        self._places.setdefault(name, []).append(len(self._open))
         self._open.append(len(self.names) - 1)
 
     def _close(self, name: str) -> None:
-        for k in range(len(self._open) - 1, 0, -1):
-            if self.names[self._open[k]] == name:
-                del self._open[k:]
-                return
+        if place := self._place((name,)):
+            self._leave(place)
 
     def _is_apart(self, name: str, attributes: str) -> bool:
         if name in OTHER:
@@ -115,9 +139,13 @@ class Page:
         if name in ("html", "body"):
             return False
         if name == "header":
-            return not any(self.names[k] in ARTICLE for k in self._open)
-        labels = " ".join("".join(x) for x in NAMES.findall(attributes)).lower() if attributes else ""
-        return bool(labels) and bool(LABELS.search(labels))
+            return not self._place(ARTICLE)
+        found = NAMES.findall(attributes) if attributes else ()
+        subject = name in HEADINGS or (name == "section" and self._place(("article",)))
+        return any(
+            is_label(label) for kind, *values in found if kind.lower() != "id" or not subject
+            for label in "".join(values).split()
+        )
 
     def _leave_out(self) -> None:
         """Take out the text of elements that are no part of the article."""
@@ -130,25 +158,32 @@ class Page:
             size[self.parents[k]] += size[k]
         articles = {k for k in range(count) if self.names[k] in ARTICLE and size[k]}
         articles = articles - self._apart or articles  # comments may be articles too
-        outer = [False] * count  # holds another article
-        for k in reversed(range(1, count)):
-            outer[self.parents[k]] |= outer[k] or k in articles
-        longest = max((size[k] for k in articles if not outer[k]), default=0)
-        #: Articles, without the teasers of others.
-        self.articles = {k for k in articles if TEASER * size[k] >= longest}
-        held = [int(k in self.articles) for k in range(count)]
-        around = held.copy()
-        for k in range(count - 1, 0, -1):
-            held[self.parents[k]] += held[k]
-        gone = [False] * count
+        holders = {self._article_above(self.parents[k]) for k in articles}
+        innermost = articles - holders or articles
+        around = {max(innermost, key=lambda k: (size[k], k))} if articles else set()  # the longest article
+        longest = next(iter(around), 0)
+        while around and (up := self.parents[min(around)]) > 0:
+            around.add(up)
+        gone, within = [False] * count, [not articles] * count
         for k in range(1, count):
             up = self.parents[k]
-            around[k] += around[up]
-            gone[k] = gone[up]
-            if k in self._apart and self.names[k] not in ARTICLE and not held[k]:
+            gone[k], within[k] = gone[up], within[up] or k == longest
+            if k in self._apart and k not in articles and k not in around:
                 # Long comments below a short article are most of the text too.
-                gone[k] |= 2 * size[k] <= size[0] or around[k] < len(self.articles)
+                gone[k] |= 2 * size[k] <= size[0] or not within[k] or self.names[k] in OTHER - {"form"}
+        self.articles = {k for k in articles if not gone[k]}
         self.text = [(k, text) for k, text in self.text if text is None or not gone[k]]
+        headed = {self._article_above(k) for k in range(count) if self.names[k] == "h1" and size[k]}
+        beside = {self.parents[k] for k in around} if longest and longest not in headed else set()
+        #: Headlines that stand before the article instead of in it.
+        self.headlines = {
+            k for k in range(1, longest) if self.names[k] == "h1" and self.parents[k] in beside and not gone[k] and k not in around
+        }
+
+    def _article_above(self, k: int) -> int:
+        while k > 0 and self.names[k] not in ARTICLE:
+            k = self.parents[k]
+        return k
 
 
 def densities(page: Page) -> tuple[list[float], list[float], list[int], list[int]]:
@@ -194,15 +229,16 @@ def main_text(source: str) -> str:
     inside = [k == article for k in range(len(page.names))]
     for k in range(1, len(page.names)):
         links = density[k] < threshold and 2 * link_chars[k] > chars[k] and page.names[k] not in INLINE
-        inside[k] = inside[k] or (article > 0 and k in page.articles) or (inside[page.parents[k]] and not links)
+        inside[k] = inside[k] or (article > 0 and (k in page.articles or k in page.headlines)) or (inside[page.parents[k]] and not links)
     blocks = "".join("\0" if text is None else text.replace("\0", " ") for k, text in page.text if text is None or inside[k])
     lines = (" ".join(block.split()) for block in blocks.split("\0"))
     return "\n".join(line for line in lines if line)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """pages(html, ...) with text, the main text. A null or empty html has an empty text. Other columns
-    stay; a column named text is replaced."""
+    """pages(html, ...) with text, the main text. A null or empty html has an empty text. Repeated rows each get
+    theirs; very long and malformed pages take time in proportion to their length. Other columns stay; a
+    column named text is replaced."""
     kept = [name for name in pages.columns if name not in ("text", "html")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
