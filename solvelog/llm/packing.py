@@ -184,6 +184,7 @@ def pack_documents(
                 size += sum(map(len, found)) // 4
                 if size >= block_tokens:
                     yield from block()
+        encode.forget()
         yield from block()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(pack, PIECES)

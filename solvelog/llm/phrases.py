@@ -17,7 +17,6 @@ scores need.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -25,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solvelog.llm.tables import releasing, run_folder, stored
+from solvelog.llm.tables import few_rows_at_once, releasing, run_folder, stored
 from solvelog.llm.words import mixed, words_in
 from solvelog.sources.tables import read_table
 
@@ -43,18 +42,6 @@ BITS = 26
 RELATION = "lang string, words binary, names array<struct<hash: bigint, word: string, n: bigint>>"
 
 
-@contextmanager
-def few_rows_at_once(spark: SparkSession, rows: int = 8) -> Iterator[None]:
-    """Within this, Python tasks get few rows at a time. The relation's rows take a megabyte each."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The hash of phrases with one more word."""
     return mixed(phrase * np.uint64(0x9E3779B97F4A7C15) + word)
@@ -162,7 +149,8 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     """docs(text, lang) -> all phrases of up to `longest` words with at least `least` occurrences: (lang, words,
     a), `words` being an array; and the word occurrences of each language: (lang, n)."""
     # Smaller row groups than usual: a writer holds one in memory, and hashes don't compress.
-    occurrences(docs).write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/occurrences")
+    with few_rows_at_once(docs.sparkSession, 500):
+        occurrences(docs).write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/occurrences")
     relation = docs.sparkSession.read.schema(RELATION).parquet(f"{folder}/occurrences")
     names = relation.select("lang", F.inline("names")).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
     counts = stored(names, folder, "words")
@@ -172,7 +160,7 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     known = bit_map(levels[0])
     for length in range(2, longest + 1):
         found = longer_phrases(relation, length, known).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
-        with few_rows_at_once(docs.sparkSession):
+        with few_rows_at_once(docs.sparkSession, 8):  # the relation's rows take a megabyte each
             found = stored(found.where(F.col("n") >= least), folder, f"counts-{length}")
         found = with_hash(found)
         before = levels[-1].select(F.col("hash").alias("phrase"), "lang", F.col("words").alias("begin"))

@@ -65,6 +65,10 @@ class TextEncoder:
             if collects:
                 gc.enable()
 
+    def forget(self) -> None:
+        """Free the memory for words met so far."""
+        self._newer, self._older = {}, {}
+
     def _all(self, texts: list[bytes | None]) -> list[bytes]:
         texts = [text or b"" for text in texts]
         if not self._by_word:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelog.llm.tables import releasing
+from solvelog.llm.tables import few_rows_at_once, releasing
 from solvelog.llm.words import joined, mixed, word_hashes
 from solvelog.sources.tables import read_table
 
@@ -96,7 +96,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
     sample = rows.mapInArrow(features, "order long, toxic int, places binary")
     model = sample.repartition(1).sortWithinPartitions("order", "toxic").mapInArrow(train, "place long, weight double")
-    found = model.toPandas()  # at most 2**20 weights
+    with few_rows_at_once(docs.sparkSession, 500):
+        found = model.toPandas()  # at most 2**20 weights
     weights = np.zeros(CONSTANT + 1)
     weights[found["place"]] = found["weight"]
     return weights
