@@ -37,6 +37,9 @@ BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 GAP = BREAK | np.isin(np.arange(256), [0x20, 0x09])
 #: Text of one language that makes one row of the relation, and the text a task holds at a time.
 ROW_BYTES, HELD_BYTES = 1 << 20, 8 << 20
+#: Rows are large, so the size of pages and row groups is looked at after every few rows, not after a hundred:
+#: writers and readers hold a row group in memory.
+SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 10}
 #: Size of the bit map, as a power of 2.
 BITS = 26
 RELATION = "lang string, words binary, names array<struct<hash: bigint, word: string, n: bigint>>"
@@ -148,9 +151,8 @@ def with_hash(phrases: DataFrame) -> DataFrame:
 def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """docs(text, lang) -> all phrases of up to `longest` words with at least `least` occurrences: (lang, words,
     a), `words` being an array; and the word occurrences of each language: (lang, n)."""
-    # Smaller row groups than usual: a writer holds one in memory, and hashes don't compress.
     with few_rows_at_once(docs.sparkSession, 500):
-        occurrences(docs).write.option("parquet.block.size", 32 << 20).parquet(f"{folder}/occurrences")
+        occurrences(docs).write.options(**SMALL_GROUPS).parquet(f"{folder}/occurrences")
     relation = docs.sparkSession.read.schema(RELATION).parquet(f"{folder}/occurrences")
     names = relation.select("lang", F.inline("names")).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
     counts = stored(names, folder, "words")
