@@ -39,12 +39,12 @@ def few_rows_at_once(spark, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+def releasing(task: Callable[[Iterator], Iterator]):
     """Have spare memory given back after each task. Python workers outlive their tasks, and several of
     them share an executor's memory."""
 
     @wraps(task)
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator) -> Iterator:
         yield from task(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it

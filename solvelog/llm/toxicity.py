@@ -105,25 +105,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAI
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """docs(doc_id, text, ...) with score, from 0 to 1. Null and empty texts get the constant term's
-    score. Other columns stay; a column named score is replaced."""
-    kept = [name for name in docs.columns if name != "score"]
-    schema = docs.select(kept).schema.add("score", "double")
+    score. Other columns stay; a column named score is replaced. Only texts go to Python, and only scores
+    come back."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
+    @F.arrow_udf("double")
     @releasing
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
+        for batch in texts:
+            scores = []
+            for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                places, owner = text_features(part.column("text").cast(pa.binary()).to_pylist())
+                places, owner = text_features(part.cast(pa.binary()).to_pylist())
                 matters = weights[places] != 0
                 once = np.unique(np.stack([owner[matters], places[matters]], 1), axis=0)  # each feature counts once
-                sums = weights[CONSTANT] + np.bincount(once[:, 0], weights[once[:, 1]], part.num_rows)
-                scores = pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
-                yield pa.RecordBatch.from_arrays([*part.columns, scores], [*kept, "score"])
+                sums = weights[CONSTANT] + np.bincount(once[:, 0], weights[once[:, 1]], len(part))
+                scores.append(1 / (1 + np.exp(-np.clip(sums, -35, 35))))
+            yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
-    return docs.select(kept).mapInArrow(score, schema)
+    return docs.select(*[docs[name] for name in docs.columns if name != "score"], score("text").alias("score"))
 
 
 def held_out(doc_id: str = "doc_id"):
