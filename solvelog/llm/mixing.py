@@ -112,14 +112,15 @@ def repeat_counts(
     thresholds = ("source_size", "target", "whole", "long_from", "long_under", "short_under")
     plan = plan.select("of", F.struct(*thresholds).alias("_plan"))
 
-    under = F.when(F.col("_mix.magnitude") > F.col("_plan.long_from"), F.col("_plan.long_under"))
-    extra = (F.col("_mix.cell") < under.otherwise(F.col("_plan.short_under"))).cast("int")
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+    of = plan["_plan"]
+    under = F.when(F.col("_mix.magnitude") > of["long_from"], of["long_under"])
+    extra = (F.col("_mix.cell") < under.otherwise(of["short_under"])).cast("int")
+    return sized.join(plan, docs["source"].eqNullSafe(plan["of"])).select(
         *[docs[name] for name in docs.columns if name not in ("size", "source_size", "target", "copies")],
         F.col("_mix.size").alias("size"),
-        F.col("_plan.source_size").alias("source_size"),
-        F.col("_plan.target").alias("target"),
-        (F.col("_plan.whole") + extra).cast("int").alias("copies"),
+        of["source_size"].alias("source_size"),
+        of["target"].alias("target"),
+        (of["whole"] + extra).cast("int").alias("copies"),
     )
 
 

@@ -159,6 +159,13 @@ def test_a_line_goes_only_if_close_to_one_that_stays(spark, monkeypatch, links_a
     assert [r.text for r in found] == stay
 
 
+def test_columns_named_like_inner_ones_stay(spark):
+    line = "This sentence is long enough to count as a line of text."
+    docs = spark.createDataFrame([(1, line, 5, "a"), (2, f"{line}\nNew", 6, None)], "doc_id long, text string, _of long, _places string")
+    found = remove_repeated_lines(docs, scratch()).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, line, 5, "a", 0), (2, "New", 6, None, 1)]
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["All rights reserved.\n\n \t\nPart 1", "Part 2\n\n \t\nAll rights reserved.", "Part 1\nall rights reserved."]
     docs = spark.createDataFrame([(k, text, "x", 1) for k, text in enumerate(texts)], DOCS)

@@ -48,7 +48,7 @@ def test_sources_meet_their_targets(spark):
     names = ["b", "a", "Z", "é", None, "tiny", "c"]
     rows = [(k, chance.choice(names[:5]), "w " * chance.choice([0, 1, 20, 90, 700])) for k in range(900)]
     rows += [(None, "tiny", "one two"), (5000, "c", None), (5001, "c", "")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("size", F.lit("own"))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumns({"size": F.lit("own"), "of": F.lit("own")})
     found = repeat_counts(docs).collect()
     sizes, taken = {}, {}
     for row in found:
