@@ -7,7 +7,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import wraps
+from functools import lru_cache, wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,17 +39,43 @@ def few_rows_at_once(spark, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+#: What `lasting` functions hold in this process.
+_held: list = []
+
+
+def lasting(make: Callable) -> Callable:
+    """Keep what a function returns for the next tasks of the same worker process, until one has run that
+    doesn't call it."""
+    cached = lru_cache(maxsize=2)(make)
+    _held.append(cached)
+    return cached
+
+
+def calls_so_far() -> list[int]:
+    """How often each lasting function was called in this process."""
+    return [cached.cache_info().hits + cached.cache_info().misses for cached in _held]
+
+
+def free_spare_memory(calls_before: list[int]) -> None:
+    """Drop what lasting functions hold unless they were called since, and give free memory back."""
+    for cached, before, now in zip(_held, calls_before, calls_so_far()):
+        if before == now:
+            cached.cache_clear()  # also resets the calls
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def releasing(task: Callable[[Iterator], Iterator]):
     """Have spare memory given back after each task. Python workers outlive their tasks, and several of
     them share an executor's memory."""
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
+        calls = calls_so_far()
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
-        if trim:
-            trim(0)
+        free_spare_memory(calls)
 
     return run
 

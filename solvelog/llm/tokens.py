@@ -12,10 +12,11 @@ from __future__ import annotations
 import gc
 import os
 import re
-from functools import lru_cache
 from struct import pack
 from unicodedata import normalize
 
+from solvelog.llm.tables import lasting
+
 #: Bytes of text whose words are looked up together.
 GROUP_BYTES = 1 << 20
 #: The letters of western and central European languages.
@@ -143,7 +144,7 @@ class TextEncoder:
         return [pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
 
 
-@lru_cache(maxsize=2)
+@lasting
 def text_encoder(path: str, end_id: int) -> TextEncoder:
     """The encoder of this worker process, which outlives a task."""
     return TextEncoder(path, end_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from solvelog.llm.packing import lay_out, least_squares, pack_documents, window_fills
-from solvelog.llm.tables import tokenizer_file
+from solvelog.llm.tables import lasting, releasing, tokenizer_file
 from solvelog.llm.token_files import FrameReader, read_documents, read_token_files, write_token_files
 from solvelog.llm.files import open_random
 from solvelog.llm.tokens import TextEncoder
@@ -98,3 +98,12 @@ def test_damaged_frames_are_found(spark):
     with open_random(path) as source, pytest.raises(ValueError):
         frames = FrameReader(source)
         [frames[k] for k in range(len(frames))]
+
+
+def test_what_a_task_does_not_use_is_dropped():
+    made = []
+    held = lasting(lambda name: made.append(name) or name)
+    using = releasing(lambda rows: (held("a") + row for row in rows))
+    other = releasing(lambda rows: iter(rows))
+    assert [*using("xy"), *using("z")] == ["ax", "ay", "az"] and made == ["a"]
+    assert [*other("x"), *using("y")] == ["x", "ay"] and made == ["a", "a"]
