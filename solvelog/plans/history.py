@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from solvelog.functions.pages import page_key
 from solvelog.operators.flatten import flatten_pages
 from solvelog.plans.facts import normalize_tag
+from solvelog.plans.loads import STORED_FLAT_CTE, classify_page_rows
 from solvelog.schemas import FACT_COLUMNS, FACT_SCHEMA
 from solvelog.session import workspace
-from solvelog.sources.tables import read_facts, read_pages
+from solvelog.sources.tables import read_facts, read_loaded, read_pages
 
 CONTENT = (
     "question_title", "difficulty", "platform", "company", "question_type", "question_link", "question_status",
@@ -122,9 +124,40 @@ def clean_question_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
+def outdated_staging_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staging value that the tracker has changed since the page was loaded. Loads go by creation date,
+    so they never fetch edits.
+
+    Pages are compared with their newest valid copy. A page staged several times gives a row per wrong value."""
+    valid = classify_page_rows(read_pages(spark, data_dir)).where("reject_reason is null")
+    newest = F.max(F.struct("last_edited_time", "fetched_at", *CONTENT)).alias("now")
+    current = valid.groupBy(page_key().alias("page_key")).agg(newest)
+    key = page_key(F.coalesce("page_id", F.lit("")))
+    staged = read_loaded(spark, data_dir).select(key.alias("page_key"), *CONTENT)
+    values = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("staged_value"), F.col("now")[name].alias("current_value"))
+        for name in CONTENT
+    ]
+    wrong = F.filter(F.array(*values), lambda value: ~value["staged_value"].eqNullSafe(value["current_value"]))
+    compared = staged.join(current, "page_key").select("page_key", F.inline(wrong), F.col("now.last_edited_time"))
+    return compared.select("page_key", "column_name", "staged_value", "current_value", "last_edited_time").distinct()
+
+
+OUTDATED_STAGING_VALUES_SQL = f"""WITH {STORED_FLAT_CTE},
+w AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY last_edited_time DESC NULLS LAST,
+        fetched_at DESC NULLS LAST, {", ".join(f"{name} DESC NULLS LAST" for name in CONTENT)}) AS rn FROM flat) x WHERE rn = 1),
+s AS (SELECT *, CASE WHEN COALESCE(page_id, '') = '' THEN page_url ELSE page_id END AS key FROM loaded_questions)
+""" + " UNION ".join(
+    f"SELECT s.key AS page_key, '{name}' AS column_name, s.{name} AS staged_value, w.{name} AS current_value, "
+    f"w.last_edited_time FROM s JOIN w ON s.key = w.key WHERE s.{name} IS DISTINCT FROM w.{name}"
+    for name in CONTENT
+)
+
+
 # Jobs of this module that run as (spark, data_dir) -> DataFrame.
 JOBS = (
     "page_version_history",
     "unsolved_backlog",
     "clean_question_facts",
+    "outdated_staging_values",
 )

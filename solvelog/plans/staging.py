@@ -175,6 +175,38 @@ def dedupe_loaded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUPE_LOADED_QUESTIONS_SQL = "SELECT DISTINCT * FROM loaded_questions"
 
 
+def problem_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every practice problem once, however often it was logged: its titles, the companies that ask it, and
+    whether it was ever solved.
+
+    A problem is known by its link, or by its page where the link is missing."""
+    loaded = read_loaded(spark, data_dir)
+    page = F.coalesce(F.nullif("page_id", F.lit("")), "page_url")
+    tags = F.when(F.col("company") != "", F.split("company", TAG_SEPARATOR_RE))
+    return loaded.groupBy(F.coalesce(F.nullif("question_link", F.lit("")), page).alias("problem")).agg(
+        F.array_sort(F.collect_set("question_title")).alias("titles"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(tags)))).alias("companies"),
+        F.count_distinct(page).alias("pages"),
+        F.coalesce(F.bool_or(F.col("question_status") == "Solved"), F.lit(False)).alias("solved"),
+        F.min("created_date").alias("first_logged"),
+        F.max("created_date").alias("last_logged"),
+    )
+
+
+PROBLEM_CATALOGUE_SQL = """
+WITH l AS (
+  SELECT *, COALESCE(NULLIF(page_id, ''), page_url) AS page,
+    CASE WHEN company <> '' THEN string_split(company, ' | ') ELSE [] END AS tags
+  FROM loaded_questions)
+SELECT COALESCE(NULLIF(question_link, ''), page) AS problem,
+  list_sort(COALESCE(list(DISTINCT question_title) FILTER (WHERE question_title IS NOT NULL), [])) AS titles,
+  list_sort(list_distinct(flatten(list(tags)))) AS companies,
+  COUNT(DISTINCT page) AS pages, COALESCE(bool_or(question_status = 'Solved'), false) AS solved,
+  MIN(created_date) AS first_logged, MAX(created_date) AS last_logged
+FROM l GROUP BY 1
+"""
+
+
 # Jobs of this module that run as (spark, data_dir) -> DataFrame.
 JOBS = (
     "facts_from_staging",
@@ -185,4 +217,5 @@ JOBS = (
     "status_counts",
     "solved_share_by_difficulty",
     "unsolved_by_platform",
+    "problem_catalogue",
 )
