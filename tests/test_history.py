@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
-from solvelog.plans.history import clean_question_facts, page_version_history, unsolved_backlog
-from solvelog.schemas import FACT_SCHEMA, PAGE_DDL
+from solvelog.plans.history import clean_question_facts, outdated_staging_values, page_version_history, unsolved_backlog
+from solvelog.plans.loads import upsert_page_versions
+from solvelog.plans.staging import problem_catalogue
+from solvelog.schemas import FACT_SCHEMA, PAGE_DDL, STAGING_SCHEMA
 from tests.helpers import scratch
 
 
@@ -79,3 +81,34 @@ def test_one_spelling_per_name(spark):
     again = scratch()
     once.write.parquet(f"{again}/question_facts.parquet")
     assert sorted(map(str, clean_question_facts(spark, again).collect())) == sorted(map(str, once.collect()))
+
+
+def test_nothing_is_outdated_after_an_upsert(spark, odd_dir):
+    assert outdated_staging_values(spark, odd_dir).count() > 0
+    folder = scratch()
+    spark.read.parquet(f"{odd_dir}/question_pages.parquet").write.parquet(f"{folder}/question_pages.parquet")
+    upsert_page_versions(spark, odd_dir).write.parquet(f"{folder}/loaded_questions.parquet")
+    assert outdated_staging_values(spark, folder).count() == 0
+
+
+def test_each_problem_is_listed_once(spark):
+    def row(page_id, title, company, link, status, url, day):
+        return (page_id, title, "Easy", dt.datetime(2024, 1, day), "x", company, "x", link, status, url, dt.date(2024, 1, day))
+
+    rows = [
+        row("a", "Two sums", "Zed | Acme", "link", "UnSolved", "u1", 3),
+        row("a", "Two sums", "Zed | Acme", "link", "UnSolved", "u1", 3),
+        row("", "2 sums", "Acme", "link", "Solved", "u2", 1),
+        row("b", None, "", "", None, "u3", 2),
+        row("", "No link", "N/A", None, "solved", "u4", 2),
+        row(None, "Lost", None, None, "Solved", None, 5),
+    ]
+    folder = scratch()
+    spark.createDataFrame(rows, STAGING_SCHEMA).write.parquet(f"{folder}/loaded_questions.parquet")
+    found = sorted((tuple(r) for r in problem_catalogue(spark, folder).collect()), key=lambda r: r[0] or "")
+    assert found == [
+        (None, ["Lost"], [], 0, True, dt.date(2024, 1, 5), dt.date(2024, 1, 5)),
+        ("b", [], [], 1, False, dt.date(2024, 1, 2), dt.date(2024, 1, 2)),
+        ("link", ["2 sums", "Two sums"], ["Acme", "Zed"], 2, True, dt.date(2024, 1, 1), dt.date(2024, 1, 3)),
+        ("u4", ["No link"], ["N/A"], 1, False, dt.date(2024, 1, 2), dt.date(2024, 1, 2)),
+    ]
