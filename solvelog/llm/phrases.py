@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,12 @@ def extended(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed(phrase * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def in_language(words: np.ndarray, lang: str) -> np.ndarray:
+    """The hashes of words of one language, from those of the words alone. The language's own hash is of another
+    kind than a word's: "es" in English and "en" in Spanish must differ, and so must `en` and `EN`."""
+    return mixed(words + np.frombuffer(blake2b(lang.encode(), digest_size=8).digest(), np.uint64))
+
+
 def occurrences(docs: DataFrame) -> DataFrame:
     """docs(text, lang) -> the relation of word occurrences: rows of many texts in one language, each with
     its distinct words. The language is part of a word's hash."""
@@ -57,8 +64,7 @@ def occurrences(docs: DataFrame) -> DataFrame:
     def row(lang: str, texts: list[bytes]) -> dict:
         data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)  # lowers A-Z only
         hashes, starts, ends = words_in(data, GAP)
-        seed = words_in(np.frombuffer(lang.encode() + b"\n", np.uint8), np.arange(256) == 10)[0]
-        hashes = mixed(hashes + seed.sum(dtype=np.uint64))
+        hashes = in_language(hashes, lang)
         distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
         text = data.tobytes()
         names = [text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
@@ -203,7 +209,7 @@ def collocations(
     free = scored.join(inside, ["lang", "words"], "left").where(f"longer is null or 100 * longer < {covered} * a")
     phrase = free.withColumn("phrase", F.array_join("words", " "))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrase.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    ranked = phrase.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -53,6 +53,15 @@ def test_matches_plain_counts(spark):
         assert found == by_counting([row[:2] for row in rows], least, best)
 
 
+def test_languages_are_counted_apart(spark):
+    # Made up: language codes that are also words of the other language, or differ in case only.
+    rows = [("es en es es en", "en")] * 5 + [("en es es en en", "es")] * 4 + [("es en en", lang) for lang in ("EN", "", "e n", None, "UND")] * 3
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = collocations(docs, scratch(), least=3)
+    assert dict(found.dtypes)["rank"] == "bigint"
+    assert sorted(tuple(row) for row in found.collect()) == by_counting(rows, 3, 2000)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations(docs, scratch()).count() == 0
