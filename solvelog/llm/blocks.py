@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvelog.llm.tables import releasing, stored
@@ -88,6 +88,36 @@ def linked_by_keys(rows: DataFrame, keys_of: Callable[[list[bytes | None]], list
     return sent.repartition("key").sortWithinPartitions("key").mapInArrow(second, "a long, b long")
 
 
+def linked_by_rare_keys(rows: DataFrame, parts_of: Callable[[list[bytes | None]], list[list[tuple[np.ndarray, int]]]]) -> DataFrame:
+    """rows(id long, content) -> links(a, b) that connect all rows with a key in common, each row having left out
+    as many of its commonest keys as it may.
+
+    `parts_of` gives the keys of each content in parts, with the number that may be left out of each part. Rows
+    that only share what many have, such as a common phrase, thus don't grow into one block."""
+
+    @releasing
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                found = parts_of(some.column(1).to_pylist())
+                parts = [(id, k, *part) for id, of in zip(some.column(0).to_pylist(), found) for k, part in enumerate(of)]
+                if parts:
+                    ids, numbers, held, spare = zip(*parts)
+                    sizes = [len(x) for x in held]
+                    columns = [np.concatenate(held).view(np.int64), np.repeat(np.array(ids, np.int64), sizes)]
+                    columns += [np.repeat(np.array(x, np.int32), sizes) for x in (numbers, spare)]
+                    whole = pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "id", "part", "spare"])
+                    yield from (whole.slice(k, 100_000) for k in range(0, whole.num_rows, 100_000))
+
+    sent = rows.where("id is not null").mapInArrow(keys, "key long, id long, part int, spare int")
+    shared = sent.withColumn("holders", F.count("*").over(Window.partitionBy("key"))).where("holders > 1")
+    commonest = Window.partitionBy("id", "part").orderBy(F.desc("holders"), "key")
+    rare = shared.withColumn("place", F.row_number().over(commonest)).where("place > spare")
+    before = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
+    return rare.select(F.col("id").alias("a"), before.alias("b")).where("a != b")
+
+
 def compare_blocks(
     rows: DataFrame,
     links: DataFrame,

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solvelog.llm.blocks import compare_blocks, linked_by_keys
-from solvelog.llm.shingles import set_keys, shingle_sets
+from solvelog.llm.blocks import compare_blocks, linked_by_rare_keys
+from solvelog.llm.shingles import keys_in_parts, shingle_sets
 from solvelog.llm.tables import releasing, run_folder, stored
 from solvelog.operators.graph import connected_components
 from solvelog.sources.tables import read_table
@@ -117,8 +117,8 @@ def near_groups(docs: DataFrame, folder: str, words: int = 5, similar: tuple[int
     same = texts.groupBy("digest").agg(F.min("id").alias("first"))
     copies = texts.join(same, "digest").where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
 
-    def keys_of(texts: list[bytes | None]) -> list[np.ndarray]:
-        return [set_keys(x, similar) for x in shingle_sets(texts, words)]
+    def parts_of(texts: list[bytes | None]) -> list[list[tuple[np.ndarray, int]]]:
+        return [keys_in_parts(x, similar) for x in shingle_sets(texts, words)]
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -128,7 +128,7 @@ def near_groups(docs: DataFrame, folder: str, words: int = 5, similar: tuple[int
 
     content = docs.select("id", F.col("text").cast("binary").alias("content"))
     distinct = same.select(F.col("first").alias("id")).distinct()
-    links = compare_blocks(content, linked_by_keys(content, keys_of), distinct, folder, compare, "a long, b long")
+    links = compare_blocks(content, linked_by_rare_keys(content, parts_of), distinct, folder, compare, "a long, b long")
     links = stored(links.union(copies), folder, "links")
     found = connected_components(spark, docs.select(F.col("id").alias("node")), links, f"{folder}/groups")
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))

@@ -16,7 +16,7 @@ import numpy as np
 
 from solvelog.llm.words import joined, mixed, word_hashes
 
-#: Sets up to this size have too few groups; their keys are their first shingles instead.
+#: Sets up to this size have too few groups; their keys are their shingles instead.
 SMALL = 32
 GROWTH = 1.25
 ALL = 1 << 64
@@ -70,13 +70,16 @@ def groups_of(k: int, similar: tuple[int, int]) -> tuple[np.ndarray, np.ndarray,
     return begins, mixed(np.arange(count).astype(np.uint64) + np.uint64(k << 40)), spare
 
 
-def set_keys(shingles: np.ndarray, similar: tuple[int, int]) -> np.ndarray:
-    """Keys of a set. Any two sets that are similar share at least one."""
+def keys_in_parts(shingles: np.ndarray, similar: tuple[int, int]) -> list[tuple[np.ndarray, int]]:
+    """Keys of a set in parts, each with how many of its keys may be left out.
+
+    Similar sets have more keys of a part in common than either may leave out. So if every set leaves out
+    those that come last in one order of all keys, similar sets still share the first of their common ones."""
     size = len(shingles)
     if not size:
-        return shingles
+        return []
     least = least_overlap(size, similar)
-    keys = [shingles[: size - least + 1]] if least <= SMALL else []
+    parts = [(shingles, least - 1)] if least <= SMALL else []
     if size > SMALL:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
         for k in range(max(1, size_class(least)), size_class(size) + 1):
@@ -84,5 +87,11 @@ def set_keys(shingles: np.ndarray, similar: tuple[int, int]) -> np.ndarray:
             at = np.append(np.searchsorted(shingles, begins), size)
             found = mixed(np.diff(sums[at]) + numbers)
             full = at[1:] > at[:-1]
-            keys.append(found[full] if len(full) - np.count_nonzero(full) <= spare else found)
-    return np.concatenate(keys)
+            empty = len(full) - np.count_nonzero(full)
+            parts.append((found[full], spare - empty) if empty <= spare else (found, 0))
+    return parts
+
+
+def set_keys(shingles: np.ndarray, similar: tuple[int, int]) -> np.ndarray:
+    """Keys of a set. Any two sets that are similar share at least one."""
+    return np.concatenate([shingles[:0], *(keys for keys, _ in keys_in_parts(shingles, similar))])

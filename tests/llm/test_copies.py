@@ -88,6 +88,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, tile_rows):
     assert near_groups(docs.limit(0), scratch()).count() == 0
 
 
+def test_common_phrases_make_no_blocks(spark):
+    """Texts that share a few phrases with many others, but are like one other text at most, are compared with few."""
+    chance = random.Random(4)
+    phrases = [" ".join(f"p{k}w{i}" for i in range(6)) for k in range(12)]
+    texts = []
+    for k in range(150):
+        own = [f"w{k}x{i}" for i in range(chance.choice([20, 300]))]
+        texts.append(" ".join([*own, *chance.sample(phrases, 2)]))
+    texts += [f"{text} end" for text in texts[:20]]
+    folder = scratch()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(near_groups(docs, folder, words=4, similar=(85, 100)).collect())
+    assert found == {k: k if k < 150 else k - 150 for k in range(170)}
+    sizes = spark.read.parquet(f"{folder}/members").groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 8
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
