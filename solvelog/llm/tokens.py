@@ -15,6 +15,8 @@ import re
 from struct import pack
 from unicodedata import normalize
 
+import numpy as np
+
 from solvelog.llm.tables import lasting
 
 #: Bytes of text whose words are looked up together.
@@ -50,11 +52,19 @@ class TextEncoder:
             each = [self._first_steps(letter) for letter in LETTERS]
             if all(len(pieces) == 1 for pieces in each) and self._first_steps(LETTERS) == ["".join(p for p, in each)]:
                 self._letters = {ord(letter): piece for letter, (piece,) in zip(LETTERS, each)}
-        self._only_letters = re.compile(f"[{LETTERS}]+").fullmatch
+        # The letters, marks and other characters that each line consists of, in this order.
+        self._parts = re.compile(f"([{LETTERS}]*)([{re.escape(MARKS)}]*)(.*)\n").findall
         self._rest = Tokenizer.from_file(path)
         self._rest.normalizer = normalizers.Sequence([])
         self._rest.pre_tokenizer = pre_tokenizers.Sequence([])
         self._marks: dict[str, bytes | None] = {"": b""}
+        # Tokens that only the end of a word has tell the words apart when many are encoded in one call.
+        if suffix := getattr(self._rest.model, "end_of_word_suffix", None):
+            vocabulary = self._rest.get_vocab()
+            self._closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        else:
+            self._closes = None
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """One item per text; a null text counts as empty."""
@@ -86,46 +96,42 @@ class TextEncoder:
         return out + self._join(group)
 
     def _join(self, group: list[list[bytes]]) -> list[bytes]:
-        here: dict[bytes, bytes] = {}
-        found: dict[bytes, bytes] = {}
-        new = []
-        newer, older = self._newer.get, self._older.get
-        for word in set().union(*group):
-            if ids := newer(word):
-                here[word] = ids
-            elif ids := older(word):
+        older, found, new = self._older.get, {}, []
+        for word in set().union(*group).difference(self._newer):
+            if ids := older(word):
                 found[word] = ids
             else:
                 new.append(word)
-        found |= self._learn(new)
-        if len(self._newer) + len(found) > self._most_words:
-            self._older, self._newer = self._newer, {}
         self._newer |= found
-        here |= found
-        ids_of = here.__getitem__
-        return [b"".join(map(ids_of, words)) + self._end for words in group]
+        self._newer |= self._learn(new)
+        ids_of = self._newer.__getitem__
+        out = [b"".join(map(ids_of, words)) + self._end for words in group]
+        if len(self._newer) > self._most_words:
+            self._older, self._newer = self._newer, {}
+        return out
 
     def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
         """The ids of new words."""
         if not self._letters:
             return dict(zip(new, self._encode(new)))
+        if not new:
+            return {}
+        stems, marks, rests = zip(*self._parts((b"\n".join(new) + b"\n").decode()))
+        stems = "\n".join(stems).translate(self._letters).split("\n")
         traced: list[tuple[bytes, str, bytes]] = []
-        others, stems = [], set()
-        for word in new:
-            text = word.decode()
-            stem = text.rstrip(MARKS)
-            marks = self._marks_alone(text[len(stem) :])
-            if marks is None or not self._only_letters(stem):
+        others = []
+        for word, stem, after, rest in zip(new, stems, marks, rests):
+            apart = None if rest or not stem else self._marks_alone(after) if after else b""
+            if apart is None:
                 others.append(word)
-                continue
-            stem = stem.translate(self._letters)
-            traced.append((word, stem, marks))
-            stems.add(stem)
+            else:
+                traced.append((word, stem, apart))
+        stems = {stem for _, stem, _ in traced}
         # Only plain stems are words that a text could hold as they are.
         known = {stem: self._newer.get(stem.encode()) for stem in stems if stem.isascii()}
         ids = {stem: found for stem, found in known.items() if found}
         unknown = list(stems - ids.keys())
-        ids.update(zip(unknown, self._encode(unknown, self._rest)))
+        ids.update(zip(unknown, self._encode_stems(unknown)))
         found = dict(zip(others, self._encode(others)))
         found.update((word, ids[stem] + marks) for word, stem, marks in traced)
         return found
@@ -139,6 +145,17 @@ class TextEncoder:
             self._marks[marks] = self._encode([marks.encode()])[0] if apart else None
         return self._marks[marks]
 
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """The ids of words that have been through the tokenizer's first steps."""
+        if stems and self._closes is not None:
+            whole = self._rest.encode_batch_fast([stems], is_pretokenized=True, add_special_tokens=False)[0]
+            ids = np.array(whole.ids, "<u4")
+            ends = 4 * (np.flatnonzero(self._closes[ids]) + 1)
+            if len(ends) == len(stems) and ends[-1] == ids.nbytes:
+                data, ends = ids.tobytes(), ends.tolist()
+                return [data[a:b] for a, b in zip([0, *ends], ends)]
+        return self._encode(stems, self._rest)
+
     def _encode(self, texts, tokenizer=None) -> list[bytes]:
         found = (tokenizer or self._tokenizer).encode_batch_fast([text if isinstance(text, str) else text.decode() for text in texts], add_special_tokens=False)
         return [pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]

@@ -33,6 +33,14 @@ def test_ids_equal_those_of_whole_texts(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in encode([t.encode() for t in texts])] == [x.ids + [2] for x in library]
 
 
+def test_new_plain_words_share_one_call(monkeypatch):
+    encode, apart = TextEncoder(tokenizer_file(), 2), []
+    alone = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda texts, *more: apart.extend(texts) or alone(texts, *more))
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode([b"Several plain words"])] == whole_ids(["Several plain words"])
+    assert apart == []
+
+
 def test_least_squares_finds_the_best_mix():
     matrix = np.array([[1.0, 0, 2], [1, 1, 0], [0, 1, 1]])
     assert np.allclose(least_squares(matrix, matrix @ [3, 0, 2]), [3, 0, 2])
