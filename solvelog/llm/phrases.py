@@ -1,14 +1,18 @@
 """Collocations: phrases whose words stand together more often than chance would have it.
 
 Phrases are mined from relations of occurrences, one word longer each time. The relation of all word
-occurrences is stored once, sorted by piece of text and position, as arrays of word hashes with a 0
-between pieces. To extend phrases by a word:
+occurrences is stored once, sorted by piece of text and position, as arrays of word numbers with a 0
+between pieces; each row numbers its distinct words. To extend phrases by a word:
 
 1. Occurrences of phrases that aren't frequent are left out. Which ones are is told by a bit map of
    fixed size; the few others that it lets through cost time, not correctness.
 2. The rest is joined with itself on piece and adjacent position. As both sides are sorted, that is a
    look at each occurrence's neighbour.
-3. The longer phrases are counted, and the frequent ones are kept.
+3. The longer phrases are counted in buckets, by 32 bits of their hash. Most phrases are rare, and a bucket's
+   number takes far less room on its way to other machines than a phrase does.
+4. Only phrases of frequent buckets are counted one by one, and the frequent ones are kept.
+
+Single words are counted in the same two steps.
 
 Every part of a frequent phrase is frequent, so the tables of frequent phrases hold all the counts that
 scores need.
@@ -40,7 +44,7 @@ GAP = BREAK | np.isin(np.arange(256), [0x20, 0x09])
 ROW_BYTES, HELD_BYTES = 1 << 20, 8 << 20
 #: Rows are large, so the size of pages and row groups is looked at after every few rows, not after a hundred:
 #: writers and readers hold a row group in memory.
-SMALL_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 10}
+SMALL_GROUPS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 10}
 #: Size of the bit map, as a power of 2.
 BITS = 26
 RELATION = "lang string, words binary, names array<struct<hash: bigint, word: string, n: bigint>>"
@@ -65,11 +69,11 @@ def occurrences(docs: DataFrame) -> DataFrame:
         data = np.frombuffer(b"\n".join(texts).lower() + b"\n", np.uint8)  # lowers A-Z only
         hashes, starts, ends = words_in(data, GAP)
         hashes = in_language(hashes, lang)
-        distinct, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        distinct, first, number, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         text = data.tobytes()
         names = [text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         piece = np.cumsum(BREAK[data])[starts]
-        words = np.insert(hashes, np.flatnonzero(np.diff(piece)) + 1, 0)
+        words = np.insert(number.astype(np.uint32) + np.uint32(1), np.flatnonzero(np.diff(piece)) + 1, 0)
         columns = [pa.array(distinct.view(np.int64)), pa.array(names, pa.string()), pa.array(n)]
         return {"lang": lang, "words": words.tobytes(), "names": pa.StructArray.from_arrays(columns, ["hash", "word", "n"])}
 
@@ -99,36 +103,64 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, RELATION)
 
 
-def longer_phrases(relation: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
-    """Counts (phrase, word, n) of phrases of `length` words all of whose parts are in the bit map: the hash of
-    the phrase without its last word, that word's hash, and the occurrences in a row of the relation."""
+def in_map(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    places = hashes & np.uint64((1 << BITS) - 1)
+    return bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1) == 1
+
+
+def names_in_map(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """Counts (lang, hash, word, n) of the words that are in the bit map, for each row of the relation."""
     bits = relation.sparkSession.sparkContext.broadcast(frequent)  # its size is fixed
 
-    def in_map(hashes: np.ndarray) -> np.ndarray:
-        places = hashes & np.uint64((1 << BITS) - 1)
-        return bits.value[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1) == 1
+    @releasing
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, names in zip(*batch.columns):
+                hashes = names.values.field("hash").to_numpy().view(np.uint64)
+                found = names.values.filter(pa.array(in_map(hashes, bits.value)))
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(found)), *found.flatten()], ["lang", "hash", "word", "n"])
+
+    return relation.select("lang", "names").mapInArrow(pick, "lang string, hash long, word string, n long")
+
+
+def longer_phrases(relation: DataFrame, length: int, frequent: np.ndarray, in_buckets: bool = False) -> DataFrame:
+    """Counts (phrase, word, n) of phrases of `length` words that are in the bit map with all their parts: the hash
+    of the phrase without its last word, that word's hash, and the occurrences in a row of the relation.
+
+    In buckets, counts (bucket, n) of the phrases all of whose parts are in the bit map: the low bits of their
+    hash, and the occurrences."""
+    bits = relation.sparkSession.sparkContext.broadcast(frequent)  # its size is fixed
 
     @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for buffer in batch.column(0):
-                words = np.frombuffer(buffer.as_buffer(), np.uint64)
-                at = np.flatnonzero(in_map(words) & (words != 0))
+            for numbers, names in zip(*batch.columns):
+                numbers = np.frombuffer(numbers.as_buffer(), np.uint32)
+                hashes = np.insert(names.values.to_numpy().view(np.uint64), 0, 0)
+                words = hashes[numbers]
+                at = np.flatnonzero(in_map(hashes, bits.value)[numbers] & (numbers != 0))
                 phrases = words[at]
                 for size in range(2, length + 1):
                     joins = np.flatnonzero(np.diff(at) == 1)  # the next position begins a frequent phrase too
                     before, last = phrases[joins], words[at[joins] + size - 1]
                     at, phrases = at[joins], extended(before, last)
-                    if size < length:
-                        kept = in_map(phrases)
-                        at, phrases = at[kept], phrases[kept]
+                    if size < length or not in_buckets:
+                        kept = in_map(phrases, bits.value)
+                        at, phrases, before, last = at[kept], phrases[kept], before[kept], last[kept]
+                if in_buckets:
+                    bucket, n = np.unique(phrases.astype(np.uint32), return_counts=True)
+                    for k in range(0, len(bucket), 50_000):
+                        columns = [bucket[k : k + 50_000].view(np.int32), n[k : k + 50_000]]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "n"])
+                    continue
                 _, first, n = np.unique(phrases, return_index=True, return_counts=True)
                 for k in range(0, len(first), 50_000):
                     part = first[k : k + 50_000]
                     columns = [before[part].view(np.int64), last[part].view(np.int64), n[k : k + 50_000]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "word", "n"])
 
-    return relation.select("words").mapInArrow(count, "phrase long, word long, n long")
+    counts = "bucket int, n long" if in_buckets else "phrase long, word long, n long"
+    return relation.select("words", "names.hash").mapInArrow(count, counts)
 
 
 def bit_map(hashes: DataFrame) -> np.ndarray:
@@ -160,22 +192,25 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
     with few_rows_at_once(docs.sparkSession, 500):
         occurrences(docs).write.options(**SMALL_GROUPS).parquet(f"{folder}/occurrences")
     relation = docs.sparkSession.read.schema(RELATION).parquet(f"{folder}/occurrences")
-    names = relation.select("lang", F.inline("names")).groupBy("lang", "word", "hash").agg(F.sum("n").alias("n"))
-    counts = stored(names, folder, "words")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
-    one = counts.where(F.col("n") >= least).select("hash", "lang", F.array("word").alias("words"), "n")
-    levels = [stored(one, folder, "frequent-1")]
+    totals = relation.groupBy("lang").agg(F.sum(F.expr("aggregate(names.n, 0L, (a, b) -> a + b)")).alias("n"))
+    bucket = F.col("hash").bitwiseAND(F.lit((1 << 32) - 1)).alias("hash")
+    buckets = relation.select(F.inline("names")).groupBy(bucket).agg(F.sum("n").alias("n"))
+    with few_rows_at_once(docs.sparkSession, 8):  # the relation's rows take a megabyte each
+        names = names_in_map(relation, bit_map(buckets.where(F.col("n") >= least)))
+        counts = names.groupBy("lang", "word", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        levels = [stored(counts.select("hash", "lang", F.array("word").alias("words"), "n"), folder, "frequent-1")]
     known = bit_map(levels[0])
     for length in range(2, longest + 1):
-        found = longer_phrases(relation, length, known).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
-        with few_rows_at_once(docs.sparkSession, 8):  # the relation's rows take a megabyte each
+        buckets = longer_phrases(relation, length, known, in_buckets=True).groupBy("bucket").agg(F.sum("n").alias("n"))
+        with few_rows_at_once(docs.sparkSession, 8):
+            known |= bit_map(buckets.where(F.col("n") >= least).select(F.col("bucket").cast("long").alias("hash")))
+            found = longer_phrases(relation, length, known).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
             found = stored(found.where(F.col("n") >= least), folder, f"counts-{length}")
         found = with_hash(found)
         before = levels[-1].select(F.col("hash").alias("phrase"), "lang", F.col("words").alias("begin"))
         last = levels[0].select(F.col("hash").alias("word"), F.col("words").alias("end"))
         named = found.join(before, "phrase").join(last, "word")
         levels.append(stored(named.select("hash", "lang", F.concat("begin", "end").alias("words"), "n"), folder, f"frequent-{length}"))
-        known |= bit_map(levels[-1])
     return reduce(DataFrame.union, levels).select("lang", "words", F.col("n").alias("a")), totals
 
 

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from solvelog.llm.phrases import collocations
+from pyspark.sql import functions as F
+
+from solvelog.llm.phrases import bit_map, collocations, longer_phrases, occurrences
 from tests.helpers import scratch
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -62,6 +64,17 @@ def test_languages_are_counted_apart(spark):
     assert sorted(tuple(row) for row in found.collect()) == by_counting(rows, 3, 2000)
 
 
+def test_only_phrases_of_frequent_buckets_are_counted_one_by_one(spark):
+    rows = [(f"new york w{k}", "en") for k in range(50)] + [(" ".join(f"w{k}" for k in range(50)), "en")] * 2
+    relation = occurrences(spark.createDataFrame(rows, "text string, lang string")).cache()
+    known = bit_map(relation.select(F.inline("names")))
+    buckets = longer_phrases(relation, 2, known, in_buckets=True).groupBy("bucket").agg(F.sum("n").alias("n"))
+    assert sorted(row.n for row in buckets.collect()) == [1] * 50 + [2] * 49 + [50]
+    frequent = bit_map(buckets.where("n >= 9").select(F.col("bucket").cast("long").alias("hash")))
+    single = longer_phrases(relation, 2, known | frequent).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
+    assert [row.n for row in single.collect()] == [50]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations(docs, scratch()).count() == 0
