@@ -34,8 +34,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group whose five-word shingles agree to 80 %."""
-    groups = near_groups(docs, run_folder(spark, "pipeline_copies"))
-    return docs.join(groups.where("doc_id != component_id"), "doc_id", "left_anti").select(docs.columns)
+    folder = run_folder(spark, "pipeline_copies")
+    # Few documents go. Once their ids are stored, Spark knows that and leaves the texts where they are.
+    gone = stored(near_groups(docs, folder).where("doc_id != component_id").select("doc_id"), folder, "gone")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,14 +1,17 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from solvelog.llm import blocks
+from solvelog.llm.buckets import in_map, with_id_among
 from solvelog.llm.exact_dedup import duplicates, seen_texts, start_dedup
 from solvelog.llm.jaccard_join import near_groups, shingle_counts
 from solvelog.llm.line_dedup import close_links, remove_repeated_lines, segment_keys, within_edits
 from solvelog.llm.shingles import set_keys, shingle_sets
+from solvelog.llm.words import word_hashes
 from solvelog.streaming.common import stream_files
 from tests.helpers import scratch
 
@@ -105,6 +108,20 @@ def test_common_phrases_make_no_blocks(spark):
     assert sizes.agg(F.max("count")).first()[0] <= 8
 
 
+def test_only_keys_of_several_texts_are_in_the_map(spark):
+    texts = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(30)] + ["one two", "one two three"]
+    rows = spark.createDataFrame([(k, t.encode()) for k, t in enumerate(texts)], "id long, content binary").repartition(3)
+
+    def keys_of(contents):
+        return [np.unique(word_hashes([content])[0]) for content in contents]
+
+    shared = blocks.shared_keys(rows, keys_of)
+    assert in_map(word_hashes([b"one two"])[0], shared).all()
+    assert sum(x.bit_count() for x in shared.tolist()) == 2
+    kept = with_id_among(rows, rows.where("id in (3, 31)").select("id"))
+    assert sorted(row.id for row in kept.collect()) == [3, 31]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
