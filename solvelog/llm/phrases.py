@@ -8,7 +8,7 @@ between pieces; each row numbers its distinct words. To extend phrases by a word
    fixed size; the few others that it lets through cost time, not correctness.
 2. The rest is joined with itself on piece and adjacent position. As both sides are sorted, that is a
    look at each occurrence's neighbour.
-3. The longer phrases are counted in buckets, by 32 bits of their hash. Most phrases are rare, and a bucket's
+3. The longer phrases are counted in buckets, by some bits of their hash. Most phrases are rare, and a bucket's
    number takes far less room on its way to other machines than a phrase does.
 4. Only phrases of frequent buckets are counted one by one, and the frequent ones are kept.
 
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from solvelog.llm.buckets import bit_map, frequent_buckets, in_map
 from solvelog.llm.tables import few_rows_at_once, releasing, run_folder, stored
 from solvelog.llm.words import mixed, words_in
 from solvelog.sources.tables import read_table
@@ -45,8 +46,8 @@ ROW_BYTES, HELD_BYTES = 1 << 20, 8 << 20
 #: Rows are large, so the size of pages and row groups is looked at after every few rows, not after a hundred:
 #: writers and readers hold a row group in memory.
 SMALL_GROUPS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 10}
-#: Size of the bit map, as a power of 2.
-BITS = 26
+#: Occurrences of phrases that a task counts at once.
+PHRASES_AT_ONCE = 2_000_000
 RELATION = "lang string, words binary, names array<struct<hash: bigint, word: string, n: bigint>>"
 
 
@@ -103,11 +104,6 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(read, RELATION)
 
 
-def in_map(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    places = hashes & np.uint64((1 << BITS) - 1)
-    return bits[places >> np.uint64(6)] >> (places & np.uint64(63)) & np.uint64(1) == 1
-
-
 def names_in_map(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Counts (lang, hash, word, n) of the words that are in the bit map, for each row of the relation."""
     bits = relation.sparkSession.sparkContext.broadcast(frequent)  # its size is fixed
@@ -123,54 +119,56 @@ def names_in_map(relation: DataFrame, frequent: np.ndarray) -> DataFrame:
     return relation.select("lang", "names").mapInArrow(pick, "lang string, hash long, word string, n long")
 
 
-def longer_phrases(relation: DataFrame, length: int, frequent: np.ndarray, in_buckets: bool = False) -> DataFrame:
+def longer_phrases(relation: DataFrame, length: int, frequent: np.ndarray, in_buckets: int = 0) -> DataFrame:
     """Counts (phrase, word, n) of phrases of `length` words that are in the bit map with all their parts: the hash
-    of the phrase without its last word, that word's hash, and the occurrences in a row of the relation.
+    of the phrase without its last word, that word's hash, and the occurrences in a part of the relation.
 
     In buckets, counts (bucket, n) of the phrases all of whose parts are in the bit map: the low bits of their
-    hash, and the occurrences."""
+    hash, and all occurrences, if these are at least `in_buckets`."""
     bits = relation.sparkSession.sparkContext.broadcast(frequent)  # its size is fixed
 
+    def occurring(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The hashes of phrases, of what comes before their last word, and of that word."""
+        for numbers, names in zip(*batch.columns):
+            numbers = np.frombuffer(numbers.as_buffer(), np.uint32)
+            hashes = np.insert(names.values.to_numpy().view(np.uint64), 0, 0)
+            words = hashes[numbers]
+            at = np.flatnonzero(in_map(hashes, bits.value)[numbers] & (numbers != 0))
+            phrases = words[at]
+            for size in range(2, length + 1):
+                joins = np.flatnonzero(np.diff(at) == 1)  # the next position begins a frequent phrase too
+                before, last = phrases[joins], words[at[joins] + size - 1]
+                at, phrases = at[joins], extended(before, last)
+                if size < length or not in_buckets:
+                    kept = in_map(phrases, bits.value)
+                    at, phrases, before, last = at[kept], phrases[kept], before[kept], last[kept]
+            yield phrases, before, last
+
+    def counted(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        phrases, before, last = map(np.concatenate, zip(*held))
+        _, first, n = np.unique(phrases, return_index=True, return_counts=True)
+        for k in range(0, len(first), 50_000):
+            part = first[k : k + 50_000]
+            columns = [before[part].view(np.int64), last[part].view(np.int64), n[k : k + 50_000]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "word", "n"])
+
     @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for numbers, names in zip(*batch.columns):
-                numbers = np.frombuffer(numbers.as_buffer(), np.uint32)
-                hashes = np.insert(names.values.to_numpy().view(np.uint64), 0, 0)
-                words = hashes[numbers]
-                at = np.flatnonzero(in_map(hashes, bits.value)[numbers] & (numbers != 0))
-                phrases = words[at]
-                for size in range(2, length + 1):
-                    joins = np.flatnonzero(np.diff(at) == 1)  # the next position begins a frequent phrase too
-                    before, last = phrases[joins], words[at[joins] + size - 1]
-                    at, phrases = at[joins], extended(before, last)
-                    if size < length or not in_buckets:
-                        kept = in_map(phrases, bits.value)
-                        at, phrases, before, last = at[kept], phrases[kept], before[kept], last[kept]
-                if in_buckets:
-                    bucket, n = np.unique(phrases.astype(np.uint32), return_counts=True)
-                    for k in range(0, len(bucket), 50_000):
-                        columns = [bucket[k : k + 50_000].view(np.int32), n[k : k + 50_000]]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "n"])
-                    continue
-                _, first, n = np.unique(phrases, return_index=True, return_counts=True)
-                for k in range(0, len(first), 50_000):
-                    part = first[k : k + 50_000]
-                    columns = [before[part].view(np.int64), last[part].view(np.int64), n[k : k + 50_000]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["phrase", "word", "n"])
-
-    counts = "bucket int, n long" if in_buckets else "phrase long, word long, n long"
-    return relation.select("words", "names.hash").mapInArrow(count, counts)
-
-
-def bit_map(hashes: DataFrame) -> np.ndarray:
-    """A bit for the low bits of each hash. What comes to the driver is as large as the map at most."""
-    place = F.col("hash").bitwiseAND(F.lit((1 << BITS) - 1))
-    bits = hashes.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    whole = np.zeros(1 << (BITS - 6), np.uint64)
-    whole[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return whole
+            for found in occurring(batch):
+                held.append(found)
+                size += len(found[0])
+                if size >= PHRASES_AT_ONCE:
+                    yield from counted(held)
+                    held, size = [], 0
+        if held:
+            yield from counted(held)
+
+    rows = relation.select("words", "names.hash")
+    if in_buckets:
+        return frequent_buckets(rows, lambda batch: (phrases for phrases, _, _ in occurring(batch)), in_buckets)
+    return rows.mapInArrow(count, "phrase long, word long, n long")
 
 
 def with_hash(phrases: DataFrame) -> DataFrame:
@@ -201,9 +199,9 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest:
         levels = [stored(counts.select("hash", "lang", F.array("word").alias("words"), "n"), folder, "frequent-1")]
     known = bit_map(levels[0])
     for length in range(2, longest + 1):
-        buckets = longer_phrases(relation, length, known, in_buckets=True).groupBy("bucket").agg(F.sum("n").alias("n"))
+        buckets = longer_phrases(relation, length, known, in_buckets=least)
         with few_rows_at_once(docs.sparkSession, 8):
-            known |= bit_map(buckets.where(F.col("n") >= least).select(F.col("bucket").cast("long").alias("hash")))
+            known |= bit_map(buckets.select(F.col("bucket").cast("long").alias("hash")))
             found = longer_phrases(relation, length, known).groupBy("phrase", "word").agg(F.sum("n").alias("n"))
             found = stored(found.where(F.col("n") >= least), folder, f"counts-{length}")
         found = with_hash(found)
