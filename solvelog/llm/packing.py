@@ -176,15 +176,12 @@ def pack_documents(
             names, ids, size = [], [], 0
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                found = encode(part.column(1).to_pylist())
-                names += part.column(0).to_pylist()
-                ids += found
-                size += sum(map(len, found)) // 4
+            for name, found in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                names.append(name)
+                ids.append(found)
+                size += len(found) // 4
                 if size >= block_tokens:
                     yield from block()
-        encode.forget()
         yield from block()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(pack, PIECES)

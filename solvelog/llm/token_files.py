@@ -105,15 +105,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         path = f"{folder}/tokens-{number:06d}-{uuid.uuid4().hex}.zst"
         names: list[np.ndarray] = []
         tokens, sink = 0, None
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                if sink is None:
-                    frames = FrameWriter(sink := create(path))
-                names.append(part.column(0).fill_null(NO_ID).to_numpy().astype("<i8"))
-                for ids in encode(part.column(1).to_pylist()):
-                    frames.add(ids)
-                    tokens += len(ids) // 4
+        for batch in filter(len, batches):
+            if sink is None:
+                frames = FrameWriter(sink := create(path))
+            names.append(batch.column(0).fill_null(NO_ID).to_numpy().astype("<i8"))
+            for ids in encode(batch.column(1)):
+                frames.add(ids)
+                tokens += len(ids) // 4
         if sink is not None:
             held = np.concatenate(names)
             frames.add(held.tobytes())

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +12,8 @@ from solvelog.llm.packing import lay_out, least_squares, pack_documents, window_
 from solvelog.llm.tables import lasting, releasing, tokenizer_file
 from solvelog.llm.token_files import FrameReader, read_documents, read_token_files, write_token_files
 from solvelog.llm.files import open_random
-from solvelog.llm.tokens import TextEncoder
+from solvelog.llm import tokens
+from solvelog.llm.tokens import KnownWords, TextEncoder
 from tests.helpers import scratch
 
 ODD = [None, "", " \n ", "one", "One, two. they're I'M <|endoftext|> x", "é́ İ. ß\x1c\xa0", "word " * 9000]
@@ -115,3 +117,18 @@ def test_what_a_task_does_not_use_is_dropped():
     other = releasing(lambda rows: iter(rows))
     assert [*using("xy"), *using("z")] == ["ax", "ay", "az"] and made == ["a"]
     assert [*other("x"), *using("y")] == ["x", "ay"] and made == ["a", "a"]
+
+
+def test_known_words_are_not_learned_again():
+    learned = []
+    known = KnownWords(lambda words: learned.extend(words.to_pylist()) or words.cast(pa.large_binary()), most=3)
+    for words in (["a", "b"], ["b", "c"], ["d", "a"], ["a", "b", "d"]):
+        assert known(pa.array(words)).to_pylist() == [word.encode() for word in words]
+    assert learned == ["a", "b", "c", "d", "b"]  # with the fourth word, all but "d" and "a" were dropped
+
+
+def test_texts_come_as_arrow_arrays_in_groups(monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 20)
+    found = TextEncoder(tokenizer_file(), 2)(pa.array([t and t.encode() for t in ODD], pa.binary()).slice(1))
+    assert next(found) == np.array(whole_ids([""])[0], "<u4").tobytes()
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == whole_ids(ODD[2:])
