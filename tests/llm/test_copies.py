@@ -9,7 +9,7 @@ from solvelog.llm import blocks
 from solvelog.llm.buckets import in_map, with_id_among
 from solvelog.llm.exact_dedup import duplicates, seen_texts, start_dedup
 from solvelog.llm.jaccard_join import near_groups, shingle_counts
-from solvelog.llm.line_dedup import close_links, remove_repeated_lines, segment_keys, within_edits
+from solvelog.llm.line_dedup import close_links, keys_of_lines, remove_repeated_lines, segment_keys, within_edits
 from solvelog.llm.shingles import set_keys, shingle_sets
 from solvelog.llm.words import word_hashes
 from solvelog.streaming.common import stream_files
@@ -205,3 +205,9 @@ def test_short_lines_go_only_if_equal(spark):
     docs = spark.createDataFrame([(k, text, "x", 1) for k, text in enumerate(texts)], DOCS)
     found = {r.doc_id: r.text for r in remove_repeated_lines(docs, scratch()).collect()}
     assert found == {0: texts[0], 1: "Part 2\n\n \t", 2: "all rights reserved."}
+
+
+def test_keys_of_many_lines_are_those_of_each():
+    lines = ["", "ab", "a line of some length", "another line, which is longer", "a line of some length"]
+    own, parts = keys_of_lines(lines, 2)
+    assert [(a.tolist(), b.tolist()) for a, b in zip(own, parts, strict=True)] == [segment_keys(line, 2) for line in lines]
